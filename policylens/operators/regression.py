@@ -127,7 +127,7 @@ def ols_coefficients(fit: DataFrame, xs: Sequence[str], by: Sequence[str] = ())
             quad = quad + F.coalesce(F.col(f"inv_{a}_{c}") * F.col(f"mean_{i}") * F.col(f"mean_{j}"), F.lit(0.0))
     terms = [F.struct(F.lit(INTERCEPT).alias("term"), F.lit(0).alias("pos"), F.col("b0").alias("estimate"),
                       F.when(F.col("n") > 0, F.lit(False)).alias("aliased"),
-                      (F.lit(1.0) / F.col("n") + quad).alias("vf"))]
+                      (F.try_divide(F.lit(1.0), F.col("n").cast("double")) + quad).alias("vf"))]
     for k, name in enumerate(xs):
         terms.append(F.struct(F.lit(name).alias("term"), F.lit(k + 1).alias("pos"), F.col(f"b_{k}").alias("estimate"),
                               F.col(f"aliased_{k}").alias("aliased"), F.col(f"inv_{k}_{k}").alias("vf")))
