@@ -63,21 +63,26 @@ def validate_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+DELIVERY_ORDER = ["received_at", "close", "volume", "open", "high", "low", "mic"]
+
+
 def latest_delivery(valid: DataFrame) -> DataFrame:
     """One row per ``(security_id, trade_date)``: the latest ``received_at``; on a
     tie the largest close, then the largest volume (NULL lowest), then the
-    remaining columns, so the choice is deterministic.  Exact repeats collapse."""
-    ordered = F.struct(
-        F.col("received_at"), F.col("close"), F.col("volume"),
-        F.col("open"), F.col("high"), F.col("low"), F.col("mic"),
-    )
-    best = valid.groupBy("security_id", "trade_date").agg(F.max(ordered).alias("best"))
-    return best.select(
-        "security_id", "trade_date",
-        F.col("best.open").alias("open"), F.col("best.high").alias("high"), F.col("best.low").alias("low"),
-        F.col("best.close").alias("close"), F.col("best.volume").alias("volume"),
-        F.col("best.mic").alias("mic"), F.col("best.received_at").alias("received_at"),
-    )
+    remaining columns, so the choice is deterministic.
+
+    Exact repeats collapse first in a hash aggregate whose partial stage runs
+    map-side, so copies never travel through the shuffle.  The choice is then a
+    window partitioned by ``security_id`` alone and ordered by trade date and
+    delivery: a row is chosen when it is the first of its trade date.  Any later
+    window over the same security (returns, moving averages) reuses that
+    exchange and sort order, so curation plus returns cost one shuffle of the
+    de-duplicated rows."""
+    distinct = valid.dropDuplicates()
+    order = [F.col("trade_date").asc()] + [F.col(c).desc_nulls_last() for c in DELIVERY_ORDER]
+    w = Window.partitionBy("security_id").orderBy(*order)
+    first_of_day = F.coalesce(F.lag("trade_date").over(w) != F.col("trade_date"), F.lit(True))
+    return distinct.withColumn("_first", first_of_day).filter(F.col("_first")).select(*PRICE_COLUMNS)
 
 
 def curate_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

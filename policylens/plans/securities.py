@@ -41,13 +41,35 @@ IMPACT_BY_SECURITY_COLUMNS = [
 def merged_by_security(monthly: DataFrame, master: DataFrame, rates: DataFrame, first: str = "null") -> DataFrame:
     """Merged table for many securities.  ``monthly`` holds per-security monthly
     statistics; ``master`` maps security_id to authority; ``rates`` are the
-    ingested observations of all rate-setters."""
-    present = monthly.select("security_id").distinct()
-    series = present.join(master.select("security_id", "authority").filter(F.col("authority").isNotNull()),
-                          on="security_id", how="inner")
+    ingested observations of all rate-setters.
+
+    Observation rows (security x its rate-setter's dates) and statistics rows are
+    unioned and repartitioned once by ``security_id``.  A window per (security,
+    month) hands each observation its month's statistics, and a window per
+    security orders the observations for the monthly change; both reuse that
+    single exchange.  This replaces a sort-merge join on (security, month),
+    which would shuffle both sides and then shuffle again for the window."""
+    series = master.select("security_id", "authority").filter(F.col("authority").isNotNull())
     observations = series.join(maybe_broadcast(rates), on="authority", how="inner")
-    stats = monthly.select("security_id", "year_month", *STAT_COLUMNS)
-    joined = observations.join(stats, on=["security_id", "year_month"], how="left")
+    obs_rows = observations.select(
+        "security_id", "year_month", "authority", "obs_date", "rate", "rate_change", "change_type", "basis_points",
+        *[F.lit(None).cast(t).alias(c) for c, t in monthly.select(*STAT_COLUMNS).dtypes])
+    stat_rows = monthly.select(
+        "security_id", "year_month", F.lit(None).cast("string").alias("authority"),
+        F.lit(None).cast("date").alias("obs_date"), *[F.lit(None).cast(t).alias(c) for c, t in rates.select(
+            "rate", "rate_change", "change_type", "basis_points").dtypes],
+        *STAT_COLUMNS)
+    both = obs_rows.unionByName(stat_rows).repartition("security_id")
+    month = Window.partitionBy("security_id", "year_month")
+    # Ordered by month over the whole partition so it shares the month window's sort.
+    security = (Window.partitionBy("security_id").orderBy("year_month")
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    filled = both.select(
+        "security_id", "year_month", "authority", "obs_date", "rate", "rate_change", "change_type", "basis_points",
+        *[F.max(c).over(month).alias(c) for c in STAT_COLUMNS],
+        # A security is a series only when it has curated prices, i.e. statistics rows.
+        F.max(F.col("obs_date").isNull()).over(security).alias("_has_prices"))
+    joined = filled.filter(F.col("obs_date").isNotNull() & F.col("_has_prices")).drop("_has_prices")
     return period_change(joined, by=["security_id"], time="obs_date", level="avg_close", first=first)
 
 
