@@ -9,14 +9,18 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from policylens.config import table_path
+from policylens.config import scratch_path, table_path
 from policylens.operators.curate import (
+    PRICE_COLUMNS,
     clean_index_levels,
     clean_policy_rates,
     clean_securities,
     curate_prices,
+    latest_delivery,
+    validate_prices,
 )
 from policylens.sources.sinks import materialize
 from policylens.sources.tables import raw_table
@@ -53,3 +57,69 @@ def ingest_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantine = clean_securities(raw_table(spark, data_dir, "securities"),
                                          raw_table(spark, data_dir, "venues"))
     return _write_pair(spark, "security_master", clean, quarantine)
+
+
+# ---------------------------------------------------------------------------
+# Incremental merge of later deliveries
+# ---------------------------------------------------------------------------
+
+# The curated table is stored partitioned by trade month so that a batch of
+# deliveries rewrites only the months it touches.
+PARTITION = "trade_month"
+# Deliveries before this instant form the initial curated table; later ones
+# arrive as the batch (UTC).
+UPSERT_SPLIT = "2022-01-01 00:00:00"
+
+
+def write_partitioned_prices(curated: DataFrame, path: str) -> None:
+    """Store curated prices partitioned by trade month, replacing the table."""
+    (curated.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
+            .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
+
+
+def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+
+
+def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each (security_id, trade_date) keep the target row unless the batch's
+    chosen row was received later or the target has none."""
+    tagged = (target.select(*PRICE_COLUMNS, F.lit(0).alias("_src"))
+              .unionByName(batch.select(*PRICE_COLUMNS, F.lit(1).alias("_src"))))
+    w = Window.partitionBy("security_id", "trade_date").orderBy(F.col("received_at").desc(), F.col("_src").asc())
+    return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*PRICE_COLUMNS)
+
+
+def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, quarantine_path: str) -> DataFrame:
+    """Merge a batch of raw deliveries into the partitioned curated table at
+    ``target_path`` in place.
+
+    Invalid batch rows go to ``quarantine_path``.  Only the trade months the
+    batch touches are read (dynamic partition pruning through the semi-join on
+    the partition column) and rewritten (dynamic partition overwrite); other
+    months are left untouched.  The merged months are staged under the
+    checkpoint directory first, because a table cannot be overwritten while it
+    is being read.  Applying the same batch again rewrites identical months."""
+    valid, quarantine = validate_prices(batch_raw)
+    materialize(quarantine, quarantine_path)
+    chosen = latest_delivery(valid).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
+    months = chosen.select(PARTITION).distinct()
+    current = spark.read.parquet(target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
+    merged = merge_deliveries(current, chosen).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
+    staging = scratch_path(spark, "upsert-staging")
+    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(PARTITION).parquet(target_path))
+    return read_partitioned_prices(spark, target_path)
+
+
+def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the curated table from deliveries before the split instant, then
+    merge every later delivery into it in place; returns the whole table."""
+    raw = raw_table(spark, data_dir, "daily_prices")
+    split = F.to_timestamp(F.lit(UPSERT_SPLIT + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    target_path = table_path(spark, "curated_prices_partitioned")
+    initial, _ = curate_prices(raw.filter(F.col("received_at") < split))
+    write_partitioned_prices(initial, target_path)
+    return upsert_prices(spark, target_path, raw.filter(F.col("received_at") >= split),
+                         table_path(spark, "curated_prices_batch_quarantine"))

@@ -45,20 +45,32 @@ def _impact(spark: SparkSession, data_dir: str) -> DataFrame:
 # Correlation
 # ---------------------------------------------------------------------------
 
+def pearson_pairwise_of(merged: DataFrame) -> DataFrame:
+    return pearson_pairwise_op(merged, X_VARS, Y_VARS)
+
+
+def pearson_listwise_of(merged: DataFrame) -> DataFrame:
+    return pearson_listwise_op(merged, X_VARS, Y_VARS)
+
+
+def spearman_pairwise_of(merged: DataFrame) -> DataFrame:
+    return spearman_pairwise_op(merged, X_VARS, Y_VARS)
+
+
 def pearson_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r, count and p-value of each rate variable with each monthly
     measure, each pair on its own complete rows."""
-    return pearson_pairwise_op(study_merged(spark, data_dir), X_VARS, Y_VARS)
+    return pearson_pairwise_of(study_merged(spark, data_dir))
 
 
 def pearson_listwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same twelve correlations on rows complete in all seven variables."""
-    return pearson_listwise_op(study_merged(spark, data_dir), X_VARS, Y_VARS)
+    return pearson_listwise_of(study_merged(spark, data_dir))
 
 
 def spearman_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rank correlations, ranks taken within each pair's complete rows."""
-    return spearman_pairwise_op(study_merged(spark, data_dir), X_VARS, Y_VARS)
+    return spearman_pairwise_of(study_merged(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +114,23 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_stats_op(merged, _fit(merged), RESPONSE, PREDICTORS)
 
 
-def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted value and residual for every merged row, incomplete rows kept."""
-    merged = study_merged(spark, data_dir)
+def ols_predictions_of(merged: DataFrame) -> DataFrame:
     pred = ols_predict(merged, _fit(merged), RESPONSE, PREDICTORS, pred="predicted_change")
     return pred.select("obs_date", "monthly_change", "rate_change", "basis_points", "rate",
                        "predicted_change", "residual")
 
 
+def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted value and residual for every merged row, incomplete rows kept."""
+    return ols_predictions_of(study_merged(spark, data_dir))
+
+
 def ols_parameter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per term with estimate, tests, aliasing and the fit statistics."""
-    merged = study_merged(spark, data_dir)
+    return ols_parameter_table_of(study_merged(spark, data_dir))
+
+
+def ols_parameter_table_of(merged: DataFrame) -> DataFrame:
     fit = _fit(merged)
     coefs = coef_op(fit, PREDICTORS)
     stats = fit_stats_op(merged, fit, RESPONSE, PREDICTORS).select("r_squared", "adj_r_squared", "rmse", "root_mse")
@@ -154,14 +172,22 @@ def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ANOVA
 # ---------------------------------------------------------------------------
 
+def anova_change_type_of(merged: DataFrame) -> DataFrame:
+    return anova_oneway(merged, "avg_daily_return", "change_type")
+
+
+def tukey_change_type_of(merged: DataFrame) -> DataFrame:
+    return tukey_pairs(merged, "avg_daily_return", "change_type")
+
+
 def anova_change_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of the index's mean daily return across change types."""
-    return anova_oneway(study_merged(spark, data_dir), "avg_daily_return", "change_type")
+    return anova_change_type_of(study_merged(spark, data_dir))
 
 
 def tukey_change_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey-Kramer 95% limits for every pair of change types."""
-    return tukey_pairs(study_merged(spark, data_dir), "avg_daily_return", "change_type")
+    return tukey_change_type_of(study_merged(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -172,22 +198,30 @@ def _cut_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_events(study_merged(spark, data_dir))
 
 
-def cut_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, median, spread and range of four variables per significance
-    class of cuts."""
-    return class_summary(_cut_rows(spark, data_dir), ["significant_cut"],
+def cut_class_summary_of(merged: DataFrame) -> DataFrame:
+    return class_summary(cut_events(merged), ["significant_cut"],
                          ["basis_points", "avg_daily_return", "volatility", "monthly_change"])
 
 
-def cut_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per significance class: events, four means and the spread of cut sizes."""
+def cut_event_summary_of(merged: DataFrame) -> DataFrame:
     return event_summary(
-        _cut_rows(spark, data_dir), ["significant_cut"],
+        cut_events(merged), ["significant_cut"],
         {"mean_basis_points": "basis_points", "mean_return": "avg_daily_return",
          "mean_volatility": "volatility", "mean_monthly_change": "monthly_change"},
         spread="basis_points", spread_out="std_basis_points")
 
 
+def cut_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, median, spread and range of four variables per significance
+    class of cuts."""
+    return cut_class_summary_of(study_merged(spark, data_dir))
+
+
+def cut_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per significance class: events, four means and the spread of cut sizes."""
+    return cut_event_summary_of(study_merged(spark, data_dir))
+
+
 def cut_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut summary over every combination of change type and significance class,
     with subtotals and a grand total."""
@@ -335,7 +369,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: cut count, headline correlation (rate change with monthly change,
     chosen by name), regression R² and mean one-month return."""
     merged = study_merged(spark, data_dir)
-    impact = _impact(spark, data_dir)
+    return run_summary_of(merged, event_impact(merged, by=["authority"], rule="month_start"))
+
+
+def run_summary_of(merged: DataFrame, impact: DataFrame) -> DataFrame:
     events = impact.agg(F.count(F.lit(1)).alias("n_events"), F.avg("return_1m").alias("mean_return_1m"))
     headline = pearson_long(merged, [("rate_change", "monthly_change")], with_p=False).select(
         F.col("r").alias("headline_r"))
