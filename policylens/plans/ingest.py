@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from policylens.config import scratch_path, table_path
 from policylens.operators.curate import (
@@ -22,6 +23,7 @@ from policylens.operators.curate import (
     latest_delivery,
     validate_prices,
 )
+from policylens.sources.schemas import DAILY_PRICES
 from policylens.sources.sinks import materialize
 from policylens.sources.tables import raw_table
 
@@ -77,8 +79,16 @@ def write_partitioned_prices(curated: DataFrame, path: str) -> None:
             .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
 
 
+PARTITIONED_PRICES = T.StructType(DAILY_PRICES.fields + [T.StructField(PARTITION, T.StringType())])
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned curated table with its partition column kept as text."""
+    return spark.read.schema(PARTITIONED_PRICES).parquet(path)
+
+
 def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+    return read_partitioned(spark, path).select(*PRICE_COLUMNS)
 
 
 def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -102,15 +112,25 @@ def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, q
     is being read.  Applying the same batch again rewrites identical months."""
     valid, quarantine = validate_prices(batch_raw)
     materialize(quarantine, quarantine_path)
-    chosen = latest_delivery(valid).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
+    merge_into_curated(spark, target_path, latest_delivery(valid))
+    return read_partitioned_prices(spark, target_path)
+
+
+def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame) -> DataFrame:
+    """Merge chosen rows (one per key) into the partitioned curated table and
+    return the post-merge rows of the keys the batch touched (staged, so they stay
+    readable after the table changes)."""
+    chosen = chosen.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     months = chosen.select(PARTITION).distinct()
-    current = spark.read.parquet(target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
+    current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
     merged = merge_deliveries(current, chosen).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(PARTITION).parquet(target_path))
-    return read_partitioned_prices(spark, target_path)
+    staged = read_partitioned(spark, staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(PARTITION).parquet(target_path))
+    return staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
+                       how="left_semi").select(*PRICE_COLUMNS)
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
