@@ -10,8 +10,16 @@ from policylens.functions.dates import month_distance
 from policylens.functions.labels import CUT_TYPES, classify_change
 from policylens.operators.prepare import select_events
 from policylens.operators.summary import frequency, row_counts
-from policylens.plans.inputs import STUDY_AUTHORITY, STUDY_INDEX, clean_index, ingested_rates
-from policylens.plans.study import event_impact_month_start
+from policylens.plans.inputs import (
+    CLEAN_INDEX_CTE,
+    INGESTED_RATES_CTE,
+    STUDY_AUTHORITY,
+    STUDY_INDEX,
+    clean_index,
+    ingested_rates,
+    with_ctes,
+)
+from policylens.plans.study import STUDY_MERGED_CTES, event_impact_month_start
 from policylens.sources.tables import raw_table
 
 
@@ -97,3 +105,69 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               for name in ("policy_rates", "index_levels", "securities", "daily_prices")}
     tables["cut_events"] = event_impact_month_start(spark, data_dir)
     return row_counts(tables)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_R = (INGESTED_RATES_CTE,)
+
+CLASSIFY_RATE_CHANGES_SQL = with_ctes(*_R, body="""
+SELECT authority, obs_date, rate_change,
+       CASE WHEN rate_change < -0.25 THEN 'Significant Cut' WHEN rate_change < 0 THEN 'Minor Cut'
+            WHEN rate_change > 0.25 THEN 'Significant Hike' WHEN rate_change > 0 THEN 'Minor Hike'
+            ELSE 'Hold' END AS change_class
+FROM ingested_rates""")
+
+MONTHS_BETWEEN_CUTS_SQL = with_ctes(*_R, body="""
+SELECT authority, obs_date, prev_cut_date,
+       CAST((year(obs_date) - year(prev_cut_date)) * 12 + month(obs_date) - month(prev_cut_date) AS INTEGER)
+           AS months_since_prev,
+       CAST(obs_date - prev_cut_date AS INTEGER) AS days_since_prev
+FROM (SELECT authority, obs_date, lag(obs_date) OVER (PARTITION BY authority ORDER BY obs_date) AS prev_cut_date
+      FROM ingested_rates WHERE change_type IN ('Cut', 'Emergency Cut'))""")
+
+CHANGE_TYPE_FREQUENCY_SQL = with_ctes(*_R, body="""
+SELECT authority, change_type, n, n / sum(n) OVER (PARTITION BY authority) AS share
+FROM (SELECT authority, change_type, count(*) AS n FROM ingested_rates GROUP BY 1, 2)""")
+
+LATEST_SNAPSHOT_SQL = with_ctes(*_R, body="""
+SELECT authority, obs_date AS latest_date, rate, prev_date, prev_rate, rate - prev_rate AS change
+FROM (SELECT authority, obs_date, rate,
+             lag(obs_date) OVER w AS prev_date, lag(rate) OVER w AS prev_rate,
+             row_number() OVER (PARTITION BY authority ORDER BY obs_date DESC) AS rn
+      FROM ingested_rates WINDOW w AS (PARTITION BY authority ORDER BY obs_date))
+WHERE rn = 1""")
+
+CUMULATIVE_CUT_SQL = with_ctes(*_R, body="""
+SELECT authority, count(*) FILTER (WHERE c) AS n_cuts,
+       CAST(coalesce(sum(basis_points) FILTER (WHERE c), 0) AS BIGINT) AS total_bp,
+       CAST(coalesce(sum(basis_points) FILTER (WHERE c), 0) AS DOUBLE) / 100 AS total_pct
+FROM (SELECT *, change_type IN ('Cut', 'Emergency Cut') AND obs_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+                AS c FROM ingested_rates)
+GROUP BY 1""")
+
+QUARTERLY_SAMPLE_SQL = with_ctes(*_R, body="""
+SELECT authority, CAST(date_trunc('quarter', obs_date) AS DATE) AS quarter_start, min(obs_date) AS obs_date,
+       arg_min_null(rate, obs_date) AS rate
+FROM ingested_rates GROUP BY 1, 2""")
+
+MONTHLY_EVENTS_SQL = with_ctes(*_R, body="""
+SELECT authority, year_month, count(*) AS n_cuts, CAST(sum(basis_points) AS BIGINT) AS total_bp,
+       arg_max_null(rate, obs_date) AS last_rate, bool_or(change_type = 'Emergency Cut') AS emergency
+FROM ingested_rates WHERE change_type IN ('Cut', 'Emergency Cut') GROUP BY 1, 2""")
+
+ANNOTATED_SERIES_SQL = with_ctes(*_R, CLEAN_INDEX_CTE, body="""
+SELECT i.level_date, i.close, r.change_type AS marker, r.rate AS marker_rate
+FROM clean_index i
+LEFT JOIN ingested_rates r ON r.obs_date = i.level_date AND r.authority = 'ALDR'
+                          AND r.change_type IN ('Cut', 'Emergency Cut')
+WHERE i.index_id = 900101""")
+
+INPUT_ROW_COUNTS_SQL = with_ctes(*STUDY_MERGED_CTES, body="""
+SELECT 'policy_rates' AS item, count(*) AS row_count FROM policy_rates
+UNION ALL SELECT 'index_levels', count(*) FROM index_levels
+UNION ALL SELECT 'securities', count(*) FROM securities
+UNION ALL SELECT 'daily_prices', count(*) FROM daily_prices
+UNION ALL SELECT 'cut_events', count(*) FROM cut_events""")

@@ -19,8 +19,23 @@ from policylens.operators.joins import horizon_levels, lookup_join
 from policylens.operators.prepare import flag_significant, select_events
 from policylens.operators.regression import ols_coefficients, ols_fit
 from policylens.operators.timeseries import first_last, period_change
-from policylens.plans.inputs import clean_index, curated_prices, ingested_rates, security_master
-from policylens.plans.prices import security_monthly_stats, security_returns
+from policylens.plans.inputs import (
+    CLEAN_INDEX_CTE,
+    CURATED_PRICES_CTE,
+    INGESTED_RATES_CTE,
+    SECURITY_MASTER_CTE,
+    clean_index,
+    curated_prices,
+    ingested_rates,
+    security_master,
+    with_ctes,
+)
+from policylens.plans.prices import (
+    SECURITY_MONTHLY_CTE,
+    SECURITY_RETURNS_CTE,
+    security_monthly_stats,
+    security_returns,
+)
 from policylens.plans.study import HORIZONS, STAT_COLUMNS, event_impact
 from policylens.plans.study_stats import PREDICTORS, RESPONSE, X_VARS, Y_VARS
 
@@ -246,3 +261,115 @@ def total_return(spark: SparkSession, data_dir: str, since: str = "2020-01-01")
     return both.select("kind", "series_id", "first_date", "first_close", "last_date", "last_close",
                        (F.try_divide(F.col("last_close") - F.col("first_close"), F.col("first_close")) * 100.0)
                        .alias("total_return"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_BY_SECURITY_CTES = (
+    CURATED_PRICES_CTE, SECURITY_RETURNS_CTE, SECURITY_MONTHLY_CTE, SECURITY_MASTER_CTE, INGESTED_RATES_CTE, """
+merged_sec_base AS (
+    SELECT s.security_id, s.authority, r.obs_date, r.year_month, r.rate, r.rate_change, r.change_type, r.basis_points,
+           m.avg_close, m.avg_daily_return, m.volatility, m.min_close, m.max_close, m.total_volume, m.trading_days,
+           lag(m.avg_close) OVER (PARTITION BY s.security_id ORDER BY r.obs_date) AS prev_avg
+    FROM security_master s
+    JOIN ingested_rates r ON r.authority = s.authority
+    LEFT JOIN security_monthly m ON m.security_id = s.security_id AND m.year_month = r.year_month
+    WHERE s.security_id IN (SELECT security_id FROM security_monthly)
+),
+merged_sec AS (
+    SELECT * EXCLUDE (prev_avg),
+           CASE WHEN prev_avg = 0 THEN NULL ELSE (avg_close - prev_avg) / prev_avg * 100 END AS monthly_change
+    FROM merged_sec_base
+),
+sec_events AS (
+    SELECT *, CASE WHEN abs(basis_points) >= 25 THEN 1 ELSE 0 END AS significant_cut
+    FROM merged_sec WHERE change_type IN ('Cut', 'Emergency Cut')
+)""")
+
+
+def _sec_impact(level) -> str:
+    cols = ", ".join(f"{level(h)} AS level_{h}m" for h in HORIZONS)
+    rets = ", ".join(f"CASE WHEN level_at_event = 0 THEN NULL ELSE (level_{h}m - level_at_event) / level_at_event * 100 "
+                     f"END AS return_{h}m" for h in HORIZONS)
+    return f"""
+sec_levels AS (
+    SELECT e.security_id, e.authority, e.obs_date, e.change_type, e.rate, e.basis_points, e.significant_cut,
+           e.avg_close AS level_at_event, {cols}
+    FROM sec_events e
+),
+sec_impact AS (SELECT *, {rets} FROM sec_levels)"""
+
+
+_SEC_MONTH_START = _sec_impact(
+    lambda h: f"(SELECT m.avg_close FROM merged_sec m WHERE m.security_id = e.security_id AND m.obs_date = "
+              f"CAST(date_trunc('month', e.obs_date) + INTERVAL {h} MONTH AS DATE))")
+_SEC_BAND = _sec_impact(
+    lambda h: f"(SELECT avg(m.avg_close) FROM merged_sec m WHERE m.security_id = e.security_id AND m.obs_date "
+              f"BETWEEN e.obs_date + {28 * h} AND e.obs_date + {35 * h})")
+
+MERGED_ANALYSIS_BY_SECURITY_SQL = with_ctes(*_BY_SECURITY_CTES, body="SELECT * FROM merged_sec")
+EVENT_IMPACT_BY_SECURITY_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_MONTH_START, body="SELECT * FROM sec_impact")
+EVENT_IMPACT_BAND_BY_SECURITY_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_BAND, body="SELECT * FROM sec_impact")
+
+POST_CUT_VOLATILITY_SQL = with_ctes(*_BY_SECURITY_CTES, body="""
+SELECT security_id, obs_date, basis_points, vol_event, vol_next,
+       CASE WHEN vol_event = 0 THEN NULL ELSE (vol_next - vol_event) / vol_event * 100 END AS vol_change
+FROM (SELECT e.security_id, e.obs_date, e.basis_points, e.volatility AS vol_event,
+             (SELECT m.volatility FROM merged_sec m WHERE m.security_id = e.security_id
+                AND m.obs_date = CAST(date_trunc('month', e.obs_date) + INTERVAL 1 MONTH AS DATE)) AS vol_next
+      FROM merged_sec e WHERE e.change_type IN ('Cut', 'Emergency Cut') AND abs(e.basis_points) > 50)""")
+
+SECURITY_RATE_SENSITIVITY_SQL = with_ctes(*_BY_SECURITY_CTES, body="""
+SELECT c.security_id, s.sector, c.n, c.r,
+       CASE WHEN c.r IS NOT NULL THEN CAST(rank() OVER (PARTITION BY s.sector ORDER BY c.r DESC NULLS LAST) AS INTEGER)
+       END AS sector_rank
+FROM (SELECT security_id, regr_count(monthly_change, rate_change) AS n,
+             CASE WHEN regr_count(monthly_change, rate_change) >= 3 AND regr_sxx(monthly_change, rate_change) > 0
+                       AND regr_syy(monthly_change, rate_change) > 0
+                  THEN greatest(-1.0, least(1.0, regr_sxy(monthly_change, rate_change)
+                       / sqrt(regr_sxx(monthly_change, rate_change) * regr_syy(monthly_change, rate_change)))) END AS r
+      FROM merged_sec GROUP BY 1) c
+LEFT JOIN security_master s ON s.security_id = c.security_id""")
+
+SECTOR_MONTHLY_STATS_SQL = with_ctes(CURATED_PRICES_CTE, SECURITY_RETURNS_CTE, SECURITY_MONTHLY_CTE,
+                                     SECURITY_MASTER_CTE, body="""
+SELECT s.sector, m.year_month, count(*) AS n_securities, avg(m.avg_daily_return) AS mean_return,
+       avg(m.volatility) AS mean_volatility, CAST(sum(m.total_volume) AS BIGINT) AS total_volume
+FROM security_monthly m LEFT JOIN security_master s ON s.security_id = m.security_id
+GROUP BY 1, 2""")
+
+CROSS_AUTHORITY_CUT_IMPACT_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_MONTH_START, body=" UNION ALL ".join(f"""
+SELECT authority, {h} AS horizon_months, count(DISTINCT obs_date) AS n_events, count(return_{h}m) AS n,
+       avg(return_{h}m) AS mean_return,
+       avg(CASE WHEN return_{h}m > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE return_{h}m IS NOT NULL) AS share_positive
+FROM sec_impact GROUP BY 1""" for h in HORIZONS))
+
+PRICES_ENRICHED_SQL = with_ctes(CURATED_PRICES_CTE, SECURITY_MASTER_CTE, body="""
+SELECT p.security_id, p.trade_date, p.close, p.volume, s.ticker, s.sector, s.currency, s.authority, s.benchmark_id,
+       CASE WHEN s.security_id IS NULL THEN NULL
+            ELSE coalesce(p.trade_date >= s.listed_on AND (s.delisted_on IS NULL OR p.trade_date <= s.delisted_on), false)
+       END AS listed
+FROM curated_prices p LEFT JOIN security_master s ON s.security_id = p.security_id""")
+
+BENCHMARK_PAIRED_RETURNS_SQL = with_ctes(CURATED_PRICES_CTE, SECURITY_RETURNS_CTE, SECURITY_MASTER_CTE,
+                                         CLEAN_INDEX_CTE, body="""
+SELECT r.security_id, r.trade_date, s.benchmark_id, r.daily_return, i.benchmark_return
+FROM security_returns r
+JOIN security_master s ON s.security_id = r.security_id AND s.benchmark_id IS NOT NULL
+JOIN (SELECT index_id, level_date,
+             (close - lag(close) OVER w) / lag(close) OVER w * 100 AS benchmark_return
+      FROM clean_index WINDOW w AS (PARTITION BY index_id ORDER BY level_date)) i
+  ON i.index_id = s.benchmark_id AND i.level_date = r.trade_date""")
+
+TOTAL_RETURN_SQL = with_ctes(CURATED_PRICES_CTE, CLEAN_INDEX_CTE, body="""
+SELECT kind, series_id, min(d) AS first_date, arg_min(c, d) AS first_close, max(d) AS last_date,
+       arg_max(c, d) AS last_close, (arg_max(c, d) - arg_min(c, d)) / arg_min(c, d) * 100 AS total_return
+FROM (SELECT 'security' AS kind, security_id AS series_id, trade_date AS d, close AS c FROM curated_prices
+      UNION ALL SELECT 'index', index_id, level_date, close FROM clean_index)
+WHERE d >= DATE '2020-01-01' GROUP BY 1, 2""")
+
+APPROX_CLASS_MEDIANS_COUNTS_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_MONTH_START, body="""
+SELECT authority, significant_cut, count(*) AS n, avg(return_3m) AS mean_3m
+FROM sec_impact WHERE return_3m IS NOT NULL GROUP BY 1, 2""")

@@ -28,8 +28,8 @@ from policylens.operators.regression import ols_coefficients as coef_op
 from policylens.operators.regression import ols_fit, ols_fit_stats as fit_stats_op, ols_predict
 from policylens.operators.summary import class_subtotals, class_summary, event_summary
 from policylens.operators.summary import volatility_score as volatility_score_op
-from policylens.plans.inputs import STUDY_AUTHORITY, ingested_rates
-from policylens.plans.study import HORIZONS, cut_events, event_impact, study_merged
+from policylens.plans.inputs import STUDY_AUTHORITY, ingested_rates, with_ctes
+from policylens.plans.study import HORIZONS, STUDY_MERGED_CTES, cut_events, event_impact, study_merged
 
 X_VARS = ["rate", "rate_change", "basis_points"]
 Y_VARS = ["avg_close", "avg_daily_return", "volatility", "monthly_change"]
@@ -410,3 +410,146 @@ def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     left = study_merged(spark, data_dir, first="null")
     right = study_merged(spark, data_dir, first="zero")
     return reconcile(left, right, ["obs_date"], ["avg_daily_return", "volatility", "monthly_change"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  P-values and Tukey limits need distribution
+# functions DuckDB lacks; those jobs are checked against known answers instead.
+# ---------------------------------------------------------------------------
+
+_M = STUDY_MERGED_CTES
+
+
+def _impact_cte(level_expr) -> str:
+    cols = ", ".join(f"{level_expr(h)} AS level_{h}m" for h in HORIZONS)
+    rets = ", ".join(f"CASE WHEN level_at_event = 0 THEN NULL ELSE (level_{h}m - level_at_event) / level_at_event * 100 END"
+                     f" AS return_{h}m" for h in HORIZONS)
+    return f"""
+impact_levels AS (
+    SELECT e.obs_date, e.change_type, e.rate, e.basis_points, e.significant_cut, e.avg_close AS level_at_event, {cols}
+    FROM cut_events e
+),
+impact AS (SELECT *, {rets} FROM impact_levels)"""
+
+
+_MONTH_START_IMPACT = _impact_cte(
+    lambda h: f"(SELECT m.avg_close FROM merged m WHERE m.obs_date = "
+              f"CAST(date_trunc('month', e.obs_date) + INTERVAL {h} MONTH AS DATE))")
+
+_LONG_RETURNS = "\nlong_returns AS (" + " UNION ALL ".join(
+    f"SELECT obs_date, {h} AS horizon_months, significant_cut, return_{h}m AS return_pct FROM impact"
+    for h in HORIZONS) + ")"
+
+VOLATILITY_SCORE_SQL = with_ctes(*_M, body="""
+SELECT obs_date, volatility, m AS mean_volatility,
+       CASE WHEN volatility IS NULL OR m IS NULL THEN 0.0 WHEN m = 0 THEN NULL
+            ELSE (volatility - m) / m * 100 END AS score
+FROM merged, (SELECT avg(volatility) AS m FROM merged)""")
+
+CUT_CLASS_SUMMARY_SQL = with_ctes(*_M, body="""
+SELECT significant_cut, variable, count(value) AS n, avg(value) AS mean, median(value) AS median,
+       stddev_samp(value) AS std, min(value) AS min, max(value) AS max
+FROM (
+    SELECT significant_cut, 'basis_points' AS variable, CAST(basis_points AS DOUBLE) AS value FROM cut_events
+    UNION ALL SELECT significant_cut, 'avg_daily_return', avg_daily_return FROM cut_events
+    UNION ALL SELECT significant_cut, 'volatility', volatility FROM cut_events
+    UNION ALL SELECT significant_cut, 'monthly_change', monthly_change FROM cut_events)
+GROUP BY 1, 2""")
+
+CUT_EVENT_SUMMARY_SQL = with_ctes(*_M, body="""
+SELECT significant_cut, count(*) AS n, avg(basis_points) AS mean_basis_points, avg(avg_daily_return) AS mean_return,
+       avg(volatility) AS mean_volatility, avg(monthly_change) AS mean_monthly_change,
+       stddev_samp(basis_points) AS std_basis_points
+FROM cut_events GROUP BY 1""")
+
+CUT_SUMMARY_CUBE_SQL = with_ctes(*_M, body="""
+SELECT change_type, significant_cut, CAST(grouping(change_type, significant_cut) AS INTEGER) AS grouping,
+       count(*) AS n, avg(basis_points) AS mean_basis_points, avg(avg_daily_return) AS mean_daily_return,
+       avg(monthly_change) AS mean_monthly_change
+FROM cut_events GROUP BY CUBE (change_type, significant_cut)""")
+
+MEAN_FORWARD_RETURN_SQL = with_ctes(*_M, _MONTH_START_IMPACT, body="""
+SELECT avg(return_1m) AS mean_return_1m, avg(return_3m) AS mean_return_3m, avg(return_6m) AS mean_return_6m,
+       count(return_1m) AS n_1m, count(return_3m) AS n_3m, count(return_6m) AS n_6m
+FROM impact""")
+
+IMPACT_BARS_SQL = with_ctes(*_M, _MONTH_START_IMPACT, _LONG_RETURNS, body="""
+SELECT obs_date, CAST(horizon_months AS INTEGER) AS horizon_months, significant_cut, return_pct FROM long_returns""")
+
+HORIZON_SCORECARD_SQL = with_ctes(*_M, _MONTH_START_IMPACT, _LONG_RETURNS, body="""
+SELECT CAST(h.horizon_months AS INTEGER) AS horizon_months, count(r.return_pct) AS n, avg(r.return_pct) AS mean_return,
+       avg(CASE WHEN r.return_pct > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE r.return_pct IS NOT NULL) AS share_positive
+FROM (VALUES (1), (3), (6)) h(horizon_months)
+LEFT JOIN long_returns r ON r.horizon_months = h.horizon_months
+GROUP BY 1""")
+
+REGIME_COMPARISON_SQL = with_ctes(*_M, body="""
+SELECT regime, count(*) AS n, avg(monthly_change) AS mean_monthly_change, avg(volatility) AS mean_volatility
+FROM (SELECT *, CASE WHEN change_type IN ('Cut', 'Emergency Cut') THEN 'cut' WHEN change_type = 'Hold' THEN 'hold'
+                     WHEN change_type = 'Hike' THEN 'hike' END AS regime FROM merged)
+WHERE regime IS NOT NULL GROUP BY 1""")
+
+
+def _rally_sql(max_months: int = 12) -> str:
+    levels = ", ".join(
+        f"(SELECT m.avg_close FROM merged m WHERE m.obs_date = "
+        f"CAST(date_trunc('month', e.obs_date) + INTERVAL {k} MONTH AS DATE)) AS l{k}" for k in range(1, max_months + 1))
+    ok = []
+    for k in range(1, max_months + 1):
+        ok.append(" AND ".join(f"coalesce(l{j} > l{j - 1}, false)" for j in range(1, k + 1)))
+    rising = " + ".join(f"CASE WHEN {cond} THEN 1 ELSE 0 END" for cond in ok)
+    return with_ctes(*_M, body=f"""
+SELECT obs_date, CAST({rising} AS INTEGER) AS months_rising, ({rising}) = {max_months} AS capped
+FROM (SELECT e.obs_date, e.avg_close AS l0, {levels} FROM cut_events e)""")
+
+
+RALLY_DURATION_SQL = _rally_sql()
+
+
+def _pair_r(x: str, y: str) -> str:
+    return (f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+            f"THEN greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END")
+
+
+_SEVEN = [*X_VARS, *Y_VARS]
+
+CORRELATION_MATRIX_SQL = with_ctes(*_M, """
+complete AS (SELECT * FROM merged WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _SEVEN) + ")", body=(
+    " UNION ALL ".join(
+        f"SELECT '{a}' AS row_var, '{b}' AS col_var, "
+        + (f"CASE WHEN ({_pair_r(a, b)}) IS NOT NULL THEN 1.0 END" if a == b else _pair_r(a, b))
+        + " AS r FROM complete" for a in _SEVEN for b in _SEVEN)))
+
+TREND_LINES_SQL = with_ctes(*_M, body=" UNION ALL ".join(f"""
+SELECT '{y}' AS y, '{x}' AS x, regr_count({y}, {x}) AS n,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END AS slope,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0
+            THEN regr_avgy({y}, {x}) - regr_sxy({y}, {x}) / regr_sxx({y}, {x}) * regr_avgx({y}, {x}) END AS intercept,
+       CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0
+            THEN regr_sxy({y}, {x}) * regr_sxy({y}, {x}) / (regr_sxx({y}, {x}) * regr_syy({y}, {x})) END AS r_squared
+FROM merged""" for y, x in [("monthly_change", "rate_change"), ("volatility", "rate")]))
+
+EVENT_CORRELATIONS_SQL = with_ctes(*_M, _MONTH_START_IMPACT, body=f"""
+SELECT 'cut_size' AS x, 'return_3m' AS y, regr_count(return_3m, cut_size) AS n, {_pair_r('cut_size', 'return_3m')} AS r
+FROM (SELECT abs(basis_points) AS cut_size, return_3m FROM impact)
+UNION ALL
+SELECT 'rate_change', 'total_volume', regr_count(total_volume, rate_change), {_pair_r('rate_change', 'total_volume')}
+FROM merged""")
+
+
+def _signed(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'N/A' ELSE "
+            f"(CASE WHEN round({c}, 2) > 0 THEN '+' WHEN round({c}, 2) < 0 THEN '-' ELSE '' END) "
+            f"|| printf('%.2f', abs(round({c}, 2))) || '%' END")
+
+
+FORMATTED_IMPACT_REPORT_SQL = with_ctes(*_M, _MONTH_START_IMPACT, body=f"""
+SELECT obs_date, upper(strftime(obs_date, '%d%b%Y')) AS date_label, printf('%.2f', round(rate, 2)) AS rate_text,
+       {_signed('return_1m')} AS return_1m_text, {_signed('return_3m')} AS return_3m_text,
+       {_signed('return_6m')} AS return_6m_text
+FROM impact""")
+
+REGRESSION_FEATURES_SQL = with_ctes(*_M, body="""
+SELECT obs_date, [rate_change, CAST(basis_points AS DOUBLE), rate] AS features, monthly_change AS label
+FROM merged WHERE monthly_change IS NOT NULL AND rate_change IS NOT NULL AND basis_points IS NOT NULL
+  AND rate IS NOT NULL""")
