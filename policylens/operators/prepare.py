@@ -53,3 +53,13 @@ def sort_by_time(df: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Pack numeric columns into an ``array<double>`` in the given order."""
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
+
+
+def prepare_dates(df: DataFrame, col: str = "date", fmt: str = "yyyy-MM-dd", out: str | None = None,
+                  key: str = "year_month") -> DataFrame:
+    """Append the parsed date (NULL for malformed text) and its ``yyyyMM`` month key."""
+    from policylens.functions.dates import month_key, parse_date
+
+    target = out or col
+    parsed = df.withColumn(target, parse_date(col, fmt)) if dict(df.dtypes)[col] == "string" else df
+    return parsed.withColumn(key, month_key(target))

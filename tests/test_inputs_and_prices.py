@@ -35,3 +35,22 @@ CASES = [
 def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, key, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_frames_match(job(spark, data_dir), sql, data_dir, key)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approx_return_quantiles_rank_tolerance(spark, small_dir, odd_dir, which):
+    import math
+
+    data_dir = small_dir if which == "small" else odd_dir
+    got = {r.security_id: r for r in prices.approx_return_quantiles(spark, data_dir).collect()}
+    rets = prices.daily_returns(spark, data_dir).filter("daily_return IS NOT NULL").toPandas()
+    assert set(got) == set(rets.security_id)
+    for sid, group in rets.groupby("security_id"):
+        values = sorted(group.daily_return)
+        n = len(values)
+        row = got[sid]
+        assert row.n == n
+        for p, q in ((0.05, row.q05), (0.5, row.q50), (0.95, row.q95)):
+            positions = [i + 1 for i, v in enumerate(values) if v == q]
+            assert positions
+            assert min(abs(pos - math.ceil(p * n)) for pos in positions) <= 0.01 * n + 1e-9
