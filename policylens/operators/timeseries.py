@@ -190,3 +190,37 @@ def first_last(df: DataFrame, by: Sequence[str], time: str, col: str) -> DataFra
                       F.col("_last.t").alias(f"last_{time}"), F.col("_last.v").alias(f"last_{col}"))
 
 
+
+
+def rank_within(df: DataFrame, group: Sequence[str], value: str, descending: bool = True,
+                out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Competition rank (1, 2, 2, 4, ...) of ``value`` within each ``group``, NULL
+    for NULL values, without sorting a whole group in one task.
+
+    Distinct (group, value) pairs with their counts are range-partitioned on
+    (group, value); each partition computes running counts locally, and a small
+    table of per-partition totals gives every partition its offset within each
+    group.  The result is joined back on (group, value).  A group with a third of
+    all rows is thus spread over many tasks."""
+    keys = list(group)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sign = -1.0 if descending else 1.0
+    present = df.filter(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_o", F.col(value).cast("double") * sign)
+    spread = counts.repartitionByRange(n, *keys, "_o").withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid", *keys).orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
+    spread = spread.withColumn("_before", F.coalesce(F.sum("_c").over(local), F.lit(0)))
+    totals = spread.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
+    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(prior), F.lit(0))).select(
+        F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_ok_{i}") for i, k in enumerate(keys)], "_off")
+    # Group keys may be NULL (a group of its own), so the joins compare null-safely.
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(k).eqNullSafe(F.col(f"_ok_{i}")) for i, k in enumerate(keys)]
+    ranks = (spread.join(offsets, on=cond)
+                   .select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)], F.col(value).alias("_rv"),
+                           (F.col("_off") + F.col("_before") + 1).cast("int").alias(out)))
+    back = [F.col(k).eqNullSafe(F.col(f"_rk_{i}")) for i, k in enumerate(keys)] + [F.col(value) == F.col("_rv")]
+    joined = df.join(ranks, on=back, how="left")
+    return joined.drop(*[f"_rk_{i}" for i in range(len(keys))], "_rv")

@@ -18,7 +18,7 @@ from policylens.operators.correlation import pearson_long, spearman_long
 from policylens.operators.joins import horizon_levels, lookup_join
 from policylens.operators.prepare import flag_significant, select_events
 from policylens.operators.regression import ols_coefficients, ols_fit
-from policylens.operators.timeseries import first_last, period_change
+from policylens.operators.timeseries import first_last, period_change, rank_within
 from policylens.plans.inputs import (
     CLEAN_INDEX_CTE,
     CURATED_PRICES_CTE,
@@ -158,16 +158,15 @@ def post_cut_volatility(spark: SparkSession, data_dir: str, threshold: float = 5
 
 def security_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each security's monthly change with its rate-setter's rate
-    changes, ranked within its sector (highest first)."""
+    changes, ranked within its sector (highest first).  The rank is computed by
+    range partitioning, so a sector with a large share of all securities is not
+    sorted in one task."""
     merged = build_merged_by_security(spark, data_dir)
     corr = pearson_long(merged, [("rate_change", "monthly_change")], by=["security_id"], with_p=False)
     corr = corr.withColumn("r", F.when(F.col("n") >= 3, F.col("r")))
     sectors = security_master(spark, data_dir).select("security_id", "sector")
     joined = lookup_join(corr, sectors, on="security_id", how="left")
-    ranked = joined.withColumn(
-        "sector_rank",
-        F.when(F.col("r").isNotNull(),
-               F.rank().over(Window.partitionBy("sector").orderBy(F.col("r").desc_nulls_last())).cast("int")))
+    ranked = rank_within(joined, ["sector"], "r", descending=True, out="sector_rank")
     return ranked.select("security_id", "sector", "n", "r", "sector_rank")
 
 

@@ -205,3 +205,21 @@ def test_empty_input(spark):
     fit = ols_fit(spark.createDataFrame([], "x double, y double"), "y", ["x"])
     row = fit.collect()[0]
     assert row.n == 0 and row.b0 is None
+
+
+def test_rank_within_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from policylens.operators.timeseries import rank_within
+
+    rng = np.random.default_rng(5)
+    rows = [(g, float(v)) for g, v in zip(rng.choice(["a", "b", "n"], 400), rng.integers(0, 30, 400))]
+    rows = [(None if g == "n" else g, v) for g, v in rows]
+    rows += [("a", None), ("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double").withColumn("id", F.monotonically_increasing_id())
+    got = rank_within(df, ["g"], "v", descending=True, partitions=7)
+    want = df.withColumn("w", F.when(F.col("v").isNotNull(),
+                                     F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))))
+    joined = got.join(want.select("id", "w"), "id")
+    assert joined.count() == len(rows)
+    assert joined.filter("NOT (rank <=> w)").count() == 0
