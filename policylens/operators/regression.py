@@ -152,6 +152,9 @@ def ols_predict(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Se
     for k, x in enumerate(xs):
         term = F.when(F.col(f"aliased_{k}"), F.lit(0.0)).otherwise(F.col(f"b_{k}") * F.col(x).cast("double"))
         value = value + term
+    # The CASE keeps a later "prediction is not NULL" filter from being turned into
+    # a NOT NULL filter on the model columns and pushed into the sweep's projections.
+    value = F.when(F.col("b0").isNotNull(), value)
     out = joined.withColumn(pred, value).withColumn(resid, F.col(y).cast("double") - F.col(pred))
     return out.drop("b0", *[f"b_{k}" for k in range(p)], *[f"aliased_{k}" for k in range(p)])
 
