@@ -2,8 +2,9 @@
 
 Horizon joins never compare dates with a range predicate (which Spark can only
 plan as a nested-loop join).  Each event is exploded into the exact target dates
-it looks at and joined on equality, so the join is a hash or sort-merge join on
-``by + date`` and each target row is counted once.
+(or, for day bands, the calendar months) it looks at and joined on equality, so
+the join is a hash or sort-merge join on ``by + date`` and each target row is
+counted once.
 """
 
 from __future__ import annotations
@@ -55,8 +56,10 @@ def _horizon_targets(events: DataFrame, time: str, horizons: Sequence[int], rule
         return exploded.withColumn("_target", F.add_months(d, h))
     if rule == "day_band":
         lo, hi = band
-        offsets = F.sequence(h * lo, h * hi)
-        return exploded.withColumn("_target", F.explode(F.transform(offsets, lambda o: F.date_add(d, o))))
+        start, end = F.date_add(d, h * lo), F.date_add(d, h * hi)
+        months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+        return (exploded.withColumn("_lo", start).withColumn("_hi", end)
+                        .withColumn("_target", F.explode(months)))
     raise ValueError(f"unknown horizon rule {rule!r}")
 
 
@@ -71,7 +74,10 @@ def horizon_levels(events: DataFrame, series: DataFrame, by: Sequence[str], time
       * ``same_day`` - the row dated exactly ``h`` months later (same day number,
         or the month's last day);
       * ``day_band`` - the mean of the non-NULL values dated ``band[0]*h`` to
-        ``band[1]*h`` days later, both ends included.
+        ``band[1]*h`` days later, both ends included.  Each event is expanded to
+        the (at most three) calendar months its band overlaps and joined on
+        series and month; the date range is then applied to the few rows of those
+        months, so no range join is planned and each row counts once.
 
     ``series`` must hold one row per ``by + time``.  Unmatched horizons are NULL.
     Columns ``<prefix><h>m`` are added; event columns pass through.
@@ -79,6 +85,14 @@ def horizon_levels(events: DataFrame, series: DataFrame, by: Sequence[str], time
     keys = list(by)
     event_cols = events.columns
     targets = _horizon_targets(events, time, horizons, rule, band)
+    if rule == "day_band":
+        right = series.select(*keys, F.trunc(F.col(time), "month").alias("_target"),
+                              F.col(time).alias("_t"), F.col(value).alias("_v"))
+        matched = targets.join(right, on=[*keys, "_target"], how="left")
+        inside = (F.col("_t") >= F.col("_lo")) & (F.col("_t") <= F.col("_hi"))
+        levels = [F.avg(F.when((F.col("_h") == int(h)) & inside, F.col("_v"))).alias(f"{prefix}{h}m")
+                  for h in horizons]
+        return matched.groupBy(*event_cols).agg(*levels)
     right = series.select(*keys, F.col(time).alias("_target"), F.col(value).alias("_v"))
     matched = targets.join(right, on=[*keys, "_target"], how="left")
     levels = [F.avg(F.when(F.col("_h") == int(h), F.col("_v"))).alias(f"{prefix}{h}m") for h in horizons]

@@ -2,9 +2,11 @@
 
 The merged table is built for all securities at once: each security with
 curated prices and a known rate-setter gets one row per observation of that
-rate-setter, joined to its own monthly statistics.  The rate table is fixed in
-size, so it is broadcast after a bounded count; the security and price sides
-grow with the data and are joined by shuffle on ``security_id``.
+rate-setter, joined to its own monthly statistics.  The rate table, venues and
+index levels are fixed in size, so they are broadcast after a bounded count;
+the security master and prices grow with the data, so joins against them are
+left to Spark's planner, which broadcasts only below its size threshold and
+otherwise shuffles on ``security_id``.
 """
 
 from __future__ import annotations
@@ -165,7 +167,7 @@ def security_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     corr = pearson_long(merged, [("rate_change", "monthly_change")], by=["security_id"], with_p=False)
     corr = corr.withColumn("r", F.when(F.col("n") >= 3, F.col("r")))
     sectors = security_master(spark, data_dir).select("security_id", "sector")
-    joined = lookup_join(corr, sectors, on="security_id", how="left")
+    joined = corr.join(sectors, on="security_id", how="left")
     ranked = rank_within(joined, ["sector"], "r", descending=True, out="sector_rank")
     return ranked.select("security_id", "sector", "n", "r", "sector_rank")
 
@@ -174,7 +176,7 @@ def sector_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weighted monthly return, volatility and volume per sector."""
     monthly = security_monthly_stats(curated_prices(spark, data_dir))
     sectors = security_master(spark, data_dir).select("security_id", "sector")
-    joined = lookup_join(monthly, sectors, on="security_id", how="left")
+    joined = monthly.join(sectors, on="security_id", how="left")
     return joined.groupBy("sector", "year_month").agg(
         F.count(F.lit(1)).alias("n_securities"),
         F.avg("avg_daily_return").alias("mean_return"),
@@ -222,7 +224,7 @@ def prices_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     master = security_master(spark, data_dir).select(
         "security_id", "ticker", "sector", "currency", "authority", "benchmark_id", "listed_on", "delisted_on",
         F.lit(True).alias("_matched"))
-    joined = lookup_join(prices, master, on="security_id", how="left")
+    joined = prices.join(master, on="security_id", how="left")
     listed = F.when(
         F.col("_matched").isNotNull(),
         F.coalesce((F.col("trade_date") >= F.col("listed_on"))
@@ -241,7 +243,7 @@ def benchmark_paired_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_index(spark, data_dir).select(F.col("index_id").alias("security_id"),
                                             F.col("level_date").alias("trade_date"), "close")
     ).select(F.col("security_id").alias("benchmark_id"), "trade_date", F.col("daily_return").alias("benchmark_return"))
-    with_bench = lookup_join(rets, bench, on="security_id", how="inner")
+    with_bench = rets.join(bench, on="security_id", how="inner")
     paired = lookup_join(with_bench, index_rets, on=["benchmark_id", "trade_date"], how="inner")
     return paired.select("security_id", "trade_date", "benchmark_id", "daily_return", "benchmark_return")
 
