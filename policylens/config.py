@@ -66,8 +66,11 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, proof: DataFrame | None = None) -> DataFrame:
     """Broadcast hint for a side proven small; otherwise the side is returned as
-    is and Spark plans a shuffle join."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    is and Spark plans a shuffle join.
 
+    ``proof`` is a table known to hold at least as many rows as ``df`` (the raw
+    input that ``df`` was cleaned or filtered from).  Counting it is a plain
+    scan, whereas counting ``df`` itself would run its shuffles once more."""
+    return F.broadcast(df) if is_bounded(proof if proof is not None else df, max_rows) else df

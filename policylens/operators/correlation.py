@@ -82,39 +82,36 @@ def spearman_long(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[
     variables are replaced by midranks and Pearson's r is taken on the ranks.
 
     Rows are unpivoted to one row per (pair, row); ranks are windows partitioned
-    by ``by + pair``, so no window spans the whole table."""
+    by ``by + pair``, so no window spans the whole table.  Incomplete pairs keep
+    their row with NULL values: they sort last, so they never shift the ranks of
+    complete rows, and the final aggregation skips them.  Every group and pair
+    therefore appears (``n = 0`` when empty) and the input is read once."""
     keys = list(by)
     items = F.array(*[
         F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
                  F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
         for x, y in pairs
     ])
-    long = df.select(*keys, F.inline(items)).filter(F.col("xv").isNotNull() & F.col("yv").isNotNull())
+    long = df.select(*keys, F.inline(items))
+    ok = F.col("xv").isNotNull() & F.col("yv").isNotNull()
+    long = long.select(*keys, "x", "y", F.when(ok, F.col("xv")).alias("xv"), F.when(ok, F.col("yv")).alias("yv"))
     part = [*keys, "x", "y"]
-    order_x = Window.partitionBy(*part).orderBy("xv")
-    order_y = Window.partitionBy(*part).orderBy("yv")
+    order_x = Window.partitionBy(*part).orderBy(F.col("xv").asc_nulls_last())
+    order_y = Window.partitionBy(*part).orderBy(F.col("yv").asc_nulls_last())
     ties_x = Window.partitionBy(*part, "xv")
     ties_y = Window.partitionBy(*part, "yv")
     ranked = (long
-              .withColumn("rx", F.rank().over(order_x) + (F.count(F.lit(1)).over(ties_x) - 1) / 2.0)
-              .withColumn("ry", F.rank().over(order_y) + (F.count(F.lit(1)).over(ties_y) - 1) / 2.0))
-    agg = ranked.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("n"),
+              .withColumn("rx", F.when(F.col("xv").isNotNull(),
+                                       F.rank().over(order_x) + (F.count(F.lit(1)).over(ties_x) - 1) / 2.0))
+              .withColumn("ry", F.when(F.col("yv").isNotNull(),
+                                       F.rank().over(order_y) + (F.count(F.lit(1)).over(ties_y) - 1) / 2.0)))
+    out = ranked.groupBy(*part).agg(
+        F.count("rx").alias("n"),
         F.regr_sxx("ry", "rx").alias("sxx"), F.regr_syy("ry", "rx").alias("syy"),
         F.regr_sxy("ry", "rx").alias("sxy"))
-    # Pairs without any complete row still get a row with n = 0.
-    skeleton = _pair_skeleton(df, pairs, keys)
-    out = skeleton.join(agg, on=part, how="left").withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
     out = out.withColumn("r", _r_from_sums(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")))
     return out.withColumn("p_value", correlation_p_value("r", "n")).select(*part, "n", "r", "p_value")
 
 
-def _pair_skeleton(df: DataFrame, pairs: Sequence[tuple[str, str]], keys: list[str]) -> DataFrame:
-    pair_rows = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
-    if keys:
-        return df.select(*keys).distinct().select(*keys, F.inline(pair_rows))
-    return df.sparkSession.range(1).select(F.inline(pair_rows))
-
-
 def spearman_pairwise(df: DataFrame, xs: Sequence[str], ys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return spearman_long(df, pairs_of(xs, ys), by)

@@ -161,5 +161,5 @@ def clean_securities(securities: DataFrame, venues: DataFrame) -> tuple[DataFram
         "asset_class", "sector", "mic", "currency", "listed_on", "delisted_on", "benchmark_id",
     )
     venue_cols = venues.select("mic", F.col("currency").alias("venue_currency"), "authority").dropDuplicates(["mic"])
-    joined = unique.join(maybe_broadcast(venue_cols), on="mic", how="left")
+    joined = unique.join(maybe_broadcast(venue_cols, proof=venues), on="mic", how="left")
     return joined.select(*SECURITY_COLUMNS), quarantine

@@ -46,16 +46,16 @@ def ols_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), to
     keys = list(by)
     p = len(xs)
     names = [*xs, y]  # index p is the response
-    complete = df.filter(_complete(df, names)).select(
-        *keys, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(names)])
-    aggs = [F.count(F.lit(1)).alias("n")]
+    # One aggregation over all rows: incomplete rows are nulled out inside the
+    # aggregates, so groups without complete rows still appear (with n = 0) and
+    # the input is read once.
+    ok = _complete(df, names)
+    values = df.select(*keys, ok.alias("_ok"),
+                       *[F.when(ok, F.col(c).cast("double")).alias(f"_v{i}") for i, c in enumerate(names)])
+    aggs = [F.count(F.when(F.col("_ok"), 1)).alias("n")]
     aggs += [F.avg(f"_v{i}").alias(f"mean_{i}") for i in range(p + 1)]
     aggs += [F.covar_pop(f"_v{i}", f"_v{j}").alias(f"_c_{i}_{j}") for i in range(p + 1) for j in range(i, p + 1)]
-    moments = complete.groupBy(*keys).agg(*aggs) if keys else complete.agg(*aggs)
-    if keys:
-        groups = df.select(*keys).distinct()
-        moments = groups.join(moments, on=keys, how="left").withColumn(
-            "n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
+    moments = values.groupBy(*keys).agg(*aggs) if keys else values.agg(*aggs)
 
     n = F.col("n").cast("double")
     cur = moments.select(

@@ -21,6 +21,7 @@ from policylens.config import maybe_broadcast
 from policylens.operators.prepare import select_events
 from policylens.plans.inputs import ingested_rates, security_master
 from policylens.plans.securities import benchmark_paired_returns
+from policylens.sources.tables import raw_table
 
 # Estimation window (trading days relative to the event day) and event window.
 ESTIMATION = (-120, -11)
@@ -95,7 +96,8 @@ def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                   "basis_points")
     master = security_master(spark, data_dir).select("security_id", "authority").filter(
         F.col("authority").isNotNull())
-    events = master.join(maybe_broadcast(cuts), on="authority", how="inner")
+    events = master.join(maybe_broadcast(cuts, proof=raw_table(spark, data_dir, "policy_rates")), on="authority",
+                         how="inner")
     events = events.join(numbered.select("security_id").distinct(), on="security_id", how="left_semi")
     return market_model_car(numbered, events).select(
         "security_id", "authority", "obs_date", "change_type", "basis_points", "n_estimation", "alpha", "beta",

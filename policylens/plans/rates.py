@@ -94,7 +94,8 @@ def annotated_series(spark: SparkSession, data_dir: str) -> DataFrame:
     index = clean_index(spark, data_dir, STUDY_INDEX).select("level_date", "close")
     cuts = select_events(ingested_rates(spark, data_dir, STUDY_AUTHORITY)).select(
         F.col("obs_date").alias("level_date"), F.col("change_type").alias("marker"), F.col("rate").alias("marker_rate"))
-    return index.join(maybe_broadcast(cuts), on="level_date", how="left").select(
+    small = maybe_broadcast(cuts, proof=raw_table(spark, data_dir, "policy_rates"))
+    return index.join(small, on="level_date", how="left").select(
         "level_date", "close", "marker", "marker_rate")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from policylens.config import maybe_broadcast
 from policylens.operators.anova import anova_oneway
 from policylens.operators.correlation import pearson_long, spearman_long
-from policylens.operators.joins import horizon_levels, lookup_join
+from policylens.operators.joins import horizon_levels
 from policylens.operators.prepare import flag_significant, select_events
 from policylens.operators.regression import ols_coefficients, ols_fit
 from policylens.operators.timeseries import first_last, period_change, rank_within
@@ -39,6 +39,7 @@ from policylens.plans.prices import (
     security_returns,
 )
 from policylens.plans.study import HORIZONS, STAT_COLUMNS, event_impact
+from policylens.sources.tables import raw_table
 from policylens.plans.study_stats import PREDICTORS, RESPONSE, X_VARS, Y_VARS
 
 SERIES = ["security_id", "authority"]
@@ -55,10 +56,12 @@ IMPACT_BY_SECURITY_COLUMNS = [
 ]
 
 
-def merged_by_security(monthly: DataFrame, master: DataFrame, rates: DataFrame, first: str = "null") -> DataFrame:
+def merged_by_security(monthly: DataFrame, master: DataFrame, rates: DataFrame, first: str = "null",
+                       rates_proof: DataFrame | None = None) -> DataFrame:
     """Merged table for many securities.  ``monthly`` holds per-security monthly
     statistics; ``master`` maps security_id to authority; ``rates`` are the
-    ingested observations of all rate-setters.
+    ingested observations of all rate-setters; ``rates_proof`` is the raw rate
+    table they came from, whose bounded count licenses broadcasting them.
 
     Observation rows (security x its rate-setter's dates) and statistics rows are
     unioned and repartitioned once by ``security_id``.  A window per (security,
@@ -67,7 +70,7 @@ def merged_by_security(monthly: DataFrame, master: DataFrame, rates: DataFrame,
     single exchange.  This replaces a sort-merge join on (security, month),
     which would shuffle both sides and then shuffle again for the window."""
     series = master.select("security_id", "authority").filter(F.col("authority").isNotNull())
-    observations = series.join(maybe_broadcast(rates), on="authority", how="inner")
+    observations = series.join(maybe_broadcast(rates, proof=rates_proof), on="authority", how="inner")
     obs_rows = observations.select(
         "security_id", "year_month", "authority", "obs_date", "rate", "rate_change", "change_type", "basis_points",
         *[F.lit(None).cast(t).alias(c) for c, t in monthly.select(*STAT_COLUMNS).dtypes])
@@ -92,7 +95,8 @@ def merged_by_security(monthly: DataFrame, master: DataFrame, rates: DataFrame,
 
 def build_merged_by_security(spark: SparkSession, data_dir: str, first: str = "null") -> DataFrame:
     monthly = security_monthly_stats(curated_prices(spark, data_dir), first=first)
-    return merged_by_security(monthly, security_master(spark, data_dir), ingested_rates(spark, data_dir), first)
+    return merged_by_security(monthly, security_master(spark, data_dir), ingested_rates(spark, data_dir), first,
+                              rates_proof=raw_table(spark, data_dir, "policy_rates"))
 
 
 def merged_analysis_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +248,8 @@ def benchmark_paired_returns(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.col("level_date").alias("trade_date"), "close")
     ).select(F.col("security_id").alias("benchmark_id"), "trade_date", F.col("daily_return").alias("benchmark_return"))
     with_bench = rets.join(bench, on="security_id", how="inner")
-    paired = lookup_join(with_bench, index_rets, on=["benchmark_id", "trade_date"], how="inner")
+    small = maybe_broadcast(index_rets, proof=raw_table(spark, data_dir, "index_levels"))
+    paired = with_bench.join(small, on=["benchmark_id", "trade_date"], how="inner")
     return paired.select("security_id", "trade_date", "benchmark_id", "daily_return", "benchmark_return")
 
 
