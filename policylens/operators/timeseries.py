@@ -143,13 +143,24 @@ def midrank(df: DataFrame, by: Sequence[str], col: str, out: str = "midrank",
 def regularize(df: DataFrame, by: Sequence[str], time: str, cols: Sequence[str],
                grid: str = "grid_date", present: str = "present") -> DataFrame:
     """Put every series on a complete calendar-day grid from its first to last day.
-    Absent days carry NULL values and ``present = false``; nothing is filled."""
+    Absent days carry NULL values and ``present = false``; nothing is filled.
+
+    The series' first and last day come from windows over the series keys; the
+    first row of each series expands into the whole day grid and every other row
+    into its own day, and a grouping per (series, day) keeps the real values.
+    There is no join: on input already partitioned by the series keys (as after
+    any per-series window) neither the windows, the grouping nor a later window
+    over the grid needs another shuffle.  ``time`` must be unique within a
+    series."""
     keys = _keys(by)
-    bounds = df.groupBy(*keys).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    days = bounds.select(*keys, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias(grid))
-    values = df.select(*keys, F.col(time).alias(grid), *cols, F.lit(True).alias(present))
-    joined = days.join(values, on=[*keys, grid], how="left")
-    return joined.withColumn(present, F.coalesce(F.col(present), F.lit(False)))
+    w = Window.partitionBy(*keys)
+    lo, hi = F.min(time).over(w), F.max(time).over(w)
+    spans = df.select(*keys, time, *cols, lo.alias("_lo"), hi.alias("_hi"))
+    days = F.when(F.col(time) == F.col("_lo"), F.sequence(F.col("_lo"), F.col("_hi"))).otherwise(F.array(F.col(time)))
+    exploded = spans.select(*keys, time, *cols, F.explode(days).alias(grid))
+    hit = F.col(grid) == F.col(time)
+    return exploded.groupBy(*keys, grid).agg(*[F.max(F.when(hit, F.col(c))).alias(c) for c in cols],
+                                             F.max(hit).alias(present))
 
 
 def trend_cycle(grid_df: DataFrame, by: Sequence[str], time: str, col: str, period: int = 7,
@@ -161,7 +172,8 @@ def trend_cycle(grid_df: DataFrame, by: Sequence[str], time: str, col: str, peri
     keys = _keys(by)
     half = period // 2
     w = series_window(keys, time)
-    whole = Window.partitionBy(*keys)
+    # Ordered like the moving window so both share one sort.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_day = F.min(time).over(whole)
     last_day = F.max(time).over(whole)
     if period % 2 == 1:
