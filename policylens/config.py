@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
@@ -38,6 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint directory and continue from the
+    files, so that a table read by several branches of a plan is computed once
+    and a lost executor does not recompute its whole lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Stable location of a named table written by the jobs."""
     return f"{checkpoint_root(spark)}/policylens/{name}"

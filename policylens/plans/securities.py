@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policylens.config import maybe_broadcast
+from policylens.config import cut_lineage, maybe_broadcast
 from policylens.operators.anova import anova_oneway
 from policylens.operators.correlation import pearson_long, spearman_long
 from policylens.operators.joins import horizon_levels
@@ -105,8 +105,14 @@ def merged_analysis_by_security(spark: SparkSession, data_dir: str) -> DataFrame
     return build_merged_by_security(spark, data_dir).select(*MERGED_BY_SECURITY_COLUMNS)
 
 
+def shared_merged_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table checkpointed for jobs that read it on both sides of a
+    join (events and the series they look ahead in)."""
+    return cut_lineage(build_merged_by_security(spark, data_dir))
+
+
 def _impact_by_security(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    merged = build_merged_by_security(spark, data_dir)
+    merged = shared_merged_by_security(spark, data_dir)
     return event_impact(merged, by=SERIES, rule=rule).select(*IMPACT_BY_SECURITY_COLUMNS)
 
 
@@ -151,7 +157,7 @@ def anova_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_cut_volatility(spark: SparkSession, data_dir: str, threshold: float = 50) -> DataFrame:
     """Percent change in each security's volatility from the month of every cut
     larger than ``threshold`` basis points to the next month."""
-    merged = build_merged_by_security(spark, data_dir)
+    merged = shared_merged_by_security(spark, data_dir)
     events = (select_events(merged).filter(F.abs(F.col("basis_points")) > threshold)
               .select("security_id", "obs_date", "basis_points", F.col("volatility").alias("vol_event")))
     nxt = horizon_levels(events, merged.select("security_id", "obs_date", "volatility"), by=["security_id"],
