@@ -58,6 +58,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/policylens-scratch/{name}-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created with ``scratch_path``.  Paths
+    outside the scratch area are refused, so callers cannot remove data by
+    mistake."""
+    if "/policylens-scratch/" not in path:
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that plain Python file APIs can read the path."""
     if path.startswith("file://"):

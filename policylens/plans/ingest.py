@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from policylens.config import scratch_path, table_path
+from policylens.config import remove_own_folder, scratch_path, table_path
 from policylens.operators.curate import (
     PRICE_COLUMNS,
     clean_index_levels,
@@ -112,14 +112,17 @@ def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, q
     is being read.  Applying the same batch again rewrites identical months."""
     valid, quarantine = validate_prices(batch_raw)
     materialize(quarantine, quarantine_path)
-    merge_into_curated(spark, target_path, latest_delivery(valid))
+    _, staging = merge_into_curated(spark, target_path, latest_delivery(valid))
+    remove_own_folder(spark, staging)
     return read_partitioned_prices(spark, target_path)
 
 
-def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame) -> DataFrame:
-    """Merge chosen rows (one per key) into the partitioned curated table and
-    return the post-merge rows of the keys the batch touched (staged, so they stay
-    readable after the table changes)."""
+def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame) -> tuple[DataFrame, str]:
+    """Merge chosen rows (one per key) into the partitioned curated table.
+
+    Returns the post-merge rows of the keys the batch touched, read from the
+    staging folder so they stay readable after the table changes, and that
+    folder, which the caller removes when it no longer needs those rows."""
     chosen = chosen.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     months = chosen.select(PARTITION).distinct()
     current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
@@ -129,8 +132,9 @@ def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame)
     staged = read_partitioned(spark, staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PARTITION).parquet(target_path))
-    return staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
-                       how="left_semi").select(*PRICE_COLUMNS)
+    touched = staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
+                          how="left_semi").select(*PRICE_COLUMNS)
+    return touched, staging
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

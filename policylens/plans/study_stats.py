@@ -335,10 +335,6 @@ def rally_duration(spark: SparkSession, data_dir: str, max_months: int = 12) ->
                          (rising == max_months).alias("capped"))
 
 
-def impact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _impact(spark, data_dir)
-
-
 def formatted_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut impact as display text: 01MAR2020 dates, two-decimal rates and signed
     percent returns."""

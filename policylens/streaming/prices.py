@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from policylens.config import remove_own_folder
 from policylens.functions.numeric import pct_change
-from policylens.operators.curate import PRICE_COLUMNS, latest_delivery, validate_prices
+from policylens.operators.curate import latest_delivery, validate_prices
 from policylens.plans.ingest import PARTITION, merge_into_curated, read_partitioned, read_partitioned_prices
 from policylens.sources.schemas import DAILY_PRICES
 
@@ -196,14 +197,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
     if not _exists(spark, paths.curated):
         empty = spark.createDataFrame([], DAILY_PRICES).withColumn(PARTITION, F.lit("").cast("string"))
         empty.write.mode("overwrite").partitionBy(PARTITION).parquet(paths.curated)
-    touched = merge_into_curated(spark, paths.curated, chosen)
-    touched = touched.select(*PRICE_COLUMNS)
+    touched, staging = merge_into_curated(spark, paths.curated, chosen)
     old_snap = _previous_version(spark, paths.snapshot, batch_id)
     old_month = _previous_version(spark, paths.monthly, batch_id)
     snap = update_snapshot(spark.read.parquet(old_snap) if old_snap else None, touched)
     snap.write.mode("overwrite").parquet(f"{paths.snapshot}/batch={batch_id}")
     monthly = update_monthly(spark, paths.curated, spark.read.parquet(old_month) if old_month else None, touched)
     monthly.write.mode("overwrite").parquet(f"{paths.monthly}/batch={batch_id}")
+    remove_own_folder(spark, staging)
 
 
 def start_price_stream(spark: SparkSession, landing: str, paths: PriceStreamPaths,
