@@ -36,9 +36,14 @@ def _write_pair(spark: SparkSession, name: str, clean: DataFrame, quarantine: Da
 def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated prices: rows with a weekday trade date and a positive close, the
     latest delivery per security and trading day.  Invalid rows go to
-    ``curated_prices_quarantine`` with a reason."""
+    ``curated_prices_quarantine`` with a reason.  The curated table is stored
+    partitioned by trade month, the layout that ``upsert_prices`` and the
+    streaming ingest update in place."""
     clean, quarantine = curate_prices(raw_table(spark, data_dir, "daily_prices"))
-    return _write_pair(spark, "curated_prices", clean, quarantine)
+    materialize(quarantine, table_path(spark, "curated_prices_quarantine"))
+    path = table_path(spark, "curated_prices")
+    write_partitioned_prices(clean, path)
+    return read_partitioned_prices(spark, path)
 
 
 def ingest_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
