@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from policylens.config import table_path
 from policylens.plans import rates, study, study_stats
+from policylens.plans.inputs import with_ctes
+from policylens.plans.study import STUDY_MERGED_CTES
 from policylens.sources.sinks import csv_sink, json_sink
 
 
@@ -82,3 +84,14 @@ def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
         json_sink(df, path)
         folders[name] = path
     return _written(spark, folders, "json")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): rows written per folder.
+# ---------------------------------------------------------------------------
+
+EXPORT_STUDY_CSV_SQL = with_ctes(*STUDY_MERGED_CTES, body="""
+SELECT 'merged_analysis' AS output, count(*) AS row_count FROM merged
+UNION ALL SELECT 'cut_impact_analysis', count(*) FROM cut_events
+UNION ALL SELECT 'correlation_results', CAST(12 AS BIGINT)
+UNION ALL SELECT 'regression_parameters', CAST(4 AS BIGINT)""")

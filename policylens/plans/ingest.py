@@ -23,6 +23,7 @@ from policylens.operators.curate import (
     latest_delivery,
     validate_prices,
 )
+from policylens.plans.inputs import CURATED_PRICES_SQL
 from policylens.sources.schemas import DAILY_PRICES
 from policylens.sources.sinks import materialize
 from policylens.sources.tables import raw_table
@@ -152,3 +153,10 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitioned_prices(initial, target_path)
     return upsert_prices(spark, target_path, raw.filter(F.col("received_at") >= split),
                          table_path(spark, "curated_prices_batch_quarantine"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the merged table equals curation of the whole feed.
+# ---------------------------------------------------------------------------
+
+UPSERT_DAILY_PRICES_SQL = CURATED_PRICES_SQL

@@ -115,3 +115,13 @@ def rate_cut_study_band(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     write_study_csv(spark, tables, table_path(spark, "study_band_csv"))
     return impact
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the rows the two studies return.  The zero rule of
+# the second study changes returns and volatility, not the monthly mean levels
+# its day-band impact is built from.
+# ---------------------------------------------------------------------------
+
+RATE_CUT_STUDY_SQL = study.EVENT_IMPACT_MONTH_START_SQL
+RATE_CUT_STUDY_BAND_SQL = study.EVENT_IMPACT_DAY_BAND_SQL
