@@ -87,7 +87,7 @@ def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): rows written per folder.
+# Equivalent SQL (DuckDB): rows written per folder.
 # ---------------------------------------------------------------------------
 
 EXPORT_STUDY_CSV_SQL = with_ctes(*STUDY_MERGED_CTES, body="""

@@ -156,7 +156,7 @@ def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the merged table equals curation of the whole feed.
+# Equivalent SQL (DuckDB): the merged table equals curation of the whole feed.
 # ---------------------------------------------------------------------------
 
 UPSERT_DAILY_PRICES_SQL = CURATED_PRICES_SQL

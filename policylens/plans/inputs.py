@@ -48,7 +48,7 @@ def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the curated inputs, as common table expressions.
+# Equivalent SQL (DuckDB) for the curated inputs, as common table expressions.
 # The raw tables are views under their own names.  Job SQL elsewhere in this
 # package prefixes these definitions.
 # ---------------------------------------------------------------------------
@@ -135,7 +135,7 @@ security_master AS (
 
 
 def with_ctes(*ctes: str, body: str) -> str:
-    """Assemble a reference query from common table expressions and a body."""
+    """Assemble an equivalent query from common table expressions and a body."""
     return "WITH " + ",".join(ctes) + "\n" + body
 
 

@@ -125,7 +125,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 SECURITY_RETURNS_CTE = """

@@ -109,7 +109,7 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _R = (INGESTED_RATES_CTE,)

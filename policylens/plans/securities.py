@@ -276,7 +276,7 @@ def total_return(spark: SparkSession, data_dir: str, since: str = "2020-01-01")
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 _BY_SECURITY_CTES = (

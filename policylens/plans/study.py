@@ -112,7 +112,7 @@ def event_impact_day_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # ---------------------------------------------------------------------------
 
 STUDY_MERGED_CTES = (

@@ -118,7 +118,7 @@ def rate_cut_study_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the rows the two studies return.  The zero rule of
+# Equivalent SQL (DuckDB) for the rows the two studies return.  The zero rule of
 # the second study changes returns and volatility, not the monthly mean levels
 # its day-band impact is built from.
 # ---------------------------------------------------------------------------

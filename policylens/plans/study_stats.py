@@ -409,7 +409,7 @@ def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  P-values and Tukey limits need distribution
+# Equivalent SQL (DuckDB).  P-values and Tukey limits need distribution
 # functions DuckDB lacks; those jobs are checked against known answers instead.
 # ---------------------------------------------------------------------------
 

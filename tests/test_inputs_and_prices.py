@@ -1,4 +1,4 @@
-"""Curated inputs and per-security price jobs against reference SQL in DuckDB."""
+"""Curated inputs and per-security price jobs against equivalent SQL in DuckDB."""
 
 import pytest
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, key, which):
+def test_matches_equivalent_sql(spark, small_dir, odd_dir, job, sql, key, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_frames_match(job(spark, data_dir), sql, data_dir, key)
 

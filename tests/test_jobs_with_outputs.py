@@ -14,7 +14,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, job, sql, key):
+def test_matches_equivalent_sql(spark, odd_dir, job, sql, key):
     assert_frames_match(job(spark, odd_dir), sql, odd_dir, key)
 
 
