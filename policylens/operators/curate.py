@@ -92,12 +92,22 @@ def curate_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _reject_conflicts(rows: DataFrame, key: list[str], reason: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows; keys still holding several distinct rows are rejected whole."""
-    distinct = rows.dropDuplicates()
-    counted = distinct.withColumn("_n", F.count(F.lit(1)).over(_key_window(key)))
-    clean = counted.filter(F.col("_n") == 1).drop("_n")
-    conflicts = counted.filter(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit(reason))
-    return clean, conflicts
+    """One row per key when all of the key's rows are equal; keys holding several
+    distinct rows are rejected whole.
+
+    A single aggregation per key takes the smallest and largest row (as structs);
+    they are equal exactly when the key has one distinct row, which is then the
+    clean row.  Partial aggregation collapses repeats map-side.  The rejected
+    keys' rows are found again only for the quarantine table."""
+    values = [c for c in rows.columns if c not in key]
+    row = F.struct(*[F.col(c) for c in values])
+    per_key = rows.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    single = F.col("_lo").eqNullSafe(F.col("_hi"))
+    clean = per_key.filter(single).select(*key, *[F.col(f"_lo.{c}").alias(c) for c in values])
+    bad_keys = per_key.filter(~single).select(*key)
+    conflicts = (rows.join(bad_keys, on=key, how="left_semi").dropDuplicates()
+                 .withColumn("reason", F.lit(reason)))
+    return clean.select(*rows.columns), conflicts
 
 
 def _key_window(key: list[str]):
