@@ -79,10 +79,19 @@ PARTITION = "trade_month"
 UPSERT_SPLIT = "2022-01-01 00:00:00"
 
 
+def _by_month_and_security(df: DataFrame) -> DataFrame:
+    """Range-partition rows on (trade month, security) before a month-partitioned
+    write: each task then covers a narrow, contiguous key range and writes one
+    or two files instead of one file per month it happens to hold, and the
+    files are ordered for pruning on both columns."""
+    return df.repartitionByRange(PARTITION, "security_id").sortWithinPartitions(PARTITION, "security_id",
+                                                                                 "trade_date")
+
+
 def write_partitioned_prices(curated: DataFrame, path: str) -> None:
     """Store curated prices partitioned by trade month, replacing the table."""
-    (curated.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
-            .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
+    rows = _by_month_and_security(curated.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM")))
+    rows.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 PARTITIONED_PRICES = T.StructType(DAILY_PRICES.fields + [T.StructField(PARTITION, T.StringType())])
@@ -134,7 +143,7 @@ def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame)
     current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
     merged = merge_deliveries(current, chosen).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     staging = scratch_path(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    _by_month_and_security(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     staged = read_partitioned(spark, staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PARTITION).parquet(target_path))
