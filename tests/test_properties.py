@@ -99,3 +99,38 @@ def test_monthly_stats_match_pandas(spark, data):
         vols = g.volume.dropna()
         assert r.total_volume == (int(vols.sum()) if len(vols) else None)
     assert len(got) == pdf.groupby(["sid", "ym"]).ngroups
+
+
+def _add_months(d, n):
+    y, m = divmod(d.month - 1 + n, 12)
+    y, m = d.year + y, m + 1
+    last = (dt.date(y + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(y, m, min(d.day, last))
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 420), min_size=1, max_size=30, unique=True),
+       st.lists(st.integers(0, 420), min_size=1, max_size=6, unique=True))
+def test_horizon_rules_match_brute_force(spark, series_days, event_days):
+    from policylens.operators.joins import horizon_levels
+
+    base = dt.date(2020, 1, 31)
+    series = {base + dt.timedelta(days=i): float(i) for i in series_days}
+    sdf = spark.createDataFrame([("s", d, v) for d, v in series.items()], "k string, t date, v double")
+    edf = spark.createDataFrame([("s", base + dt.timedelta(days=i)) for i in event_days], "k string, t date")
+    for rule in ("month_start", "same_day", "day_band"):
+        got = {r.t: (r.level_1m, r.level_3m, r.level_6m)
+               for r in horizon_levels(edf, sdf, ["k"], "t", "v", rule=rule).collect()}
+        for i in event_days:
+            e = base + dt.timedelta(days=i)
+            want = []
+            for h in (1, 3, 6):
+                if rule == "month_start":
+                    want.append(series.get(_add_months(e.replace(day=1), h)))
+                elif rule == "same_day":
+                    want.append(series.get(_add_months(e, h)))
+                else:
+                    vals = [v for d, v in series.items() if 28 * h <= (d - e).days <= 35 * h]
+                    want.append(sum(vals) / len(vals) if vals else None)
+            for g, w in zip(got[e], want):
+                assert (g is None and w is None) or math.isclose(g, w, abs_tol=1e-9), (rule, e, got[e], want)
