@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.config import maybe_broadcast
+from policylens.functions.distributions import t_two_sided_p
+from policylens.functions.labels import flag_significant
 from policylens.operators.prepare import select_events
 from policylens.plans.inputs import ingested_rates, security_master
 from policylens.plans.securities import benchmark_paired_returns
@@ -114,3 +116,25 @@ def rolling_beta(spark: SparkSession, data_dir: str, n: int = BETA_WINDOW, min_d
     beta = F.when((cnt >= min_days) & (var > 0), F.covar_samp("daily_return", "benchmark_return").over(w) / var)
     return numbered.select("security_id", "trade_date", "benchmark_id", cnt.cast("int").alias("n_window"),
                            beta.alias("beta"))
+
+
+def abnormal_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-sectional test of the cumulative abnormal returns: per rate-setter,
+    significance class of the cut (at least 25 basis points) and sector (NULL
+    forms its own group), the number of security-events with a known CAR, their
+    mean and sample standard deviation, and the t-test of a zero mean
+    (``t = mean / (std / sqrt(n))`` with ``n - 1`` degrees of freedom).
+
+    Rows are reduced by partial aggregation, so a rate-setter or sector holding
+    most securities never gathers its rows in one task."""
+    car = abnormal_returns(spark, data_dir).filter(F.col("car").isNotNull())
+    sectors = security_master(spark, data_dir).select("security_id", "sector")
+    rows = car.join(sectors, on="security_id", how="left").withColumn(
+        "significant_cut", flag_significant("basis_points", 25))
+    out = rows.groupBy("authority", "significant_cut", "sector").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("car").alias("mean_car"), F.stddev_samp("car").alias("std_car"))
+    t = F.when((F.col("n") >= 2) & (F.col("std_car") > 0),
+               F.col("mean_car") / (F.col("std_car") / F.sqrt(F.col("n").cast("double"))))
+    return (out.withColumn("t_value", t)
+               .withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("n") - 1))
+               .select("authority", "significant_cut", "sector", "n", "mean_car", "std_car", "t_value", "p_value"))

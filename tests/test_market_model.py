@@ -66,3 +66,35 @@ def test_rolling_beta_brute_force(setup):
             else:
                 want = np.cov(win.daily_return, win.benchmark_return)[0, 1] / np.var(win.benchmark_return, ddof=1)
                 assert math.isclose(g.beta, want, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def _t_p_value(t, df):
+    """Two-sided p-value of a t statistic by numerical integration of its density."""
+    from math import gamma, pi, sqrt
+
+    # The central part is a finite integral, so heavy tails (df = 1) are exact.
+    x = np.linspace(0.0, abs(t), 200001)
+    c = gamma((df + 1) / 2) / (sqrt(df * pi) * gamma(df / 2))
+    dens = c * (1 + x * x / df) ** (-(df + 1) / 2)
+    return float(1.0 - 2 * np.trapezoid(dens, x))
+
+
+def test_abnormal_return_summary_brute_force(setup):
+    spark, d, _ = setup
+    car = mm.abnormal_returns(spark, d).toPandas()
+    car = car[car.car.notna()].merge(security_master(spark, d).toPandas()[["security_id", "sector"]],
+                                     on="security_id", how="left")
+    car["significant_cut"] = (car.basis_points.abs() >= 25).astype(int)
+    got = {(r.authority, r.significant_cut, r.sector): r for r in mm.abnormal_return_summary(spark, d).collect()}
+    groups = car.groupby(["authority", "significant_cut", car.sector.fillna("<none>")])
+    assert len(got) == groups.ngroups
+    for (auth, sig, sector), g in groups:
+        r = got[(auth, sig, None if sector == "<none>" else sector)]
+        assert r.n == len(g)
+        assert math.isclose(r.mean_car, g.car.mean(), rel_tol=1e-9, abs_tol=1e-9)
+        if len(g) >= 2 and g.car.std() > 0:
+            t = g.car.mean() / (g.car.std() / math.sqrt(len(g)))
+            assert math.isclose(r.t_value, t, rel_tol=1e-6)
+            assert math.isclose(r.p_value, _t_p_value(t, len(g) - 1), abs_tol=1e-4)
+        else:
+            assert r.t_value is None and r.p_value is None
