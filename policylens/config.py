@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables (venues, policy rates, securities of one job) are broadcast only
-# when a bounded count proves they hold at most this many rows.
+# Lookup tables are broadcast only when a bounded count proves they hold at most
+# this many rows, or when the files they are read from total at most this many
+# bytes (below Spark's own default broadcast threshold of 10 MB).
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_FILE_BYTES = 8 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -87,11 +89,32 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def files_within(df: DataFrame, max_bytes: int = BROADCAST_MAX_FILE_BYTES) -> bool:
+    """True when ``df`` is read from files totalling at most ``max_bytes``; the
+    check lists the files and runs no job.  False when ``df`` is not a file scan."""
+    files = df.inputFiles()
+    if not files:
+        return False
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if total > max_bytes:
+            return False
+    return True
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, proof: DataFrame | None = None) -> DataFrame:
     """Broadcast hint for a side proven small; otherwise the side is returned as
     is and Spark plans a shuffle join.
 
-    ``proof`` is a table known to hold at least as many rows as ``df`` (the raw
-    input that ``df`` was cleaned or filtered from).  Counting it is a plain
-    scan, whereas counting ``df`` itself would run its shuffles once more."""
-    return F.broadcast(df) if is_bounded(proof if proof is not None else df, max_rows) else df
+    ``proof`` is a raw table that ``df`` was cleaned or filtered from, so it
+    bounds ``df``.  Its file sizes are checked first (no job); failing that, a
+    bounded count of it is a plain scan, whereas counting ``df`` itself would run
+    its shuffles once more."""
+    source = proof if proof is not None else df
+    small = (proof is not None and files_within(proof)) or is_bounded(source, max_rows)
+    return F.broadcast(df) if small else df

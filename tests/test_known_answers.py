@@ -223,3 +223,17 @@ def test_rank_within_matches_window_rank(spark):
     joined = got.join(want.select("id", "w"), "id")
     assert joined.count() == len(rows)
     assert joined.filter("NOT (rank <=> w)").count() == 0
+
+
+def test_broadcast_checks(spark, small_dir):
+    from policylens.config import files_within, maybe_broadcast
+    from policylens.sources.tables import raw_table
+
+    venues = raw_table(spark, small_dir, "venues")
+    assert files_within(venues)
+    assert not files_within(venues, max_bytes=10)
+    assert not files_within(spark.range(3))
+    plan = maybe_broadcast(venues.select("mic"), proof=venues)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan.lower()
+    big = spark.range(1000)
+    assert "broadcast" not in maybe_broadcast(big, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
