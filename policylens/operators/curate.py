@@ -3,11 +3,12 @@
 Each function returns ``(clean, quarantine)``.  The quarantine table holds the
 rejected raw rows with a ``reason`` column, so that nothing disappears silently.
 
-Plan notes.  De-duplication groups on the table key with ``max`` over a struct
-that starts with the ordering columns: the aggregate is partial, so exact
-copies of a row collapse map-side before the shuffle, however many copies one
-key receives.  Conflict detection (index levels, rates) first takes distinct
-rows, again with map-side combining, then counts per key.
+Plan notes.  Prices: exact repeats collapse in a hash aggregate whose partial
+stage runs map-side, so copies of a row never travel through the shuffle
+however many one key receives; the latest delivery is then chosen by a window
+per security that later per-security windows reuse.  Index levels and rates:
+one aggregation per key takes the smallest and largest row, which are equal
+exactly when the key holds a single distinct row.
 """
 
 from __future__ import annotations
@@ -37,10 +38,6 @@ def _is_weekend(d):
     return F.weekday(d) >= 5
 
 
-def _bad_close(c):
-    return c.isNull() | F.isnan(c) | (c <= 0)
-
-
 def price_rejection_reason(date_col: str = "trade_date", close_col: str = "close"):
     """Reason a raw price or level row is invalid, NULL when it is valid."""
     d, c = F.col(date_col), F.col(close_col)
@@ -110,10 +107,6 @@ def _reject_conflicts(rows: DataFrame, key: list[str], reason: str) -> tuple[Dat
     return clean.select(*rows.columns), conflicts
 
 
-def _key_window(key: list[str]):
-    return Window.partitionBy(*key)
-
-
 def clean_index_levels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One clean row per ``(index_id, level_date)``.  Rows with a bad date or close
     are rejected; NaN in open/high/low becomes NULL; exact repeats count once;
