@@ -46,3 +46,20 @@ def test_by_security_merge_adds_no_exchange_above_the_union(spark, small_dir):
     text = plan_text(securities.merged_analysis_by_security(spark, small_dir))
     top = text.split("Union")[0]
     assert "Exchange" not in top
+
+
+def test_daily_grid_plans_no_join(spark, small_dir):
+    text = plan_text(prices.trend_cycle_7(spark, small_dir))
+    assert "Join" not in text
+
+
+def test_event_impact_by_security_scans_prices_once(spark, small_dir):
+    # The merged table is checkpointed before it is read on both sides of the
+    # horizon join, so the raw price feed is not planned twice.
+    text = plan_text(securities.event_impact_by_security(spark, small_dir))
+    assert "daily_prices" not in text
+
+
+def test_day_band_expands_to_months_not_days(spark, small_dir):
+    text = securities.event_impact_band_by_security(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "INTERVAL '1' MONTH" in text or "1 months" in text
