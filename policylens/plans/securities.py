@@ -385,3 +385,23 @@ WHERE d >= DATE '2020-01-01' GROUP BY 1, 2""")
 APPROX_CLASS_MEDIANS_COUNTS_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_MONTH_START, body="""
 SELECT authority, significant_cut, count(*) AS n, avg(return_3m) AS mean_3m
 FROM sec_impact WHERE return_3m IS NOT NULL GROUP BY 1, 2""")
+
+
+def sector_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector (NULL forms its own group) and horizon: distinct cuts
+    (rate-setter and date) that touched the sector, security-events with a known
+    forward return, their equal-weighted mean and the share above zero.  Rows are
+    first reduced per (sector, horizon, cut) by partial aggregation."""
+    impact = _impact_by_security(spark, data_dir, "month_start")
+    sectors = security_master(spark, data_dir).select("security_id", "sector")
+    items = F.array(*[F.struct(F.lit(h).alias("horizon_months"), F.col(f"return_{h}m").alias("ret"))
+                      for h in HORIZONS])
+    long = impact.join(sectors, on="security_id", how="left").select("sector", "authority", "obs_date", F.inline(items))
+    per_cut = long.groupBy("sector", "horizon_months", "authority", "obs_date").agg(
+        F.count("ret").alias("n"), F.sum("ret").alias("s"),
+        F.sum(F.when(F.col("ret") > 0, 1).otherwise(0)).alias("pos"))
+    out = per_cut.groupBy("sector", "horizon_months").agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("pos").alias("pos"))
+    return out.select("sector", "horizon_months", "n_events", "n",
+                      F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("mean_return"),
+                      F.when(F.col("n") > 0, F.col("pos") / F.col("n")).alias("share_positive"))

@@ -87,3 +87,26 @@ def test_anova_by_security(merged):
         assert (g.k, g.n) == (groups.ngroups, len(rows))
         assert math.isclose(g.ss_between, ssb, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(g.ss_within, ssw, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_sector_event_impact(merged):
+    from policylens.plans.inputs import security_master
+
+    spark, d, _ = merged
+    impact = securities.event_impact_by_security(spark, d).toPandas()
+    impact = impact.merge(security_master(spark, d).toPandas()[["security_id", "sector"]], on="security_id",
+                          how="left")
+    got = {(r.sector, r.horizon_months): r for r in securities.sector_event_impact(spark, d).collect()}
+    sectors = impact.sector.fillna("<none>")
+    assert len(got) == 3 * sectors.nunique()
+    for sector, g in impact.groupby(sectors):
+        for h in (1, 3, 6):
+            r = got[(None if sector == "<none>" else sector, h)]
+            vals = g[f"return_{h}m"].dropna()
+            assert r.n_events == len(g[["authority", "obs_date"]].drop_duplicates())
+            assert r.n == len(vals)
+            if len(vals):
+                assert math.isclose(r.mean_return, vals.mean(), rel_tol=1e-9, abs_tol=1e-12)
+                assert math.isclose(r.share_positive, (vals > 0).mean(), rel_tol=1e-12)
+            else:
+                assert r.mean_return is None and r.share_positive is None
