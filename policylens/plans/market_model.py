@@ -21,7 +21,16 @@ from policylens.config import maybe_broadcast
 from policylens.functions.distributions import t_two_sided_p
 from policylens.functions.labels import flag_significant
 from policylens.operators.prepare import select_events
-from policylens.plans.inputs import ingested_rates, security_master
+from policylens.plans.inputs import (
+    CLEAN_INDEX_CTE,
+    CURATED_PRICES_CTE,
+    INGESTED_RATES_CTE,
+    SECURITY_MASTER_CTE,
+    ingested_rates,
+    security_master,
+    with_ctes,
+)
+from policylens.plans.prices import SECURITY_RETURNS_CTE
 from policylens.plans.securities import benchmark_paired_returns
 from policylens.sources.tables import raw_table
 
@@ -138,3 +147,68 @@ def abnormal_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (out.withColumn("t_value", t)
                .withColumn("p_value", t_two_sided_p(F.col("t_value"), F.col("n") - 1))
                .select("authority", "significant_cut", "sector", "n", "mean_car", "std_car", "t_value", "p_value"))
+
+
+# ---------------------------------------------------------------------------
+# Equivalent SQL (DuckDB)
+# ---------------------------------------------------------------------------
+
+_PAIRED_CTE = """
+numbered_pairs AS (
+    SELECT r.security_id, r.trade_date, s.benchmark_id, r.daily_return, i.benchmark_return,
+           row_number() OVER (PARTITION BY r.security_id ORDER BY r.trade_date) AS day
+    FROM security_returns r
+    JOIN security_master s ON s.security_id = r.security_id AND s.benchmark_id IS NOT NULL
+    JOIN (SELECT index_id, level_date, (close - lag(close) OVER w) / lag(close) OVER w * 100 AS benchmark_return
+          FROM clean_index WINDOW w AS (PARTITION BY index_id ORDER BY level_date)) i
+      ON i.index_id = s.benchmark_id AND i.level_date = r.trade_date
+    WHERE r.daily_return IS NOT NULL AND i.benchmark_return IS NOT NULL
+)"""
+
+ROLLING_BETA_SQL = with_ctes(CURATED_PRICES_CTE, SECURITY_RETURNS_CTE, SECURITY_MASTER_CTE, CLEAN_INDEX_CTE,
+                             _PAIRED_CTE, body=f"""
+SELECT security_id, trade_date, benchmark_id, CAST(count(*) OVER w AS INTEGER) AS n_window,
+       CASE WHEN count(*) OVER w >= {MIN_BETA_DAYS} AND var_samp(benchmark_return) OVER w > 0
+            THEN covar_samp(daily_return, benchmark_return) OVER w / var_samp(benchmark_return) OVER w END AS beta
+FROM numbered_pairs
+WINDOW w AS (PARTITION BY security_id ORDER BY day ROWS BETWEEN {BETA_WINDOW - 1} PRECEDING AND CURRENT ROW)""")
+
+ABNORMAL_RETURNS_SQL = with_ctes(
+    CURATED_PRICES_CTE, SECURITY_RETURNS_CTE, SECURITY_MASTER_CTE, CLEAN_INDEX_CTE, INGESTED_RATES_CTE, _PAIRED_CTE,
+    f"""
+events AS (
+    SELECT m.security_id, m.authority, r.obs_date, r.change_type, r.basis_points
+    FROM security_master m
+    JOIN ingested_rates r ON r.authority = m.authority AND r.change_type IN ('Cut', 'Emergency Cut')
+    WHERE m.security_id IN (SELECT security_id FROM numbered_pairs)
+),
+anchored AS (
+    SELECT e.*, (SELECT min(p.day) FROM numbered_pairs p
+                 WHERE p.security_id = e.security_id AND p.trade_date >= e.obs_date) AS event_day
+    FROM events e
+),
+window_rows AS (
+    SELECT a.security_id, a.obs_date, p.day - a.event_day AS off, p.daily_return AS y, p.benchmark_return AS x
+    FROM anchored a JOIN numbered_pairs p
+      ON p.security_id = a.security_id AND p.day BETWEEN a.event_day + ({ESTIMATION[0]}) AND a.event_day + {EVENT[1]}
+),
+moments AS (
+    SELECT security_id, obs_date,
+           count(*) FILTER (WHERE off <= {ESTIMATION[1]}) AS n_estimation,
+           regr_sxy(y, x) FILTER (WHERE off <= {ESTIMATION[1]}) AS sxy,
+           regr_sxx(y, x) FILTER (WHERE off <= {ESTIMATION[1]}) AS sxx,
+           avg(y) FILTER (WHERE off <= {ESTIMATION[1]}) AS my, avg(x) FILTER (WHERE off <= {ESTIMATION[1]}) AS mx,
+           count(*) FILTER (WHERE off >= {EVENT[0]}) AS n_event,
+           sum(y) FILTER (WHERE off >= {EVENT[0]}) AS sy, sum(x) FILTER (WHERE off >= {EVENT[0]}) AS sx
+    FROM window_rows GROUP BY 1, 2
+),
+fitted AS (
+    SELECT a.security_id, a.authority, a.obs_date, a.change_type, a.basis_points,
+           coalesce(m.n_estimation, 0) AS n_estimation, coalesce(m.n_event, 0) AS n_event, m.sy, m.sx,
+           CASE WHEN m.n_estimation >= {MIN_ESTIMATION_DAYS} AND m.sxx > 0 THEN m.sxy / m.sxx END AS beta,
+           m.my, m.mx
+    FROM anchored a LEFT JOIN moments m ON m.security_id = a.security_id AND m.obs_date = a.obs_date
+)""", body="""
+SELECT security_id, authority, obs_date, change_type, basis_points, n_estimation, my - beta * mx AS alpha, beta,
+       n_event, CASE WHEN beta IS NOT NULL AND n_event > 0 THEN sy - n_event * (my - beta * mx) - beta * sx END AS car
+FROM fitted""")

@@ -405,3 +405,10 @@ def sector_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sector", "horizon_months", "n_events", "n",
                       F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("mean_return"),
                       F.when(F.col("n") > 0, F.col("pos") / F.col("n")).alias("share_positive"))
+
+SECTOR_EVENT_IMPACT_SQL = with_ctes(*_BY_SECURITY_CTES, _SEC_MONTH_START, body=" UNION ALL ".join(f"""
+SELECT s.sector, {h} AS horizon_months, count(DISTINCT (i.authority, i.obs_date)) AS n_events,
+       count(i.return_{h}m) AS n, avg(i.return_{h}m) AS mean_return,
+       avg(CASE WHEN i.return_{h}m > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE i.return_{h}m IS NOT NULL) AS share_positive
+FROM sec_impact i LEFT JOIN security_master s ON s.security_id = i.security_id
+GROUP BY 1""" for h in HORIZONS))

@@ -56,3 +56,16 @@ def test_approx_class_medians(spark, small_dir, odd_dir, which):
         assert positions, "median must be one of the returns"
         target = math.ceil(n / 2)
         assert min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_added_jobs_match_equivalent_sql(spark, small_dir, odd_dir, which):
+    from policylens.plans import market_model
+
+    data_dir = small_dir if which == "small" else odd_dir
+    assert_frames_match(securities.sector_event_impact(spark, data_dir), securities.SECTOR_EVENT_IMPACT_SQL, data_dir,
+                        ["sector", "horizon_months"])
+    assert_frames_match(market_model.rolling_beta(spark, data_dir), market_model.ROLLING_BETA_SQL, data_dir,
+                        ["security_id", "trade_date"], rel=1e-6, abs_=1e-7)
+    assert_frames_match(market_model.abnormal_returns(spark, data_dir), market_model.ABNORMAL_RETURNS_SQL, data_dir,
+                        ["security_id", "obs_date"], rel=1e-6, abs_=1e-7)
