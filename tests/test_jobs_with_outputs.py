@@ -31,3 +31,23 @@ def test_csv_round_trip(spark, small_dir):
     assert [g[0] for g in got] == [e[0] for e in exp]
     for (_, a), (_, b) in zip(got, exp):
         assert (a == "" and b == "") or abs(float(a) - float(b)) < 1e-9
+
+
+def test_json_and_csv_sinks_round_trip(spark, tmp_path):
+    import datetime as dt
+
+    from policylens.sources.sinks import csv_sink, json_sink
+
+    rows = [(1, dt.date(2020, 3, 1), True, 1.25, "a"), (2, None, None, None, None), (3, dt.date(2021, 12, 31), False,
+                                                                                     -0.5, "")]
+    df = spark.createDataFrame(rows, "id int, d date, b boolean, x double, s string")
+    for sink, fmt in ((json_sink, "json"), (csv_sink, "csv")):
+        path = str(tmp_path / fmt)
+        assert sink(df, path) == 3
+        assert sink(df.limit(1), path) == 1  # replaced, not appended
+        sink(df, path)
+        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+        back = {r.id if fmt == "json" else int(r.id): r for r in reader.format(fmt).load(path).collect()}
+        assert back[1].d == "2020-03-01" and str(back[1].b).lower() == "true"
+        assert back[2].d is None and back[2].x is None
+        assert float(back[3].x) == -0.5
