@@ -151,3 +151,33 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         more = [np.sum(h[a:b] * salts[:b - a], dtype=U) for a, b in zip(found.first[short], found.first[short + 1], strict=True)]
         runs, of = np.concatenate([runs, scramble(np.array(more, U))]), np.concatenate([of, short])
     return runs, of
+
+
+def per_text(docs, id_col: str, text_col: str, schema: str, prepare):
+    """One output row per row of ``docs``: the id and the columns of ``schema``.
+
+    ``prepare()`` runs once per task and returns a function from a ``Block`` to the
+    columns' values for the block's texts.
+    """
+    from pyspark.sql import functions as F
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = prepare()
+        for batch in batches:
+            done = [work(block) for block in blocks(batch.column(1))]
+            if done:
+                columns = [pa.concat_arrays([pa.array(part[k]) for part in done]) for k in range(len(names))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *names])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+
+
+def totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` over each text's stretch; ``first`` has the stretches' bounds."""
+    sums = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, out=sums[1:])
+    return sums[first[1:]] - sums[first[:-1]]
