@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylens.llm.text import ALPHANUMERIC, BASE, U, Block, Words, blocks, scramble, totals, words
+from policylens.llm.text import ALPHANUMERIC, U, Block, Words, blocks, totals, words
 
 WINDOW_WORDS = 13
 PERCENT_HIT = 5
