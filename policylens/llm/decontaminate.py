@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylens.llm.text import ALPHANUMERIC, U, Block, Words, blocks, totals, words
+from policylens.llm.text import ALPHANUMERIC, U, Block, Words, blocks, totals, with_id, words
 
 WINDOW_WORDS = 13
 PERCENT_HIT = 5
@@ -119,7 +119,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     The benchmark is broadcast in portions of ``pass_bytes``; a larger one takes as many
     passes over the rows, each adding to the hits of the one before.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))
     item = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("id"), "text")
 
@@ -160,7 +159,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     text = [batch.column("text")] if more else []
                     yield pa.RecordBatch.from_arrays([batch.column("id"), *text, *columns], ["id", *["text"] * more, "n_words", "n_hit", "longest", "hit", "items"])
 
-        return rows.mapInArrow(run, f"id {kind}, {'text string, ' * more}n_words long, n_hit long, longest long, hit binary, items array<string>")
+        return rows.mapInArrow(run, with_id(rows, "id", f"{'text string, ' * more}n_words long, n_hit long, longest long, hit binary, items array<string>"))
 
     portion, held, more = [], 0, True
     for row in item.toLocalIterator():

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from policylens.config import cut_lineage
 from policylens.llm.components import components
-from policylens.llm.text import BASE, U, blocks, scramble, windows, words
+from policylens.llm.text import BASE, U, blocks, scramble, windows, with_id, words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -64,8 +64,6 @@ def _sets(column: pa.Array, shingle_words: int) -> Iterator[tuple[int, np.ndarra
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row of ``docs``: the id, ``n_shingles`` and ``set_id``, equal for texts with
     the same set of shingles."""
-    kind = docs.schema[id_col].dataType.simpleString()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [(sizes, ids) for _, sizes, ids, _ in _sets(batch.column(1), shingle_words)]
@@ -74,7 +72,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
                     [batch.column(0), pa.array(np.concatenate([p[0] for p in parts]), pa.int64()), pa.array(np.concatenate([p[1] for p in parts]))],
                     ["id", "n_shingles", "set_id"])
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, n_shingles long, set_id long")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, with_id(docs, id_col, "n_shingles long, set_id long"))
 
 
 _PACKED = "sets binary, sizes binary, lengths binary, codes binary"

@@ -8,12 +8,15 @@ polynomial in them, read from running sums, then scrambled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
@@ -114,6 +117,50 @@ def spans(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """What ``hashes`` needs to read the hash of any stretch of ``data``."""
+    powers, _ = _powers_up_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, U)
+    np.cumsum(_byte_codes[data] * powers[:len(data)], out=sums[1:])
+    return sums
+
+
+def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return scramble((sums[ends] - sums[starts]) * _powers_up_to(len(sums))[1][starts])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span."""
+    return hashes(running_sums(data), starts, ends)
+
+
+@dataclass
+class Words:
+    """Words of a block: hashes, byte spans, and the first word of every text
+    (with one more entry for the end)."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.first)
+
+
+def spans(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of marked bytes; a run never crosses texts."""
+    n = len(member)
+    opens = np.zeros(n + 1, bool)
+    opens[offsets] = True
+    starts = member & opens[:-1]
+    starts[1:] |= member[1:] & ~member[:-1]
+    ends = member & opens[1:]
+    ends[:-1] |= member[:-1] & ~member[1:]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every span."""
     if len(data) == 0:
@@ -153,15 +200,18 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return runs, of
 
 
-def per_text(docs, id_col: str, text_col: str, schema: str, prepare):
+def with_id(docs: DataFrame, id_col: str, schema: str) -> StructType:
+    """A schema of the id, under the name ``id``, and the columns of ``schema``."""
+    return StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(schema).fields])
+
+
+def per_text(docs: DataFrame, id_col: str, text_col: str, schema: str, prepare: Callable) -> DataFrame:
     """One output row per row of ``docs``: the id and the columns of ``schema``.
 
     ``prepare()`` runs once per task and returns a function from a ``Block`` to the
-    columns' values for the block's texts.
+    columns' values for the block's texts.  The id can be a struct of a row's columns, so
+    that rows can be filtered by what is found without a join.
     """
-    from pyspark.sql import functions as F
-
-    kind = docs.schema[id_col].dataType.simpleString()
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +223,7 @@ def per_text(docs, id_col: str, text_col: str, schema: str, prepare):
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *names])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, with_id(docs, id_col, schema)).withColumnRenamed("id", id_col)
 
 
 def totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
