@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="policylens-")
     sc.setCheckpointDir(local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _round_half_away(c: Column, digits: int) -> Column:
 def format_fixed(c, digits: int = 2) -> Column:
     """Number as text with exactly ``digits`` decimals (``4.00``); NULL stays NULL."""
     v = _round_half_away(_c(c).cast("double"), digits)
-    return F.format_string(f"%.{digits}f", v)
+    return F.when(v.isNotNull(), F.format_string(f"%.{digits}f", v))
 
 
 def format_signed_pct(c, digits: int = 2, missing: str = "N/A") -> Column:

@@ -68,18 +68,15 @@ def latest_delivery(valid: DataFrame) -> DataFrame:
     tie the largest close, then the largest volume (NULL lowest), then the
     remaining columns, so the choice is deterministic.
 
-    Exact repeats collapse first in a hash aggregate whose partial stage runs
-    map-side, so copies never travel through the shuffle.  The choice is then a
-    window partitioned by ``security_id`` alone and ordered by trade date and
+    The choice is a window partitioned by ``security_id`` alone and ordered by trade date and
     delivery: a row is chosen when it is the first of its trade date.  Any later
     window over the same security (returns, moving averages) reuses that
-    exchange and sort order, so curation plus returns cost one shuffle of the
-    de-duplicated rows."""
-    distinct = valid.dropDuplicates()
+    exchange and sort order, so curation plus returns cost one shuffle.  Exact
+    repeats stand next to each other and go the same way."""
     order = [F.col("trade_date").asc()] + [F.col(c).desc_nulls_last() for c in DELIVERY_ORDER]
     w = Window.partitionBy("security_id").orderBy(*order)
     first_of_day = F.coalesce(F.lag("trade_date").over(w) != F.col("trade_date"), F.lit(True))
-    return distinct.withColumn("_first", first_of_day).filter(F.col("_first")).select(*PRICE_COLUMNS)
+    return valid.withColumn("_first", first_of_day).filter(F.col("_first")).select(*PRICE_COLUMNS)
 
 
 def curate_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

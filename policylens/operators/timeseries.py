@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylens.config import cut_lineage
 from policylens.functions.dates import month_key
 from policylens.functions.numeric import pct_change
 
@@ -203,7 +204,6 @@ def first_last(df: DataFrame, by: Sequence[str], time: str, col: str) -> DataFra
 
 
 
-
 def rank_within(df: DataFrame, group: Sequence[str], value: str, descending: bool = True,
                 out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Competition rank (1, 2, 2, 4, ...) of ``value`` within each ``group``, NULL
@@ -221,7 +221,9 @@ def rank_within(df: DataFrame, group: Sequence[str], value: str, descending: boo
     present = df.filter(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_o", F.col(value).cast("double") * sign)
-    spread = counts.repartitionByRange(n, *keys, "_o").withColumn("_pid", F.spark_partition_id())
+    # Stored once: ranges are sampled anew each time they are planned, so the offsets and
+    # the running counts must read the same partitions.
+    spread = cut_lineage(counts.repartitionByRange(n, *keys, "_o").withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid", *keys).orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
     spread = spread.withColumn("_before", F.coalesce(F.sum("_c").over(local), F.lit(0)))
     totals = spread.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))

@@ -9,11 +9,13 @@ table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from policylens.config import remove_own_folder, scratch_path, table_path
+from policylens.config import remove_own_folder, table_path
 from policylens.operators.curate import (
     PRICE_COLUMNS,
     clean_index_levels,
@@ -132,21 +134,47 @@ def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, q
     return read_partitioned_prices(spark, target_path)
 
 
+def _merges(target_path: str) -> str:
+    """Where merges into a table keep the months they are about to replace."""
+    return f"{target_path}.merges/policylens-scratch"
+
+
+def _replace_months(spark: SparkSession, staging: str, target_path: str) -> None:
+    """Put staged months in place of the table's, then mark the staging folder as applied."""
+    (read_partitioned(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(target_path))
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging, "_APPLIED")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
+
+
+def finish_interrupted_merge(spark: SparkSession, target_path: str) -> None:
+    """Replacing a month removes its old files before the new ones are in place.  If a
+    process ended in between, its staged months are complete but not marked as applied;
+    they are put in place now, before anything else is merged."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(_merges(target_path))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in files.listStatus(root) if files.exists(root) else []:
+        folder = status.getPath()
+        if files.exists(path(folder, "_SUCCESS")) and not files.exists(path(folder, "_APPLIED")):
+            _replace_months(spark, folder.toString(), target_path)
+
+
 def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame) -> tuple[DataFrame, str]:
     """Merge chosen rows (one per key) into the partitioned curated table.
 
     Returns the post-merge rows of the keys the batch touched, read from the
     staging folder so they stay readable after the table changes, and that
     folder, which the caller removes when it no longer needs those rows."""
+    finish_interrupted_merge(spark, target_path)
     chosen = chosen.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     months = chosen.select(PARTITION).distinct()
     current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
     merged = merge_deliveries(current, chosen).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
-    staging = scratch_path(spark, "upsert-staging")
-    _by_month_and_security(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    staging = f"{_merges(target_path)}/{uuid.uuid4().hex}"
+    _by_month_and_security(merged).write.partitionBy(PARTITION).parquet(staging)
     staged = read_partitioned(spark, staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(PARTITION).parquet(target_path))
+    _replace_months(spark, staging, target_path)
     touched = staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
                           how="left_semi").select(*PRICE_COLUMNS)
     return touched, staging

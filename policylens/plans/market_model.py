@@ -59,8 +59,9 @@ def event_days(numbered: DataFrame, events: DataFrame) -> DataFrame:
     rows = numbered.select("security_id", F.lit(None).cast("date").alias("obs_date"),
                            *[F.lit(None).cast(t).alias(c) for c, t in events.select(*extra).dtypes],
                            "trade_date", "day", F.lit(1).alias("_kind"))
-    w = (Window.partitionBy("security_id").orderBy("trade_date", "_kind")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # From the latest row back: a frame that only grows is summed up as it goes.
+    w = (Window.partitionBy("security_id").orderBy(F.col("trade_date").desc(), F.col("_kind").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = marks.unionByName(rows).withColumn("event_day", F.min("day").over(w))
     return both.filter(F.col("_kind") == 0).select("security_id", "obs_date", *extra, "event_day")
 

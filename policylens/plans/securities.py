@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policylens.config import cut_lineage, maybe_broadcast
+from policylens.config import cut_lineage, maybe_broadcast, table_path
 from policylens.operators.anova import anova_oneway
 from policylens.operators.correlation import pearson_long, spearman_long
 from policylens.operators.joins import horizon_levels
@@ -39,6 +39,7 @@ from policylens.plans.prices import (
     security_returns,
 )
 from policylens.plans.study import HORIZONS, STAT_COLUMNS, event_impact
+from policylens.sources.sinks import materialize
 from policylens.sources.tables import raw_table
 from policylens.plans.study_stats import PREDICTORS, RESPONSE, X_VARS, Y_VARS
 
@@ -101,8 +102,10 @@ def build_merged_by_security(spark: SparkSession, data_dir: str, first: str = "n
 
 def merged_analysis_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's monthly statistics joined to its own rate-setter's
-    observations, with the month-on-month change of its mean close."""
-    return build_merged_by_security(spark, data_dir).select(*MERGED_BY_SECURITY_COLUMNS)
+    observations, with the month-on-month change of its mean close.  It is stored for
+    later steps in place of any earlier one, and the stored table is returned."""
+    return materialize(build_merged_by_security(spark, data_dir).select(*MERGED_BY_SECURITY_COLUMNS),
+                       table_path(spark, "merged_analysis_by_security"))
 
 
 def shared_merged_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +181,7 @@ def security_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     corr = corr.withColumn("r", F.when(F.col("n") >= 3, F.col("r")))
     sectors = security_master(spark, data_dir).select("security_id", "sector")
     joined = corr.join(sectors, on="security_id", how="left")
-    ranked = rank_within(joined, ["sector"], "r", descending=True, out="sector_rank")
+    ranked = rank_within(cut_lineage(joined), ["sector"], "r", descending=True, out="sector_rank")
     return ranked.select("security_id", "sector", "n", "r", "sector_rank")
 
 

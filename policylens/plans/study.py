@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylens.config import table_path
 from policylens.operators.joins import forward_returns, horizon_levels
 from policylens.operators.prepare import flag_significant, select_events
 from policylens.operators.timeseries import daily_return, period_change, period_stats
@@ -23,6 +24,7 @@ from policylens.plans.inputs import (
     ingested_rates,
     with_ctes,
 )
+from policylens.sources.sinks import materialize
 
 HORIZONS = (1, 3, 6)
 
@@ -86,8 +88,9 @@ def event_impact(merged: DataFrame, by: list[str], rule: str = "month_start",
 
 def merged_analysis_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's merged table: each observation of the study rate-setter with
-    the benchmark index's statistics for that calendar month."""
-    return study_merged(spark, data_dir).select(*MERGED_COLUMNS)
+    the benchmark index's statistics for that calendar month.  It is stored for later
+    steps in place of any earlier one, and the stored table is returned."""
+    return materialize(study_merged(spark, data_dir).select(*MERGED_COLUMNS), table_path(spark, "merged_analysis_index"))
 
 
 def _impact(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:

@@ -20,8 +20,8 @@ def test_horizon_joins_are_equi_joins(spark, small_dir, job):
 
 @pytest.mark.parametrize("job", [
     prices.daily_returns, prices.monthly_stats, prices.moving_average_30, prices.trend_cycle_7,
-    prices.return_midranks, prices.rolling_volatility, securities.merged_analysis_by_security,
-    securities.correlation_by_security, securities.ols_by_security, study.merged_analysis_index,
+    prices.return_midranks, prices.rolling_volatility, securities.build_merged_by_security,
+    securities.correlation_by_security, securities.ols_by_security, study.study_merged,
 ])
 def test_no_single_partition_and_no_python(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
@@ -31,19 +31,19 @@ def test_no_single_partition_and_no_python(spark, small_dir, job):
 
 def test_curation_and_returns_share_one_price_exchange(spark, small_dir):
     text = plan_text(prices.monthly_stats(spark, small_dir))
-    assert text.count("Exchange hashpartitioning(security_id") == 2  # repeats collapse, then one per series
+    assert text.count("Exchange hashpartitioning(security_id") == 1
     assert "SortAggregate" not in text
 
 
 def test_study_filters_reach_the_scan(spark, small_dir):
-    df = study.merged_analysis_index(spark, small_dir)
+    df = study.study_merged(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(authority,ALDR)" in text
     assert "EqualTo(index_id,900101)" in text
 
 
 def test_by_security_merge_adds_no_exchange_above_the_union(spark, small_dir):
-    text = plan_text(securities.merged_analysis_by_security(spark, small_dir))
+    text = plan_text(securities.build_merged_by_security(spark, small_dir))
     top = text.split("Union")[0]
     assert "Exchange" not in top
 
