@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylens.config import BROADCAST_MAX_ROWS, maybe_broadcast
@@ -99,6 +99,27 @@ def horizon_levels(events: DataFrame, series: DataFrame, by: Sequence[str], time
     return matched.groupBy(*event_cols).agg(*levels)
 
 
+def horizon_windows(series: DataFrame, by: Sequence[str], time: str, value: str, horizons: Sequence[int] = (1, 3, 6),
+                    rule: str = "month_start", band: tuple[int, int] = (28, 35), prefix: str = "level_") -> DataFrame:
+    """Attach to every row of a series the value ``h`` months later, by the rules
+    ``month_start`` and ``day_band`` of ``horizon_levels``.
+
+    Range frames over the series itself find the later rows, so there is no join
+    and a series already partitioned by ``by`` is not shuffled.  Use it for many
+    short series; for one long series a join spreads the work better."""
+    d = F.col(time)
+    if rule == "month_start":
+        position, found = F.year(d) * 12 + F.month(d), F.max(F.when(F.dayofmonth(d) == 1, F.col(value)))
+        frames = {h: (h, h) for h in horizons}
+    elif rule == "day_band":
+        position, found = F.unix_date(d), F.avg(value)
+        frames = {h: (band[0] * h, band[1] * h) for h in horizons}
+    else:
+        raise ValueError(f"unknown horizon rule {rule!r}")
+    w = Window.partitionBy(*by).orderBy(position)
+    return series.select("*", *[found.over(w.rangeBetween(*frames[h])).alias(f"{prefix}{h}m") for h in horizons])
+
+
 def combine_horizons(long_df: DataFrame, keys: Sequence[str], horizon: str, value: str,
                      horizons: Sequence[int], prefix: str = "level_") -> DataFrame:
     """Long (one row per horizon) to wide (one column per horizon)."""

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.config import cut_lineage, maybe_broadcast, table_path
+from policylens.functions.numeric import pct_change
 from policylens.operators.anova import anova_oneway
 from policylens.operators.correlation import pearson_long, spearman_long
-from policylens.operators.joins import horizon_levels
+from policylens.operators.joins import forward_returns, horizon_windows
 from policylens.operators.prepare import select_events
 from policylens.operators.regression import ols_coefficients, ols_fit
 from policylens.operators.timeseries import first_last, period_change, rank_within
@@ -38,13 +39,11 @@ from policylens.plans.prices import (
     security_monthly_stats,
     security_returns,
 )
-from policylens.plans.study import HORIZONS, STAT_COLUMNS, event_impact
+from policylens.plans.study import HORIZONS, STAT_COLUMNS, cut_events
 from policylens.sources.sinks import materialize
 from policylens.sources.tables import raw_table
 from policylens.plans.study_stats import PREDICTORS, RESPONSE, X_VARS, Y_VARS
 
-SERIES = ["security_id", "authority"]
-
 MERGED_BY_SECURITY_COLUMNS = [
     "security_id", "authority", "obs_date", "year_month", "rate", "rate_change", "change_type", "basis_points",
     "avg_close", "avg_daily_return", "volatility", "min_close", "max_close", "total_volume", "trading_days",
@@ -108,15 +107,12 @@ def merged_analysis_by_security(spark: SparkSession, data_dir: str) -> DataFrame
                        table_path(spark, "merged_analysis_by_security"))
 
 
-def shared_merged_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged table checkpointed for jobs that read it on both sides of a
-    join (events and the series they look ahead in)."""
-    return cut_lineage(build_merged_by_security(spark, data_dir))
-
-
 def _impact_by_security(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    merged = shared_merged_by_security(spark, data_dir)
-    return event_impact(merged, by=SERIES, rule=rule).select(*IMPACT_BY_SECURITY_COLUMNS)
+    """Every cut with its security's level then and later.  Levels are looked up
+    by windows over the merged table, which stays partitioned by security."""
+    merged = build_merged_by_security(spark, data_dir)
+    levels = horizon_windows(merged, ["security_id"], "obs_date", "avg_close", HORIZONS, rule)
+    return forward_returns(cut_events(levels), "level_at_event", HORIZONS).select(*IMPACT_BY_SECURITY_COLUMNS)
 
 
 def event_impact_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,15 +156,12 @@ def anova_by_security(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_cut_volatility(spark: SparkSession, data_dir: str, threshold: float = 50) -> DataFrame:
     """Percent change in each security's volatility from the month of every cut
     larger than ``threshold`` basis points to the next month."""
-    merged = shared_merged_by_security(spark, data_dir)
-    events = (select_events(merged).filter(F.abs(F.col("basis_points")) > threshold)
-              .select("security_id", "obs_date", "basis_points", F.col("volatility").alias("vol_event")))
-    nxt = horizon_levels(events, merged.select("security_id", "obs_date", "volatility"), by=["security_id"],
-                         time="obs_date", value="volatility", horizons=[1], prefix="vol_next_")
-    return nxt.select("security_id", "obs_date", "basis_points", "vol_event",
-                      F.col("vol_next_1m").alias("vol_next"),
-                      (F.try_divide(F.col("vol_next_1m") - F.col("vol_event"), F.col("vol_event")) * 100.0)
-                      .alias("vol_change"))
+    merged = build_merged_by_security(spark, data_dir)
+    months = horizon_windows(merged, ["security_id"], "obs_date", "volatility", [1], prefix="vol_next_")
+    events = select_events(months).filter(F.abs(F.col("basis_points")) > threshold)
+    return events.select("security_id", "obs_date", "basis_points", F.col("volatility").alias("vol_event"),
+                         F.col("vol_next_1m").alias("vol_next"),
+                         pct_change("vol_next_1m", "volatility").alias("vol_change"))
 
 
 def security_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

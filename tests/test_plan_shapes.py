@@ -53,13 +53,15 @@ def test_daily_grid_plans_no_join(spark, small_dir):
     assert "Join" not in text
 
 
-def test_event_impact_by_security_scans_prices_once(spark, small_dir):
-    # The merged table is checkpointed before it is read on both sides of the
-    # horizon join, so the raw price feed is not planned twice.
-    text = plan_text(securities.event_impact_by_security(spark, small_dir))
-    assert "daily_prices" not in text
+@pytest.mark.parametrize("job", [
+    securities.event_impact_by_security, securities.event_impact_band_by_security, securities.post_cut_volatility,
+])
+def test_impact_by_security_scans_prices_once(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir))
+    assert text.count("daily_prices.parquet") == 1
+    assert "Exchange" not in text.split("Union")[0]
 
 
 def test_day_band_expands_to_months_not_days(spark, small_dir):
-    text = securities.event_impact_band_by_security(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    text = study.event_impact_day_band(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "INTERVAL '1' MONTH" in text or "1 months" in text
