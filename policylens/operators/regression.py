@@ -56,7 +56,14 @@ def ols_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), to
     aggs += [F.avg(f"_v{i}").alias(f"mean_{i}") for i in range(p + 1)]
     aggs += [F.covar_pop(f"_v{i}", f"_v{j}").alias(f"_c_{i}_{j}") for i in range(p + 1) for j in range(i, p + 1)]
     moments = values.groupBy(*keys).agg(*aggs) if keys else values.agg(*aggs)
+    return ols_fit_moments(moments, p, keys, tol)
 
+
+def ols_fit_moments(moments: DataFrame, p: int, by: Sequence[str] = (), tol: float = 1e-9) -> DataFrame:
+    """The fit of ``ols_fit`` from moments known already.  Variables 0 to ``p - 1`` are
+    the predictors and ``p`` is the response: ``n`` rows, means ``mean_<i>`` and population
+    covariances ``_c_<i>_<j>`` for i <= j."""
+    keys = list(by)
     n = F.col("n").cast("double")
     cur = moments.select(
         *keys, "n", *[f"mean_{i}" for i in range(p + 1)],

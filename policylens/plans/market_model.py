@@ -6,10 +6,11 @@ days before the cut, and the abnormal return (actual minus alpha plus beta
 times the benchmark return) is summed over a window starting on the first
 trading day on or after the cut.  ``rolling_beta`` tracks the trailing beta.
 
-Trading days are numbered per security over the rows where both returns are
-known.  Each event is expanded to the exact day numbers it needs and joined on
-equality, so there is no range join and each security's work is bounded by
-its events times the window lengths.
+``abnormal_volume`` compares the volume traded after a cut with the volume before.
+
+Trading days count a security's own rows (for returns: those where both are
+known).  Each row is handed to the events near it, so prices are read once and
+each security's work is bounded by its events times the window lengths.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from policylens.config import maybe_broadcast
 from policylens.functions.distributions import t_two_sided_p
 from policylens.functions.labels import flag_significant
+from policylens.operators.events import events_of_series, rows_around_events
 from policylens.operators.prepare import select_events
 from policylens.plans.inputs import (
     CLEAN_INDEX_CTE,
     CURATED_PRICES_CTE,
     INGESTED_RATES_CTE,
     SECURITY_MASTER_CTE,
+    curated_prices,
     ingested_rates,
     security_master,
     with_ctes,
@@ -42,48 +45,26 @@ BETA_WINDOW = 60
 MIN_BETA_DAYS = 20
 
 
-def numbered_pairs(paired: DataFrame) -> DataFrame:
-    """Paired returns with both values known, numbered 1, 2, ... per security."""
-    both = paired.filter(F.col("daily_return").isNotNull() & F.col("benchmark_return").isNotNull())
-    return both.withColumn("day", F.row_number().over(Window.partitionBy("security_id").orderBy("trade_date")))
+def known_pairs(paired: DataFrame) -> DataFrame:
+    """Paired returns with both values known."""
+    return paired.filter(F.col("daily_return").isNotNull() & F.col("benchmark_return").isNotNull())
 
 
-def event_days(numbered: DataFrame, events: DataFrame) -> DataFrame:
-    """Events with ``event_day``: the day number of the first paired row on or
-    after the event date (NULL when none).  Event markers and rows are ordered
-    together per security and each marker takes the smallest day number at or
-    after it.  Event columns pass through."""
-    extra = [c for c in events.columns if c not in ("security_id", "obs_date")]
-    marks = events.select("security_id", "obs_date", *extra, F.col("obs_date").alias("trade_date"),
-                          F.lit(None).cast("int").alias("day"), F.lit(0).alias("_kind"))
-    rows = numbered.select("security_id", F.lit(None).cast("date").alias("obs_date"),
-                           *[F.lit(None).cast(t).alias(c) for c, t in events.select(*extra).dtypes],
-                           "trade_date", "day", F.lit(1).alias("_kind"))
-    # From the latest row back: a frame that only grows is summed up as it goes.
-    w = (Window.partitionBy("security_id").orderBy(F.col("trade_date").desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = marks.unionByName(rows).withColumn("event_day", F.min("day").over(w))
-    return both.filter(F.col("_kind") == 0).select("security_id", "obs_date", *extra, "event_day")
+def cuts_of_securities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each security that has a rate-setter with cuts, and an array ``events`` of them."""
+    cuts = select_events(ingested_rates(spark, data_dir)).select("authority", "obs_date", "change_type", "basis_points")
+    return events_of_series(security_master(spark, data_dir).select("security_id", "authority"),
+                            maybe_broadcast(cuts, proof=raw_table(spark, data_dir, "policy_rates")), on="authority")
 
 
-def market_model_car(numbered: DataFrame, events: DataFrame, estimation=ESTIMATION, event=EVENT,
+def market_model_car(rows: DataFrame, keys: list[str], estimation=ESTIMATION, event=EVENT,
                      min_days: int = MIN_ESTIMATION_DAYS) -> DataFrame:
-    """Per security and event (event columns pass through): estimation rows,
-    alpha, beta, event rows and the cumulative abnormal return over the event
-    window.  Events without any trading day on or after them get zero counts."""
-    anchored = event_days(numbered, events)
-    event_cols = [c for c in anchored.columns if c != "event_day"]
-    offsets = F.when(F.col("event_day").isNotNull(), F.sequence(F.lit(estimation[0]), F.lit(event[1])))
-    wanted = (anchored.withColumn("offset", F.explode_outer(offsets))
-              .filter(F.col("offset").isNull() | (F.col("offset") <= estimation[1]) | (F.col("offset") >= event[0]))
-              .withColumn("day", F.col("event_day") + F.col("offset")))
-    rows = wanted.join(numbered.select("security_id", "day", "daily_return", "benchmark_return"),
-                       on=["security_id", "day"], how="left")
-    found = F.col("daily_return").isNotNull()
-    est = found & (F.col("offset") <= estimation[1])
-    evt = found & (F.col("offset") >= event[0])
+    """Per ``keys`` (security and event): estimation rows, alpha, beta, event rows and
+    the cumulative abnormal return over the event window.  ``rows`` are paired returns
+    with their ``offset`` from the event; a NULL offset counts in neither window."""
+    est, evt = F.col("offset").between(*estimation), F.col("offset").between(*event)
     y, x = F.col("daily_return"), F.col("benchmark_return")
-    agg = rows.groupBy(*event_cols).agg(
+    agg = rows.groupBy(*keys).agg(
         F.count(F.when(est, 1)).alias("n_estimation"),
         F.regr_sxy(F.when(est, y), F.when(est, x)).alias("_sxy"),
         F.regr_sxx(F.when(est, y), F.when(est, x)).alias("_sxx"),
@@ -96,35 +77,45 @@ def market_model_car(numbered: DataFrame, events: DataFrame, estimation=ESTIMATI
     out = agg.withColumn("beta", beta).withColumn("alpha", alpha)
     car = F.when(ok & (F.col("n_event") > 0),
                  F.col("_sy") - F.col("n_event") * F.col("alpha") - F.col("beta") * F.col("_sx"))
-    return out.withColumn("car", car).select(*event_cols, "n_estimation", "alpha", "beta", "n_event", "car")
+    return out.withColumn("car", car).select(*keys, "n_estimation", "alpha", "beta", "n_event", "car")
 
 
 def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model cumulative abnormal return of every security over trading
     days 0 to 10 after each cut by its rate-setter, with alpha and beta estimated
     on days -120 to -11."""
-    numbered = numbered_pairs(benchmark_paired_returns(spark, data_dir))
-    cuts = select_events(ingested_rates(spark, data_dir)).select("authority", "obs_date", "change_type",
-                                                                  "basis_points")
-    master = security_master(spark, data_dir).select("security_id", "authority").filter(
-        F.col("authority").isNotNull())
-    events = master.join(maybe_broadcast(cuts, proof=raw_table(spark, data_dir, "policy_rates")), on="authority",
-                         how="inner")
-    events = events.join(numbered.select("security_id").distinct(), on="security_id", how="left_semi")
-    return market_model_car(numbered, events).select(
+    pairs = known_pairs(benchmark_paired_returns(spark, data_dir)).join(cuts_of_securities(spark, data_dir), on="security_id")
+    rows = rows_around_events(pairs, "security_id", "trade_date", ESTIMATION[0], EVENT[1])
+    return market_model_car(rows, ["security_id", "authority", "obs_date", "change_type", "basis_points"]).select(
         "security_id", "authority", "obs_date", "change_type", "basis_points", "n_estimation", "alpha", "beta",
         "n_event", "car")
 
 
+def abnormal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean traded volume of every security over trading days 0 to 10 after each cut by
+    its rate-setter, relative to the median volume of days -120 to -11.  Events without
+    a known volume in either window are left out; a median of 0 gives no ratio."""
+    prices = curated_prices(spark, data_dir).select("security_id", "trade_date", "volume")
+    rows = rows_around_events(prices.join(cuts_of_securities(spark, data_dir), on="security_id"),
+                              "security_id", "trade_date", ESTIMATION[0], EVENT[1])
+    after = F.when(F.col("offset").between(*EVENT), F.col("volume"))
+    before = F.when(F.col("offset").between(*ESTIMATION), F.col("volume"))
+    out = rows.groupBy("security_id", "authority", "obs_date").agg(
+        F.count(after).alias("n_event"), F.count(before).alias("n_base"),
+        F.avg(after).alias("mean_volume"), F.median(before).alias("base_median"))
+    return out.filter("n_event > 0 AND n_base > 0").withColumn(
+        "abnormal_volume", F.try_divide("mean_volume", "base_median"))
+
+
 def rolling_beta(spark: SparkSession, data_dir: str, n: int = BETA_WINDOW, min_days: int = MIN_BETA_DAYS) -> DataFrame:
     """Trailing beta of each security's daily return on its benchmark's over the
     row and the ``n - 1`` preceding paired rows; NULL below ``min_days`` rows."""
-    numbered = numbered_pairs(benchmark_paired_returns(spark, data_dir))
-    w = Window.partitionBy("security_id").orderBy("day").rowsBetween(-(n - 1), 0)
+    pairs = known_pairs(benchmark_paired_returns(spark, data_dir))
+    w = Window.partitionBy("security_id").orderBy("trade_date").rowsBetween(-(n - 1), 0)
     cnt = F.count(F.lit(1)).over(w)
     var = F.var_samp("benchmark_return").over(w)
     beta = F.when((cnt >= min_days) & (var > 0), F.covar_samp("daily_return", "benchmark_return").over(w) / var)
-    return numbered.select("security_id", "trade_date", "benchmark_id", cnt.cast("int").alias("n_window"),
+    return pairs.select("security_id", "trade_date", "benchmark_id", cnt.cast("int").alias("n_window"),
                            beta.alias("beta"))
 
 
@@ -213,3 +204,24 @@ fitted AS (
 SELECT security_id, authority, obs_date, change_type, basis_points, n_estimation, my - beta * mx AS alpha, beta,
        n_event, CASE WHEN beta IS NOT NULL AND n_event > 0 THEN sy - n_event * (my - beta * mx) - beta * sx END AS car
 FROM fitted""")
+
+ABNORMAL_VOLUME_SQL = with_ctes(CURATED_PRICES_CTE, SECURITY_MASTER_CTE, INGESTED_RATES_CTE, """
+days AS (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY trade_date) AS day FROM curated_prices),
+anchored AS (
+    SELECT m.security_id, m.authority, r.obs_date, min(d.day) AS event_day
+    FROM security_master m
+    JOIN ingested_rates r ON r.authority = m.authority AND r.change_type IN ('Cut', 'Emergency Cut')
+    JOIN days d ON d.security_id = m.security_id AND d.trade_date >= r.obs_date
+    GROUP BY ALL
+),
+volumes AS (
+    SELECT a.security_id, a.authority, a.obs_date,
+           count(volume) FILTER (WHERE day >= event_day) AS n_event,
+           count(volume) FILTER (WHERE day <= event_day - 11) AS n_base,
+           avg(volume) FILTER (WHERE day >= event_day) AS mean_volume,
+           median(volume) FILTER (WHERE day <= event_day - 11) AS base_median
+    FROM anchored a JOIN days d ON d.security_id = a.security_id AND d.day BETWEEN a.event_day - 120 AND a.event_day + 10
+    GROUP BY ALL
+)""", body="""
+SELECT *, CASE WHEN base_median <> 0 THEN mean_volume / base_median END AS abnormal_volume
+FROM volumes WHERE n_event > 0 AND n_base > 0""")

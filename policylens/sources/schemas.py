@@ -56,10 +56,25 @@ DAILY_PRICES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+RATE_EXPECTATIONS = T.StructType([
+    T.StructField("authority", T.StringType()),
+    T.StructField("quote_date", T.DateType()),
+    T.StructField("expected_rate", T.DoubleType()),
+])
+
+DIVIDENDS = T.StructType([
+    T.StructField("security_id", T.LongType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 RAW_SCHEMAS = {
     "venues": VENUES,
     "policy_rates": POLICY_RATES,
     "index_levels": INDEX_LEVELS,
     "securities": SECURITIES,
     "daily_prices": DAILY_PRICES,
+    "rate_expectations": RATE_EXPECTATIONS,
+    "dividends": DIVIDENDS,
 }

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["venues", "policy_rates", "index_levels", "securities", "daily_prices"]
+TABLES = ["venues", "policy_rates", "index_levels", "securities", "daily_prices", "rate_expectations", "dividends"]
 
 
 def data_root() -> str:
