@@ -1,13 +1,14 @@
-"""Volumes around cuts and dividend-adjusted prices against their equivalent SQL."""
+"""Volumes around cuts, dividend-adjusted prices and the feed audit against their equivalent SQL."""
 
 import pytest
 
-from policylens.plans import dividends, market_model
+from policylens.plans import dividends, feed_audit, market_model
 from tests.conftest import assert_frames_match
 
 JOBS = [
     (market_model.abnormal_volume, market_model.ABNORMAL_VOLUME_SQL, ["security_id", "obs_date"]),
     (dividends.dividend_adjusted_prices, dividends.DIVIDEND_ADJUSTED_PRICES_SQL, ["security_id", "trade_date"]),
+    (feed_audit.price_feed_audit, feed_audit.PRICE_FEED_AUDIT_SQL, ["mic", "year_month"]),
 ]
 
 
