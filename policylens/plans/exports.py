@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.config import table_path
+from policylens.operators.prepare import sort_by_time
 from policylens.plans import rates, study, study_stats
 from policylens.plans.inputs import with_ctes
 from policylens.plans.study import STUDY_MERGED_CTES
@@ -43,9 +44,10 @@ def write_study_csv(spark: SparkSession, tables: Mapping[str, DataFrame], root:
 
 
 def study_csv_tables(merged: DataFrame, impact: DataFrame) -> dict[str, DataFrame]:
-    """The four result tables of the study, under their export folder names."""
+    """The four result tables of the study, under their export folder names; the merged
+    table in date order."""
     return {
-        "merged_analysis": merged.select(*study.MERGED_COLUMNS),
+        "merged_analysis": sort_by_time(merged.select(*study.MERGED_COLUMNS), "obs_date"),
         "cut_impact_analysis": impact.select(*study.IMPACT_COLUMNS),
         "correlation_results": study_stats.pearson_pairwise_of(merged),
         "regression_parameters": study_stats.ols_parameter_table_of(merged),

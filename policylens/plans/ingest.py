@@ -26,9 +26,9 @@ from policylens.operators.curate import (
     validate_prices,
 )
 from policylens.plans.inputs import CURATED_PRICES_SQL
-from policylens.sources.schemas import DAILY_PRICES
+from policylens.sources.schemas import DAILY_PRICES, RAW_SCHEMAS
 from policylens.sources.sinks import materialize
-from policylens.sources.tables import raw_table
+from policylens.sources.tables import REJECTED, csv_scan, raw_table
 
 
 def _write_pair(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -49,16 +49,33 @@ def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned_prices(spark, path)
 
 
+def store_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Load a CSV file or folder as the raw table ``name``.  Records that don't fit its
+    schema go to ``<name>_csv_quarantine`` with a reason; the others are returned."""
+    parsed = materialize(csv_scan(spark, path, RAW_SCHEMAS[name]), table_path(spark, f"{name}_csv"))
+    materialize(parsed.filter(F.col(REJECTED).isNotNull()).select(
+        REJECTED, F.lit("record does not fit the schema").alias("reason")), table_path(spark, f"{name}_csv_quarantine"))
+    return parsed.filter(F.col(REJECTED).isNull()).drop(REJECTED)
+
+
+def store_index_levels(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Clean index levels of a raw table, stored beside the rejected rows."""
+    return _write_pair(spark, "index_levels_clean", *clean_index_levels(raw))
+
+
+def store_policy_rates(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Clean rate observations of a raw table, stored beside the rejected rows."""
+    return _write_pair(spark, "policy_rates_clean", *clean_policy_rates(raw))
+
+
 def ingest_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean benchmark index levels, one row per index and trading day."""
-    clean, quarantine = clean_index_levels(raw_table(spark, data_dir, "index_levels"))
-    return _write_pair(spark, "index_levels_clean", clean, quarantine)
+    return store_index_levels(spark, raw_table(spark, data_dir, "index_levels"))
 
 
 def ingest_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean policy-rate observations, one row per rate-setter and date."""
-    clean, quarantine = clean_policy_rates(raw_table(spark, data_dir, "policy_rates"))
-    return _write_pair(spark, "policy_rates_clean", clean, quarantine)
+    return store_policy_rates(spark, raw_table(spark, data_dir, "policy_rates"))
 
 
 def ingest_securities(spark: SparkSession, data_dir: str) -> DataFrame:

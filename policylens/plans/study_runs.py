@@ -56,8 +56,7 @@ def _merged_materialised(spark: SparkSession, data_dir: str, first: str) -> Data
     return materialize(merged, path)
 
 
-def _index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = clean_index(spark, data_dir, STUDY_INDEX)
+def _index_trend(index: DataFrame) -> DataFrame:
     grid = regularize(index, ["index_id"], "level_date", ["close"])
     return trend_cycle(grid, ["index_id"], "grid_date", "close", 7).select("grid_date", "close", "trend_cycle")
 
@@ -67,27 +66,45 @@ def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) ->
         materialize(df, f"{root}/{name}")
 
 
-def rate_cut_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original study: NULL first returns, month-start horizons, pairwise
-    correlations, the regression, cut summaries, trend-cycle, ANOVA and Tukey,
-    and four CSV outputs.  Returns the cut-impact rows."""
-    merged = _merged_materialised(spark, data_dir, "null")
+def write_study(spark: SparkSession, merged: DataFrame, index: DataFrame, name: str) -> DataFrame:
+    """All results of the original study under ``name``, and four CSV outputs under
+    ``<name>_csv``, from its merged table and index.  Returns the cut-impact rows."""
     impact = materialize(study.event_impact(merged, by=["authority"], rule="month_start")
-                         .select(*study.IMPACT_COLUMNS), table_path(spark, "study/cut_impact_analysis"))
-    _write_all(spark, table_path(spark, "study"), {
+                         .select(*study.IMPACT_COLUMNS), table_path(spark, f"{name}/cut_impact_analysis"))
+    _write_all(spark, table_path(spark, name), {
         "pearson_pairwise": study_stats.pearson_pairwise_of(merged),
         "spearman_pairwise": study_stats.spearman_pairwise_of(merged),
         "ols_parameter_table": study_stats.ols_parameter_table_of(merged),
         "ols_predictions": study_stats.ols_predictions_of(merged),
         "cut_class_summary": study_stats.cut_class_summary_of(merged),
-        "trend_cycle_7": _index_trend(spark, data_dir),
+        "trend_cycle_7": _index_trend(index),
         "anova_change_type": study_stats.anova_change_type_of(merged),
         "tukey_change_type": study_stats.tukey_change_type_of(merged),
     })
-    write_study_csv(spark, study_csv_tables(merged, impact), table_path(spark, "study_csv"))
+    write_study_csv(spark, study_csv_tables(merged, impact), table_path(spark, f"{name}_csv"))
     return impact
 
 
+def rate_cut_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original study: NULL first returns, month-start horizons, pairwise
+    correlations, the regression, cut summaries, trend-cycle, ANOVA and Tukey,
+    and four CSV outputs.  Returns the cut-impact rows."""
+    return write_study(spark, _merged_materialised(spark, data_dir, "null"), clean_index(spark, data_dir, STUDY_INDEX), "study")
+
+
+def study_from_csv(spark: SparkSession, rates_path: str, levels_path: str) -> DataFrame:
+    """The same study from two CSV files or folders with a header row.  A record that
+    doesn't fit is set aside and the run goes on.  Returns the stored merged table, which
+    is also exported as CSV in date order."""
+    rates = ingest.store_policy_rates(spark, ingest.store_csv(spark, rates_path, "policy_rates"))
+    levels = ingest.store_index_levels(spark, ingest.store_csv(spark, levels_path, "index_levels"))
+    index = levels.filter(F.col("index_id") == STUDY_INDEX)
+    merged = materialize(study.merged_table(rates.filter(F.col("authority") == STUDY_AUTHORITY), study.index_monthly_stats(index)),
+                         table_path(spark, "study_from_csv/merged_analysis"))
+    write_study(spark, merged, index, "study_from_csv")
+    return merged.select(*study.MERGED_COLUMNS)
+
+
 def rate_cut_study_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second study: zero-filled first returns, day-band horizons, listwise
     correlations, regression with predictions, the cut event summary and five

@@ -23,13 +23,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header row.  With a schema the types are declared; without
-    one they are inferred, which costs an extra pass and should stay a
-    convenience for small files."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+REJECTED = "rejected_record"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV with a header row under a declared schema.
+
+    The column ``rejected_record`` holds the text of a record that doesn't fit the
+    schema (text in a number column, missing or surplus fields) and is NULL otherwise.
+    Select all columns, as storing the table does: Spark checks only fields it reads.
+    A header that names other columns stops the read."""
+    return (spark.read.schema(T.StructType([*schema.fields, T.StructField(REJECTED, T.StringType())]))
+            .option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", REJECTED).option("dateFormat", "yyyy-MM-dd").csv(path))
