@@ -16,11 +16,12 @@ micro-batch goes through ``foreachBatch``:
    last row before it.  The row before each recomputed month comes from the
    stored last row of the previous month with data.
 
-State tables (snapshot, monthly statistics) are written as a new version per
-batch id under the output folder; a batch reads the newest version below its
-own id, so replaying a batch after a failure recomputes the same version.
-Progress is tracked by the stream's checkpoint, so a restart resumes after the
-last committed batch and never drops a row for lateness.
+State tables (snapshot, monthly statistics) have two slots, written in turn: a
+batch reads the slot of the batch before it and replaces the other one.  So
+replaying a batch after a failure gives the same result, and the state takes the
+same room however long the stream runs.  Progress is tracked by the stream's
+checkpoint, so a restart resumes after the last committed batch and never drops
+a row for lateness.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ SNAPSHOT_COLUMNS = ["security_id", "latest_date", "close", "prev_date", "prev_cl
 MONTHLY_COLUMNS = ["security_id", "year_month", "avg_close", "avg_daily_return", "volatility", "min_close",
                    "max_close", "total_volume", "trading_days"]
 
+SNAPSHOT_STATE = "security_id bigint, latest_date date, close double, prev_date date, prev_close double, change_pct double"
+MONTHLY_STATE = ("security_id bigint, year_month string, avg_close double, avg_daily_return double, volatility double, "
+                 "min_close double, max_close double, total_volume bigint, trading_days bigint, last_date date, last_close double")
+
 
 @dataclass(frozen=True)
 class PriceStreamPaths:
@@ -83,26 +88,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _slot(root: str, batch_id: int) -> str:
+    return f"{root}/slot={batch_id % 2}"
 
 
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    older = [v for v in _versions(spark, root) if v < batch_id]
-    return f"{root}/batch={older[-1]}" if older else None
+def _state_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """The state table as the previous batch left it; empty before the first batch."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_slot(root, batch_id - 1))
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = _versions(spark, root)
-    return f"{root}/batch={versions[-1]}" if versions else None
+def _committed_state(spark: SparkSession, paths: PriceStreamPaths, root: str) -> DataFrame:
+    """The state table of the last batch that the stream's checkpoint lists as committed.
+    Read it while the stream is stopped: the batch after the next one replaces it."""
+    commits, fs = _fs(spark, f"{paths.checkpoint}/commits")
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    return spark.read.parquet(_slot(root, max(int(name) for name in names if name.isdigit())))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -110,17 +112,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def update_snapshot(old: DataFrame | None, touched: DataFrame) -> DataFrame:
+def update_snapshot(old: DataFrame, touched: DataFrame) -> DataFrame:
     """New snapshot rows: per security the two latest of its previous two dates
     and its touched (post-merge) rows, the touched value winning on equal dates."""
-    cand = touched.select("security_id", F.col("trade_date").alias("d"), "close", F.lit(0).alias("_p"))
     touched_ids = touched.select("security_id").distinct()
-    if old is not None:
-        old_touched = old.join(touched_ids, on="security_id", how="left_semi")
-        latest = old_touched.select("security_id", F.col("latest_date").alias("d"), "close", F.lit(1).alias("_p"))
-        prev = old_touched.filter(F.col("prev_date").isNotNull()).select(
-            "security_id", F.col("prev_date").alias("d"), F.col("prev_close").alias("close"), F.lit(1).alias("_p"))
-        cand = cand.unionByName(latest).unionByName(prev)
+    before = old.join(touched_ids, on="security_id", how="left_semi").select("security_id", F.inline(F.array(
+        F.struct(F.col("latest_date").alias("d"), F.col("close").alias("close"), F.lit(1).alias("_p")),
+        F.struct(F.col("prev_date").alias("d"), F.col("prev_close").alias("close"), F.lit(1).alias("_p")))))
+    cand = (touched.select("security_id", F.col("trade_date").alias("d"), "close", F.lit(0).alias("_p"))
+            .unionByName(before.filter(F.col("d").isNotNull())))
     per_day = cand.withColumn("_r", F.row_number().over(Window.partitionBy("security_id", "d").orderBy("_p")))
     per_day = per_day.filter(F.col("_r") == 1)
     top = per_day.withColumn("_k", F.row_number().over(Window.partitionBy("security_id").orderBy(F.col("d").desc())))
@@ -131,49 +131,36 @@ def update_snapshot(old: DataFrame | None, touched: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_k") == 2, F.col("d"))).alias("prev_date"),
         F.max(F.when(F.col("_k") == 2, F.col("close"))).alias("prev_close"))
     snap = snap.withColumn("change_pct", pct_change(F.col("close"), F.col("prev_close")))
-    if old is not None:
-        untouched = old.join(touched_ids, on="security_id", how="left_anti")
-        snap = untouched.select(*SNAPSHOT_COLUMNS).unionByName(snap.select(*SNAPSHOT_COLUMNS))
-    return snap.select(*SNAPSHOT_COLUMNS)
+    untouched = old.join(touched_ids, on="security_id", how="left_anti")
+    return untouched.select(*SNAPSHOT_COLUMNS).unionByName(snap.select(*SNAPSHOT_COLUMNS))
 
 
-def update_monthly(spark: SparkSession, curated_path: str, old: DataFrame | None, touched: DataFrame) -> DataFrame:
-    """Monthly statistics with the months affected by ``touched`` recomputed.
+def update_monthly(curated: DataFrame, old: DataFrame, touched: DataFrame) -> DataFrame:
+    """Monthly statistics with the months affected by ``touched`` recomputed from the
+    partitioned curated table.
 
     The state carries each month's last row (``last_date``, ``last_close``) so
     the return of a month's first row can be computed without reading older
     months."""
-    touched_months = touched.select("security_id", F.date_format("trade_date", "yyyyMM").alias("year_month")).distinct()
-    known = touched_months if old is None else old.select("security_id", "year_month").unionByName(
-        touched_months).distinct()
-    later = (touched_months.alias("t").join(known.alias("k"), on="security_id")
-             .filter(F.col("k.year_month") > F.col("t.year_month"))
-             .groupBy("security_id", F.col("t.year_month").alias("from_month"))
-             .agg(F.min("k.year_month").alias("year_month"))
-             .select("security_id", "year_month"))
-    affected = touched_months.unionByName(later).distinct()
-    curated = read_partitioned(spark, curated_path)
-    months = affected.select(F.col("year_month").alias(PARTITION)).distinct()
-    fresh = (curated.join(F.broadcast(months), on=PARTITION, how="left_semi")
+    touched_months = touched.select("security_id", F.date_format("trade_date", "yyyyMM").alias("year_month"),
+                                    F.lit(True).alias("_touched")).distinct()
+    w = Window.partitionBy("security_id").orderBy("year_month")
+    months = (old.join(touched_months, on=["security_id", "year_month"], how="full")
+                 .withColumn("_renew", F.coalesce("_touched", F.lag("_touched").over(w), F.lit(False)))
+                 .withColumn("_next_renews", F.lead("_renew", 1, False).over(w)))
+    renewed = months.filter("_renew").select("security_id", "year_month")
+    kept = months.filter("not _renew")
+    calendar = renewed.select(F.col("year_month").alias(PARTITION)).distinct()
+    fresh = (curated.join(F.broadcast(calendar), on=PARTITION, how="left_semi")
                     .withColumn("year_month", F.col(PARTITION))
-                    .join(affected, on=["security_id", "year_month"], how="left_semi")
+                    .join(renewed, on=["security_id", "year_month"], how="left_semi")
                     .select("security_id", "trade_date", "close", "volume", F.lit(True).alias("_fresh")))
-    rows = fresh
-    if old is not None:
-        prev_month = (affected.alias("a").join(old.alias("o"), on="security_id")
-                      .filter(F.col("o.year_month") < F.col("a.year_month"))
-                      .groupBy("security_id", F.col("a.year_month").alias("for_month"))
-                      .agg(F.max_by(F.struct(F.col("o.year_month").alias("ym"), F.col("o.last_date").alias("d"),
-                                             F.col("o.last_close").alias("c")), F.col("o.year_month")).alias("p")))
-        boundary = (prev_month.select("security_id", F.col("p.ym").alias("year_month"), F.col("p.d").alias("trade_date"),
-                                      F.col("p.c").alias("close"))
-                    .join(affected, on=["security_id", "year_month"], how="left_anti")
-                    .select("security_id", "trade_date", "close", F.lit(None).cast("bigint").alias("volume"),
-                            F.lit(False).alias("_fresh"))
-                    .dropDuplicates(["security_id", "trade_date"]))
-        rows = rows.unionByName(boundary)
-    w = Window.partitionBy("security_id").orderBy("trade_date")
-    rets = rows.withColumn("daily_return", pct_change(F.col("close"), F.lag("close").over(w))).filter(F.col("_fresh"))
+    row_before = kept.filter("_next_renews").select(
+        "security_id", F.col("last_date").alias("trade_date"), F.col("last_close").alias("close"),
+        F.lit(None).cast("bigint").alias("volume"), F.lit(False).alias("_fresh"))
+    by_date = Window.partitionBy("security_id").orderBy("trade_date")
+    rets = (fresh.unionByName(row_before)
+                 .withColumn("daily_return", pct_change(F.col("close"), F.lag("close").over(by_date))).filter("_fresh"))
     stats = rets.groupBy("security_id", F.date_format("trade_date", "yyyyMM").alias("year_month")).agg(
         F.avg("close").alias("avg_close"), F.avg("daily_return").alias("avg_daily_return"),
         F.stddev_samp("daily_return").alias("volatility"), F.min("close").alias("min_close"),
@@ -182,10 +169,7 @@ def update_monthly(spark: SparkSession, curated_path: str, old: DataFrame | None
         F.max(F.struct("trade_date", "close")).alias("_last"))
     stats = stats.select(*MONTHLY_COLUMNS, F.col("_last.trade_date").alias("last_date"),
                          F.col("_last.close").alias("last_close"))
-    if old is None:
-        return stats
-    keep = old.join(affected, on=["security_id", "year_month"], how="left_anti")
-    return keep.unionByName(stats)
+    return kept.select(*stats.columns).unionByName(stats)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: PriceStreamPaths) -> None:
@@ -198,12 +182,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
         empty = spark.createDataFrame([], DAILY_PRICES).withColumn(PARTITION, F.lit("").cast("string"))
         empty.write.mode("overwrite").partitionBy(PARTITION).parquet(paths.curated)
     touched, staging = merge_into_curated(spark, paths.curated, chosen)
-    old_snap = _previous_version(spark, paths.snapshot, batch_id)
-    old_month = _previous_version(spark, paths.monthly, batch_id)
-    snap = update_snapshot(spark.read.parquet(old_snap) if old_snap else None, touched)
-    snap.write.mode("overwrite").parquet(f"{paths.snapshot}/batch={batch_id}")
-    monthly = update_monthly(spark, paths.curated, spark.read.parquet(old_month) if old_month else None, touched)
-    monthly.write.mode("overwrite").parquet(f"{paths.monthly}/batch={batch_id}")
+    snapshot = update_snapshot(_state_before(spark, paths.snapshot, batch_id, SNAPSHOT_STATE), touched)
+    snapshot.write.mode("overwrite").parquet(_slot(paths.snapshot, batch_id))
+    monthly = update_monthly(read_partitioned(spark, paths.curated),
+                             _state_before(spark, paths.monthly, batch_id, MONTHLY_STATE), touched)
+    monthly.write.mode("overwrite").parquet(_slot(paths.monthly, batch_id))
     remove_own_folder(spark, staging)
 
 
@@ -224,8 +207,8 @@ def curated_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
 
 
 def snapshot_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
-    return spark.read.parquet(latest_version(spark, paths.snapshot)).select(*SNAPSHOT_COLUMNS)
+    return _committed_state(spark, paths, paths.snapshot).select(*SNAPSHOT_COLUMNS)
 
 
 def monthly_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
-    return spark.read.parquet(latest_version(spark, paths.monthly)).select(*MONTHLY_COLUMNS)
+    return _committed_state(spark, paths, paths.monthly).select(*MONTHLY_COLUMNS)
