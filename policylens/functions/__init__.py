@@ -3,14 +3,12 @@ probability functions.  All are built-in Spark expressions except the
 studentized-range quantile, which is an Arrow-batched pandas UDF."""
 
 from policylens.functions.dates import (
-    days_between,
     display_date,
     month_distance,
     month_key,
     parse_date,
-    shift_months,
 )
-from policylens.functions.numeric import format_fixed, format_signed_pct, magnitude, pct_change
+from policylens.functions.numeric import format_fixed, format_signed_pct, pct_change
 from policylens.functions.labels import (
     canonical_change_type,
     classify_change,
@@ -23,18 +21,15 @@ __all__ = [
     "canonical_change_type",
     "classify_change",
     "correlation_p_value",
-    "days_between",
     "direction_label",
     "display_date",
     "f_upper_p",
     "format_fixed",
     "format_signed_pct",
-    "magnitude",
     "month_distance",
     "month_key",
     "parse_date",
     "pct_change",
-    "shift_months",
     "significance_stars",
     "t_two_sided_p",
 ]

@@ -51,24 +51,6 @@ def display_date(c) -> Column:
     )
 
 
-def shift_months(c, n, align: str = "start") -> Column:
-    """Add ``n`` months.  ``align='start'`` lands on the first of the target month;
-    ``align='same_day'`` keeps the day number, or the month's last day when the
-    target month is shorter."""
-    d = _c(c)
-    months = n if isinstance(n, Column) else F.lit(n)
-    if align == "start":
-        return F.add_months(F.trunc(d, "month"), months)
-    if align == "same_day":
-        return F.add_months(d, months)
-    raise ValueError(f"unknown alignment {align!r}")
-
-
-def days_between(later, earlier) -> Column:
-    """Signed difference in days, ``later - earlier``."""
-    return F.datediff(_c(later), _c(earlier))
-
-
 def month_distance(later, earlier, whole: bool = True) -> Column:
     """Months between two dates.  With ``whole`` it counts month boundaries
     crossed, ``12 * years + months``, ignoring days; otherwise fractional months."""

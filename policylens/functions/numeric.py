@@ -16,10 +16,6 @@ def pct_change(new, old) -> Column:
     return F.try_divide(n - o, o) * F.lit(100.0)
 
 
-def magnitude(c) -> Column:
-    return F.abs(_c(c))
-
-
 def _round_half_away(c: Column, digits: int) -> Column:
     # Spark's round() on doubles rounds half away from zero (HALF_UP on the
     # decimal expansion), which is the convention the reports use.

@@ -14,28 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylens.config import BROADCAST_MAX_ROWS, maybe_broadcast
 from policylens.functions.numeric import pct_change
 
 
-def period_join(obs: DataFrame, stats: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left equi-join, many observations to one period row; periods without
-    statistics keep NULLs."""
-    return obs.join(stats, on=list(on), how="left")
-
-
-def lookup_join(large: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join against a lookup table, broadcasting it only when a bounded count
-    proves it small; otherwise Spark shuffles both sides."""
-    return large.join(maybe_broadcast(small, max_rows), on=on, how=how)
-
-
-def date_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join of two series on their keys and the exact date."""
-    return left.join(right, on=list(on), how=how)
-
-
 def attach_global(df: DataFrame, aggs: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """Attach a table-wide (or per-``by``) aggregate to every row.  Without keys
     the aggregate is one row, which is broadcast; with keys it is an equi-join."""
@@ -120,14 +101,6 @@ def horizon_windows(series: DataFrame, by: Sequence[str], time: str, value: str,
     return series.select("*", *[found.over(w.rangeBetween(*frames[h])).alias(f"{prefix}{h}m") for h in horizons])
 
 
-def combine_horizons(long_df: DataFrame, keys: Sequence[str], horizon: str, value: str,
-                     horizons: Sequence[int], prefix: str = "level_") -> DataFrame:
-    """Long (one row per horizon) to wide (one column per horizon)."""
-    return (long_df.groupBy(*keys)
-                   .agg(*[F.max(F.when(F.col(horizon) == int(h), F.col(value))).alias(f"{prefix}{h}m")
-                          for h in horizons]))
-
-
 def forward_returns(impact: DataFrame, base: str, horizons: Sequence[int] = (1, 3, 6),
                     level_prefix: str = "level_", return_prefix: str = "return_") -> DataFrame:
     """``return_hm = (level_hm - base) / base * 100``; NULL when either is NULL or

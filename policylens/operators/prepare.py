@@ -1,8 +1,8 @@
-"""Projection, filtering and packing helpers."""
+"""Filtering, sorting and packing helpers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from policylens.functions.labels import CUT_TYPES, flag_significant as _flag
 
 
-def project(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
-    """Select columns under new names: ``{output_name: source column or Column}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping.items()])
-
-
 def select_events(df: DataFrame, type_col: str = "change_type", types: Sequence[str] = CUT_TYPES) -> DataFrame:
     """Rows whose type is in ``types``, compared exactly."""
     return df.filter(F.col(type_col).isin(list(types)))
@@ -37,14 +32,6 @@ def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(cond) if cond is not None else df
 
 
-def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs in the named columns with constants, keeping each column's type."""
-    out = df
-    for c, v in values.items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(dict(df.dtypes)[c])))
-    return out
-
-
 def sort_by_time(df: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
     """Order by series keys and time (a range-partitioned global sort)."""
     return df.orderBy(*by, time)
@@ -53,13 +40,3 @@ def sort_by_time(df: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Pack numeric columns into an ``array<double>`` in the given order."""
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
-
-
-def prepare_dates(df: DataFrame, col: str = "date", fmt: str = "yyyy-MM-dd", out: str | None = None,
-                  key: str = "year_month") -> DataFrame:
-    """Append the parsed date (NULL for malformed text) and its ``yyyyMM`` month key."""
-    from policylens.functions.dates import month_key, parse_date
-
-    target = out or col
-    parsed = df.withColumn(target, parse_date(col, fmt)) if dict(df.dtypes)[col] == "string" else df
-    return parsed.withColumn(key, month_key(target))

@@ -69,11 +69,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def global_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ungrouped means that skip NULLs, with the number of values used."""
-    return df.agg(*[F.avg(c).alias(f"mean_{c}") for c in cols], *[F.count(c).alias(f"n_{c}") for c in cols])
-
-
 def volatility_score(df: DataFrame, col: str = "volatility", by: Sequence[str] = (),
                      mean_out: str = "mean_volatility", out: str = "score") -> DataFrame:
     """Percent deviation of ``col`` from its table-wide (or per-``by``) mean:

@@ -112,14 +112,6 @@ def lead_value(df: DataFrame, by: Sequence[str], time: str, cols: Sequence[str],
     return df
 
 
-def lag_value(df: DataFrame, by: Sequence[str], time: str, cols: Sequence[str], n: int = 1,
-              prefix: str = "prev_") -> DataFrame:
-    w = series_window(by, time)
-    for c in cols:
-        df = df.withColumn(f"{prefix}{c}", F.lag(F.col(c), n).over(w))
-    return df
-
-
 def midrank(df: DataFrame, by: Sequence[str], col: str, out: str = "midrank",
             count_out: str | None = "n") -> DataFrame:
     """Ascending rank of ``col`` among the non-NULL values of the same series, ties

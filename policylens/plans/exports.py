@@ -57,7 +57,7 @@ def study_csv_tables(merged: DataFrame, impact: DataFrame) -> dict[str, DataFram
 def export_study_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged table, cut impact, correlations and regression parameters as CSV
     folders with a header, replacing earlier output."""
-    merged = study.study_merged(spark, data_dir)
+    merged = study.stored_merged(spark, data_dir)
     impact = study.event_impact(merged, by=["authority"], rule="month_start")
     return write_study_csv(spark, study_csv_tables(merged, impact), table_path(spark, "study_csv"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylens.config import table_path
+from policylens.config import scratch_path, table_path
 from policylens.operators.joins import forward_returns, horizon_levels
 from policylens.operators.prepare import flag_significant, select_events
 from policylens.operators.timeseries import daily_return, period_change, period_stats
@@ -66,6 +66,11 @@ def study_merged(spark: SparkSession, data_dir: str, first: str = "null",
     return merged_table(rates, monthly, first=first)
 
 
+def stored_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``study_merged`` built once and read from storage, for jobs that use it several times."""
+    return materialize(study_merged(spark, data_dir), scratch_path(spark, "study-merged"))
+
+
 def cut_events(merged: DataFrame) -> DataFrame:
     """Cut rows of a merged table with their significance flag and base level."""
     events = flag_significant(select_events(merged), "basis_points", 25)

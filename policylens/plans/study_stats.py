@@ -29,7 +29,7 @@ from policylens.operators.regression import ols_fit, ols_fit_stats as fit_stats_
 from policylens.operators.summary import class_subtotals, class_summary, event_summary
 from policylens.operators.summary import volatility_score as volatility_score_op
 from policylens.plans.inputs import STUDY_AUTHORITY, ingested_rates, with_ctes
-from policylens.plans.study import HORIZONS, STUDY_MERGED_CTES, cut_events, event_impact, study_merged
+from policylens.plans.study import HORIZONS, STUDY_MERGED_CTES, cut_events, event_impact, stored_merged, study_merged
 
 X_VARS = ["rate", "rate_change", "basis_points"]
 Y_VARS = ["avg_close", "avg_daily_return", "volatility", "monthly_change"]
@@ -37,8 +37,12 @@ RESPONSE = "monthly_change"
 PREDICTORS = ["rate_change", "basis_points", "rate"]
 
 
+def _impact_of(merged: DataFrame) -> DataFrame:
+    return event_impact(merged, by=["authority"], rule="month_start")
+
+
 def _impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_impact(study_merged(spark, data_dir), by=["authority"], rule="month_start")
+    return _impact_of(study_merged(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -81,8 +85,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut size against the three-month forward return, and rate change against
     monthly volume."""
-    merged = study_merged(spark, data_dir)
-    impact = _impact(spark, data_dir).withColumn("cut_size", F.abs(F.col("basis_points")))
+    merged = stored_merged(spark, data_dir)
+    impact = _impact_of(merged).withColumn("cut_size", F.abs(F.col("basis_points")))
     a = pearson_long(impact, [("cut_size", "return_3m")], with_p=False)
     b = pearson_long(merged, [("rate_change", "total_volume")], with_p=False)
     return a.unionByName(b)
@@ -110,7 +114,7 @@ def ols_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """R², adjusted R², both root mean squared errors, MAE and the F test."""
-    merged = study_merged(spark, data_dir)
+    merged = stored_merged(spark, data_dir)
     return fit_stats_op(merged, _fit(merged), RESPONSE, PREDICTORS)
 
 
@@ -122,12 +126,12 @@ def ols_predictions_of(merged: DataFrame) -> DataFrame:
 
 def ols_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted value and residual for every merged row, incomplete rows kept."""
-    return ols_predictions_of(study_merged(spark, data_dir))
+    return ols_predictions_of(stored_merged(spark, data_dir))
 
 
 def ols_parameter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per term with estimate, tests, aliasing and the fit statistics."""
-    return ols_parameter_table_of(study_merged(spark, data_dir))
+    return ols_parameter_table_of(stored_merged(spark, data_dir))
 
 
 def ols_parameter_table_of(merged: DataFrame) -> DataFrame:
@@ -287,10 +291,11 @@ def regime_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def significance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star labels of the regression p-values and direction labels of the
     forward returns."""
-    coefs = coef_op(_fit(study_merged(spark, data_dir)), PREDICTORS)
+    merged = stored_merged(spark, data_dir)
+    coefs = coef_op(_fit(merged), PREDICTORS)
     terms = coefs.select(F.lit("term").alias("kind"), F.col("term").alias("name"),
                          F.col("p_value").alias("value"), significance_stars("p_value").alias("label"))
-    long = _long_returns(_impact(spark, data_dir))
+    long = _long_returns(_impact_of(merged))
     returns = long.select(
         F.lit("return").alias("kind"),
         F.concat(F.date_format("obs_date", "yyyy-MM-dd"), F.lit("_"), F.col("horizon_months").cast("string"),
@@ -347,7 +352,7 @@ def formatted_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point pairs for two scatter charts: monthly change against rate change with
     the fitted line, and actual against predicted change."""
-    merged = study_merged(spark, data_dir)
+    merged = stored_merged(spark, data_dir)
     line = _line(merged, "monthly_change", "rate_change").select("slope", "intercept")
     trend = (merged.filter(F.col("rate_change").isNotNull() & F.col("monthly_change").isNotNull())
                    .crossJoin(F.broadcast(line))
@@ -364,8 +369,8 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: cut count, headline correlation (rate change with monthly change,
     chosen by name), regression R² and mean one-month return."""
-    merged = study_merged(spark, data_dir)
-    return run_summary_of(merged, event_impact(merged, by=["authority"], rule="month_start"))
+    merged = stored_merged(spark, data_dir)
+    return run_summary_of(merged, _impact_of(merged))
 
 
 def run_summary_of(merged: DataFrame, impact: DataFrame) -> DataFrame:
