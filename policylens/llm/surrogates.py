@@ -7,6 +7,8 @@ its form of address, which carry its gender; a card number keeps its check digit
 wrong.  As a permutation never maps two strings to one, different entities keep different
 surrogates, and the same entity gets the same surrogate in every text, without a table of
 entities to be looked up.  The permutation is a single cycle, so nothing maps to itself.
+Names are replaced word by word and whatever their case, so "Maria Rossi" and a later
+"Rossi" or "ROSSI" still are the same person.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policylens.llm.names import MORE_WORDS, PARTICLES, name_mentions
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 #: Forms of address before a name: English, German, French and Spanish.
 _ADDRESS = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Don|Doña|Dr|Prof"
@@ -29,7 +33,7 @@ ENTITIES = re.compile("|".join((
     r"(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9]))",
     r"(?<![0-9])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
     r"(?<![0-9])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
-    rf"\b(?:{_ADDRESS})\b\.?\s(?P<person>[^\W\d_]+(?:[ '-][A-ZÀ-ÞА-Я][^\W\d_]+){{0,2}})",
+    rf"\b(?:{_ADDRESS})\b\.?\s(?:(?:{_ADDRESS})\b\.?\s)*+(?P<person>(?:[A-Z]\. ?){{0,2}}[^\W\d_]+{MORE_WORDS})",
 )))
 _LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñšžýß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 _CLASSES = {c: s for group in _LETTERS for s in (group, group.upper() if "ß" not in group else group.replace("ß", "").upper()) for c in s}
@@ -82,6 +86,15 @@ def _restyled(key: bytes, label: str, text: str, classes: dict[str, str], fixed:
     return "".join(chars)
 
 
+def _renamed(key: bytes, word: str) -> str:
+    """The surrogate of one word of a name, in the word's own case."""
+    if word in PARTICLES:
+        return word
+    low = "".join(c.lower() if len(c.lower()) == 1 else c for c in word)
+    new = _restyled(key, "person", low, _CLASSES, min(1, len(word) - 1))
+    return "".join(c if n == x else n if c == x else "ẞ" if n == "ß" else n.upper() for c, x, n in zip(word, low, new, strict=True))
+
+
 def _check_digit(digits: str) -> int:
     """The last digit that makes a card number valid."""
     doubled = sum(sum(divmod(2 * int(c), 10)) if k % 2 == 0 else int(c) for k, c in enumerate(reversed(digits)))
@@ -93,7 +106,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "email":
         return _restyled(key, kind, text, _CLASSES, len(text) - text.rindex("."))
     if kind == "person":
-        return " ".join(_restyled(key, kind, part, _CLASSES, 1) for part in text.split(" "))
+        return re.sub(r"[^\W\d_]{2,}|[^\W\d_](?=\.)", lambda word: _renamed(key, word[0]), text)
     if kind == "secret":
         return _restyled(key, kind, text, _HEX if all(c in _HEX for c in text) else _CLASSES)
     if kind == "ip":
@@ -114,13 +127,16 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and the kind, original and surrogate of every entity."""
+    spans = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text)]
+    names = name_mentions(text, [text[a:b] for a, b, kind in spans if kind == "person"], [(a, b) for a, b, _ in spans])
+    if names:
+        spans = sorted([*spans, *((a, b, "person") for a, b in names)])
     found, parts, done = [], [], 0
-    for match in ENTITIES.finditer(text):
-        kind = match.lastgroup
-        new = surrogate(kind, match[kind], key)
-        found.append((kind, match[kind], new))
-        parts += [text[done:match.start(kind)], new]
-        done = match.end(kind)
+    for start, end, kind in spans:
+        new = surrogate(kind, text[start:end], key)
+        found.append((kind, text[start:end], new))
+        parts += [text[done:start], new]
+        done = end
     return ("".join([*parts, text[done:]]) if found else text), found
 
 

@@ -118,6 +118,25 @@ def test_surrogates_keep_identity_and_form(spark):
     assert sorted(surrogates.permuted(b"k", "x", v, 50) for v in range(50)) == list(range(50))
 
 
+@pytest.mark.parametrize("text, names", [
+    # All persons are invented.
+    ("Frau Maria Rossi called. Maria Rossi paid. Rossi left, ROSSI's bag stayed.", ["Maria Rossi", "Maria Rossi", "Rossi", "ROSSI"]),
+    ("Written by John Smith.", ["John Smith"]),
+    ("Smith slept.\nBy Quentin Smith, Oslo", ["Smith", "Quentin Smith"]),
+    ("See you.\n\nBest regards,\nZelda Quorn\n", ["Zelda Quorn"]),
+    ("Prof. Dr. Weber traf Anna von der Au. Webers Hut blieb.", ["Weber", "Anna von der Au", "Weber"]),
+    ("Under the Apache License, by United Nations. Mark my words.", []),
+])
+def test_names_are_found_at_every_mention(text, names):
+    new, found = surrogates.replace_entities(text, b"key")
+    assert [old for _, old, _ in found] == names
+    words = {}
+    for _, old, fresh in found:
+        for a, b in zip(old.lower().split(), fresh.lower().split(), strict=True):
+            assert words.setdefault(a, b) == b and (a != b or a in ("von", "der"))
+    assert not any(name in new for name in names)
+
+
 def test_main_text_of_pages(spark):
     layout = '<body><div class="menu" data-main="0"><a href="/">{0}</a></div><div class="story" data-main="1"><h1>{0}</h1><p>{1}</p></div><div class="comments" data-main="0"><p>{1}</p></div></body>'
     annotated = spark.createDataFrame([(layout.format(f"Word {k}", "Some longer sentence of a page. " * (1 + k % 4)),) for k in range(60)], "html string")
