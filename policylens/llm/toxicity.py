@@ -20,6 +20,8 @@ from policylens.llm.labelled import labelled_texts
 from policylens.llm.text import ALPHANUMERIC, BASE, U, Block, blocks, per_text, scramble, words
 
 BITS = 20
+#: Log-odds of a text when there are no samples to learn from: nothing speaks for toxicity.
+UNTAUGHT = -3.0
 MAX_TRAINING_ROWS = 12_000
 
 
@@ -75,7 +77,7 @@ class FtrlProximal:
 def fit(samples: DataFrame, passes: int = 3) -> SparseModel:
     """Fit on ``text`` and ``label`` (0 or 1) of a bounded sample.  One task sees the
     features of all samples, in the order of their ids' hashes; without samples the model
-    gives every text 0.5."""
+    gives every text the same score, below 0.05."""
 
     def features(batches):
         for batch in batches:
@@ -98,7 +100,7 @@ def fit(samples: DataFrame, passes: int = 3) -> SparseModel:
 
     rows = samples.select("text", "label", F.xxhash64("id").alias("place")).mapInArrow(features, "label int, place long, features binary")
     got = rows.groupBy().applyInArrow(learn, "features array<long>, weights array<double>, intercept double").first()
-    return SparseModel(np.array(got[0], np.int64), np.array(got[1]), got[2]) if got else SparseModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
+    return SparseModel(np.array(got[0], np.int64), np.array(got[1]), got[2]) if got else SparseModel(np.zeros(0, np.int64), np.zeros(0), UNTAUGHT)
 
 
 def score(docs: DataFrame, model: SparseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

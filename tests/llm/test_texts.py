@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from policylens.llm import pages, planes, quality, rollups, rules, segmentations, surrogates, toxicity
 from policylens.llm.text import U, blocks, scramble
 from policylens.llm.tokens import tokenizer_file
@@ -43,6 +44,13 @@ def test_held_out_accuracy(judged, score, label):
     assert right > 0.9
 
 
+@pytest.mark.parametrize("labels", [[], [(77, 1)]])
+def test_nothing_is_toxic_without_usable_labels(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "plain words"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_rules_keep_good_texts(judged):
     got = {r.doc_id: r for r in rules.quality_rules(judged.select("doc_id", "text"), judged.select("doc_id", "quality")).collect()}
     known = judged.where("quality is not null").collect()
