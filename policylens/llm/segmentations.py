@@ -193,9 +193,18 @@ def _best(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def log_inclusion(log_prob: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+    """Logarithm of the chance that a segmentation's perturbed value is above the largest one
+    left out; 0 where nothing was left out.  The chance itself is too small for a number in
+    texts of some hundred words."""
+    above = np.where(np.isfinite(left_out), log_prob - np.where(np.isfinite(left_out), left_out, 0), np.inf)
+    # For small chances, 1 - exp(-exp(x)) is exp(x).
+    return np.where(above < -30, above, np.log(-np.expm1(-np.exp(np.clip(above, -30, 50)))))
+
+
 def sample_block(block: Block, keys: np.ndarray, k: int, vocabulary: Vocabulary) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text at most ``k`` different segmentations as (pieces, log-probability,
-    chance of inclusion), likeliest after perturbation first."""
+    logarithm of the chance of inclusion), likeliest after perturbation first."""
     n = len(block.offsets) - 1
     sizes = np.diff(block.offsets)
     filled = np.flatnonzero(sizes)
@@ -296,8 +305,7 @@ def sample_block(block: Block, keys: np.ndarray, k: int, vocabulary: Vocabulary)
         done = np.concatenate([[0], np.cumsum(counts)])
         ids = pieces[np.repeat(sample["at"] - done[:-1], counts) + np.arange(done[-1])]
         log_prob = totals(sample["log_prob"], begin)
-        with np.errstate(over="ignore"):
-            included = np.where(np.isfinite(value), -np.expm1(-np.exp(np.minimum(log_prob - np.where(np.isfinite(value), value, 0), 50))), 1.0)
+        included = log_inclusion(log_prob, value)
         cuts = done[begin]
         for t in np.flatnonzero(cuts[1:] > cuts[:-1]):
             out[t].append((ids[cuts[t]:cuts[t + 1]], float(log_prob[t]), float(included[t])))
@@ -320,8 +328,8 @@ _decoders: dict = {}
 def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0, temperature: float = 2.0,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id and ``samples``, at most ``k`` different segmentations of
-    the text as structs of ``ids``, ``log_prob`` and ``inclusion`` (chance to be among the
-    sampled, given the value of the best one left out).
+    the text as structs of ``ids``, ``log_prob`` and ``log_inclusion`` (logarithm of the
+    chance to be among the sampled, given the value of the best one left out).
 
     ``temperature`` above 1 makes rare segmentations likelier.  Short texts can have fewer
     than ``k`` segmentations; null and empty texts have none.  Rows with the same id and text
@@ -329,7 +337,7 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model, temperature)
-        item = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())])
+        item = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())])
         for batch in batches:
             keys = np.array(batch.column("key")).view(U)
             for block in blocks(batch.column("text"), 1 << 19):
@@ -343,4 +351,4 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0,
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(block.first, n), pa.ListArray.from_arrays(ends, samples)], ["id", "samples"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"))
-    return rows.mapInArrow(run, with_id(docs, id_col, "samples array<struct<ids: array<int>, log_prob: double, inclusion: double>>")).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, with_id(docs, id_col, "samples array<struct<ids: array<int>, log_prob: double, log_inclusion: double>>")).withColumnRenamed("id", id_col)

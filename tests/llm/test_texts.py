@@ -99,6 +99,18 @@ def test_segmentations_are_distinct_and_decode(spark):
         assert len({tuple(s.ids) for s in row.samples}) == len(row.samples) and bool(row.samples) == bool(text)
 
 
+def test_inclusion_of_long_texts_is_usable():
+    pick = random.Random(4)
+    text = " ".join(pick.choice(["station", "morning", "under", "several", "windows"]) for _ in range(4000))
+    vocabulary = segmentations.Vocabulary(segmentations.piece_model(), 2.0)
+    for block in blocks(pa.array([text, "a"])):
+        long, short = segmentations.sample_block(block, scramble(np.arange(1, 3, dtype=U)), 2, vocabulary)
+        assert len(long) == 2 and all(math.isfinite(s[2]) and s[2] < -745 for s in long)
+        assert short and all(-745 < s[2] <= 0 for s in short)
+    got = segmentations.log_inclusion(np.array([-2.0, -2000.0, -1.0]), np.array([-1.0, 3.0, -np.inf]))
+    assert np.allclose(got, [math.log(1 - math.exp(-math.exp(-1))), -2003, 0])
+
+
 def test_samples_follow_their_probabilities():
     vocabulary, counts, chance, n = segmentations.Vocabulary(segmentations.piece_model(), 2.0), {}, {}, 0
     for block in blocks(pa.array(["in on"] * 8000)):
