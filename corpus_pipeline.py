@@ -23,10 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class.  Rows that share an
-    id count as one document and stay together."""
-    classes = overlap_join.near_duplicates(docs)
-    return docs.join(classes.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate class, with the smallest id.  Rows that share an id
+    are told apart by their text."""
+    rows = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    classes = overlap_join.near_duplicates(rows, id_col="key")
+    others = classes.where("component_id <> key").select("key").distinct()
+    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

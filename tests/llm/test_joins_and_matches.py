@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from policylens.llm.components import components
 from policylens.llm.decontaminate import benchmark_matches
 from policylens.llm.overlap_join import near_duplicates
@@ -67,6 +68,12 @@ def test_near_duplicates_of_nothing_and_of_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect()) == [(0, 7), (7, 7), (7, 7)]
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat(spark):
+    one, other = "a b c d e f", "u v w x y z"
+    docs = spark.createDataFrame([(1, one), (3, one), (3, other), (3, other), (None, other), (4, "")], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())) == [(1, one), (3, other), (4, "")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (5, 5)], "a long, b long")
     got = dict(map(tuple, components(links).collect()))
