@@ -82,14 +82,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column, max_rows:
     """Per document its ``doc_id`` and ``score``, the chance that it is good.
 
     Trusted positives are usable rows with quality 1, at most ``max_rows``; as many
-    documents without a label stand for web text.  The class prior is the share of good
+    of all documents, whatever their labels, stand for web text.  The class prior is the share of good
     rows among all usable labels.  Null and empty texts are scored as texts without
     words.  Only the text is an input of the score.
     """
     known = usable & F.col("quality").isNotNull()
     prior = labels.where(known).agg(F.avg(F.col("quality").cast("double"))).first()[0]
     positive = labelled_texts(docs, labels, "quality", usable & (F.col("quality") == 1), max_rows)
-    unlabelled = (docs.select(F.col("doc_id").alias("id")).where("id is not null").join(labels.select(F.col("doc_id").alias("id")), "id", "left_anti")
+    unlabelled = (docs.select(F.col("doc_id").alias("id")).where("id is not null")
                   .orderBy(F.xxhash64("id"), "id").limit(max_rows))
     unlabelled = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(unlabelled), "id")
     # Both samples are bounded by max_rows, with a few numbers a row.

@@ -51,6 +51,12 @@ def test_nothing_is_toxic_without_usable_labels(spark, tmp_path, labels):
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 2
 
 
+def test_quality_is_learnt_when_all_texts_have_labels(judged):
+    known = judged.where("quality is not null")
+    got = quality.quality_scores(known.select("doc_id", "text"), known.select("doc_id", "quality"), F.lit(True)).join(known, "doc_id")
+    assert got.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("double"))).first()[0] > 0.9
+
+
 def test_rules_keep_good_texts(judged):
     got = {r.doc_id: r for r in rules.quality_rules(judged.select("doc_id", "text"), judged.select("doc_id", "quality")).collect()}
     known = judged.where("quality is not null").collect()
