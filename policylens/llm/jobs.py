@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.config import scratch_path
-from policylens.llm import decontaminate, overlap_join, planes, quality, rules, segmentations, surrogates, toxicity
+from policylens.llm import collocations, decontaminate, overlap_join, packing, planes, quality, rules, segmentations, surrogates, toxicity
 from policylens.llm.labelled import fold
 from policylens.llm.tokens import tokenizer_file
 
 END_OF_DOCUMENT = 2
 SAMPLES = 2
+SEQUENCE_IDS = 2048
+SEPARATOR = 0
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -77,3 +79,16 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document: ``doc_id``, ``n_shingles``, ``component_id``."""
     return overlap_join.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 token ids: ``doc_id``, ``piece``,
+    ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``."""
+    pieces = packing.token_pieces(table(spark, sf_dir, "documents"), tokenizer_file(), SEPARATOR, SEQUENCE_IDS, digest_only=True)
+    return packing.pack_pieces(pieces, SEQUENCE_IDS).drop("row")
+
+
+def collocations_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language: ``lang``, ``rank``, ``phrase``, ``a``,
+    ``l``, ``r``, ``n``, ``score``."""
+    return collocations.collocations(table(spark, sf_dir, "documents"))

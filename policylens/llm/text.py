@@ -117,14 +117,19 @@ def spans(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def running_sums(data: np.ndarray) -> np.ndarray:
-    """What ``hashes`` needs to read the hash of any stretch of ``data``."""
-    powers, _ = _powers_up_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, U)
-    np.cumsum(_byte_codes[data] * powers[:len(data)], out=sums[1:])
+def prefix_polynomials(codes: np.ndarray) -> np.ndarray:
+    """What ``hashes`` needs to read the hash of any stretch of ``codes``."""
+    powers, _ = _powers_up_to(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, U)
+    np.cumsum(codes * powers[:len(codes)], out=sums[1:])
     return sums
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix polynomials of bytes."""
+    return prefix_polynomials(_byte_codes[data])
+
+
 def hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return scramble((sums[ends] - sums[starts]) * _powers_up_to(len(sums))[1][starts])
 
@@ -134,43 +139,6 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes(running_sums(data), starts, ends)
 
 
-@dataclass
-class Words:
-    """Words of a block: hashes, byte spans, and the first word of every text
-    (with one more entry for the end)."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    first: np.ndarray
-
-    @property
-    def counts(self) -> np.ndarray:
-        return np.diff(self.first)
-
-
-def spans(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of marked bytes; a run never crosses texts."""
-    n = len(member)
-    opens = np.zeros(n + 1, bool)
-    opens[offsets] = True
-    starts = member & opens[:-1]
-    starts[1:] |= member[1:] & ~member[:-1]
-    ends = member & opens[1:]
-    ends[:-1] |= member[:-1] & ~member[1:]
-    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
-
-
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of every span."""
-    if len(data) == 0:
-        return np.zeros(0, U)
-    powers, inverse = _powers_up_to(len(data))
-    sums = np.zeros(len(data) + 1, U)
-    np.cumsum(_byte_codes[data] * powers[:len(data)], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * inverse[starts])
-
-
 def words(block: Block, letters: np.ndarray = SPACED, fold: bool = True) -> Words:
     """All words of a block: runs of the bytes that ``letters`` marks."""
     if len(block.data) == 0:
