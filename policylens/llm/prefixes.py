@@ -43,11 +43,15 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", "turn", F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text).cast("binary"))).alias("id"),
         F.octet_length(text).cast("long").alias("size"))
-    everyone = said.select("conv_id") if conversations is None else said.select("conv_id").unionByName(conversations.where("conv_id IS NOT NULL").select("conv_id"))
-    roots = everyone.distinct().select("conv_id", F.lit(None).cast(turns.schema["turn"].dataType).alias("turn"), F.lit(None).cast("binary").alias("id"),
+    # Rows of several tables are dealt out by an explicit repartition: Spark 4.1 can take a
+    # union for already dealt out when one of its tables was joined on another key.
+    everyone = said.select("conv_id").distinct()
+    if conversations is not None:
+        everyone = everyone.unionByName(conversations.where("conv_id IS NOT NULL").select("conv_id").distinct()).repartition("conv_id").distinct()
+    roots = everyone.select("conv_id", F.lit(None).cast(turns.schema["turn"].dataType).alias("turn"), F.lit(None).cast("binary").alias("id"),
                                        F.lit(0).cast("long").alias("size"))
     by_turn = Window.partitionBy("conv_id").orderBy(F.col("id").isNotNull(), F.col("turn").asc_nulls_first(), "id")
-    numbered = said.unionByName(roots).select("*", (F.row_number().over(by_turn) - 1).cast("long").alias("depth"))
+    numbered = said.unionByName(roots).repartition("conv_id").select("*", (F.row_number().over(by_turn) - 1).cast("long").alias("depth"))
 
     def path(salt: int):
         return F.sum(F.when(F.col("id").isNotNull(), F.xxhash64(F.lit(salt), "depth", "id")).otherwise(F.lit(0)).cast("decimal(20,0)")).over(
