@@ -25,8 +25,8 @@ from policylens.llm.text import FOLD, Block, blocks, hash_spans, hashes, prefix_
 
 LONGEST = 3
 #: Fingerprints counted together in a task, and text whose fingerprints make up one shard.
-CHUNK_GRAMS = 6_000_000
-SHARD_BYTES = 24 << 20
+CHUNK_GRAMS = 3_000_000
+SHARD_BYTES = 16 << 20
 #: Phrases checked against the text in one pass.
 CHECKED_PHRASES = 200_000
 
@@ -121,10 +121,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
                 used = np.flatnonzero(found.n_words)
                 nothing = np.zeros(len(used), np.int64)
                 held.append([np.concatenate([found.prints, cut(scramble(languages[used]), bits)]),
-                             np.concatenate([found.text, used]) + texts_held,
-                             np.concatenate([found.starts - block.offsets[found.text], nothing]),
-                             np.concatenate([found.ends - found.starts, nothing]),
-                             np.concatenate([np.ones(len(found.prints), np.int64), found.n_words[used]])])
+                             *(np.concatenate(pair).astype(np.uint32) for pair in (
+                                 (found.text + texts_held, used + texts_held), (found.starts - block.offsets[found.text], nothing),
+                                 (found.ends - found.starts, nothing), (np.ones(len(found.prints), np.uint32), found.n_words[used])))])
                 keys.append(key[rows])
                 grams, texts_held = grams + len(held[-1][0]), texts_held + len(languages)
                 if grams >= CHUNK_GRAMS:

@@ -18,6 +18,11 @@ def brute_force(rows, top, min_count, inside):
             words = re.findall("[^\x20\x09]+", piece)
             totals[lang] += len(words)
             counts.update((lang, *words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    longer = collections.defaultdict(int)
+    for (lang, *words), n in counts.items():
+        if len(words) == 3 and n >= min_count:
+            for inner in (words[:2], words[1:]):
+                longer[lang, *inner] = max(longer[lang, *inner], n)
     found = collections.defaultdict(list)
     for (lang, *words), a in counts.items():
         if len(words) < 2 or a < min_count:
@@ -27,8 +32,7 @@ def brute_force(rows, top, min_count, inside):
             left, right = counts[lang, *words[:k]], counts[lang, *words[k:]]
             cuts.append((1000000 * a * a // (left * right), k, left, right))
         score, _, left, right = min(cuts)
-        longer = [n for (other, *w), n in counts.items() if other == lang and len(w) == 3 > len(words) and words in (w[:2], w[1:]) and n >= min_count]
-        if not any(100 * n >= inside * a for n in longer):
+        if len(words) == 3 or 100 * longer[lang, *words] < inside * a:
             found[lang].append((-score, -a, " ".join(words).encode(), left, right))
     return {(lang, rank, phrase.decode(), -a, left, right, totals[lang], -score) for lang, rows in found.items()
             for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:top], start=1)}
