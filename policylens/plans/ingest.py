@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from policylens.config import remove_own_folder, table_path
 from policylens.operators.curate import (
+    DELIVERY_ORDER,
     PRICE_COLUMNS,
     clean_index_levels,
     clean_policy_rates,
@@ -116,21 +117,26 @@ def write_partitioned_prices(curated: DataFrame, path: str) -> None:
 PARTITIONED_PRICES = T.StructType(DAILY_PRICES.fields + [T.StructField(PARTITION, T.StringType())])
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """The partitioned curated table with its partition column kept as text."""
-    return spark.read.schema(PARTITIONED_PRICES).parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType = PARTITIONED_PRICES) -> DataFrame:
+    """A table stored by trade month, by default curated prices, with its partition column
+    kept as text."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path).select(*PRICE_COLUMNS)
 
 
-def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_deliveries(target: DataFrame, batch: DataFrame, any_order: bool = False) -> DataFrame:
     """For each (security_id, trade_date) keep the target row unless the batch's
-    chosen row was received later or the target has none."""
+    chosen row was received later or the target has none.
+
+    With ``any_order``, rows received at the same time are compared by their values, as
+    within one batch, so that it doesn't matter how rows are split into batches."""
     tagged = (target.select(*PRICE_COLUMNS, F.lit(0).alias("_src"))
               .unionByName(batch.select(*PRICE_COLUMNS, F.lit(1).alias("_src"))))
-    w = Window.partitionBy("security_id", "trade_date").orderBy(F.col("received_at").desc(), F.col("_src").asc())
+    order = DELIVERY_ORDER if any_order else DELIVERY_ORDER[:1]
+    w = Window.partitionBy("security_id", "trade_date").orderBy(*[F.col(c).desc_nulls_last() for c in order], F.col("_src").asc())
     return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*PRICE_COLUMNS)
 
 
@@ -151,33 +157,33 @@ def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, q
     return read_partitioned_prices(spark, target_path)
 
 
-def _merges(target_path: str) -> str:
+def merges_folder(target_path: str) -> str:
     """Where merges into a table keep the months they are about to replace."""
     return f"{target_path}.merges/policylens-scratch"
 
 
-def _replace_months(spark: SparkSession, staging: str, target_path: str) -> None:
+def replace_months(spark: SparkSession, staging: str, target_path: str, schema: T.StructType = PARTITIONED_PRICES) -> None:
     """Put staged months in place of the table's, then mark the staging folder as applied."""
-    (read_partitioned(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (read_partitioned(spark, staging, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(target_path))
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging, "_APPLIED")
     done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
 
 
-def finish_interrupted_merge(spark: SparkSession, target_path: str) -> None:
+def finish_interrupted_merge(spark: SparkSession, target_path: str, schema: T.StructType = PARTITIONED_PRICES) -> None:
     """Replacing a month removes its old files before the new ones are in place.  If a
     process ended in between, its staged months are complete but not marked as applied;
     they are put in place now, before anything else is merged."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path(_merges(target_path))
+    root = path(merges_folder(target_path))
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for status in files.listStatus(root) if files.exists(root) else []:
         folder = status.getPath()
         if files.exists(path(folder, "_SUCCESS")) and not files.exists(path(folder, "_APPLIED")):
-            _replace_months(spark, folder.toString(), target_path)
+            replace_months(spark, folder.toString(), target_path, schema)
 
 
-def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame) -> tuple[DataFrame, str]:
+def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame, any_order: bool = False) -> tuple[DataFrame, str]:
     """Merge chosen rows (one per key) into the partitioned curated table.
 
     Returns the post-merge rows of the keys the batch touched, read from the
@@ -187,11 +193,11 @@ def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame)
     chosen = chosen.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     months = chosen.select(PARTITION).distinct()
     current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
-    merged = merge_deliveries(current, chosen).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
-    staging = f"{_merges(target_path)}/{uuid.uuid4().hex}"
+    merged = merge_deliveries(current, chosen, any_order).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
+    staging = f"{merges_folder(target_path)}/{uuid.uuid4().hex}"
     _by_month_and_security(merged).write.partitionBy(PARTITION).parquet(staging)
     staged = read_partitioned(spark, staging)
-    _replace_months(spark, staging, target_path)
+    replace_months(spark, staging, target_path)
     touched = staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
                           how="left_semi").select(*PRICE_COLUMNS)
     return touched, staging

@@ -6,7 +6,8 @@ micro-batch goes through ``foreachBatch``:
 1. invalid rows are written to the quarantine table, one partition per batch
    id (a replayed batch overwrites its own partition);
 2. the batch's chosen deliveries are merged into the curated table, rewriting
-   only the trade months they touch (see ``merge_into_curated``);
+   only the trade months they touch (see ``merge_into_curated``); rows received at the
+   same time are chosen by their values, whichever batch brought them;
 3. the latest-close snapshot is updated from the previous snapshot and the
    merged rows of the batch: the two latest dates of a security after the merge
    are among its two previous latest dates and the batch's dates, because rows
@@ -37,6 +38,7 @@ from policylens.functions.numeric import pct_change
 from policylens.operators.curate import latest_delivery, validate_prices
 from policylens.plans.ingest import PARTITION, merge_into_curated, read_partitioned, read_partitioned_prices
 from policylens.sources.schemas import DAILY_PRICES
+from policylens.streaming.state import committed_state, exists, slot, state_before
 
 SNAPSHOT_COLUMNS = ["security_id", "latest_date", "close", "prev_date", "prev_close", "change_pct"]
 MONTHLY_COLUMNS = ["security_id", "year_month", "avg_close", "avg_daily_return", "volatility", "min_close",
@@ -82,36 +84,6 @@ def price_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 1
                  .parquet(landing))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _slot(root: str, batch_id: int) -> str:
-    return f"{root}/slot={batch_id % 2}"
-
-
-def _state_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """The state table as the previous batch left it; empty before the first batch."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_slot(root, batch_id - 1))
-
-
-def _committed_state(spark: SparkSession, paths: PriceStreamPaths, root: str) -> DataFrame:
-    """The state table of the last batch that the stream's checkpoint lists as committed.
-    Read it while the stream is stopped: the batch after the next one replaces it."""
-    commits, fs = _fs(spark, f"{paths.checkpoint}/commits")
-    names = [status.getPath().getName() for status in fs.listStatus(commits)]
-    return spark.read.parquet(_slot(root, max(int(name) for name in names if name.isdigit())))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def update_snapshot(old: DataFrame, touched: DataFrame) -> DataFrame:
     """New snapshot rows: per security the two latest of its previous two dates
     and its touched (post-merge) rows, the touched value winning on equal dates."""
@@ -178,15 +150,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
     (quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.quarantine))
     chosen = latest_delivery(valid)
-    if not _exists(spark, paths.curated):
+    if not exists(spark, paths.curated):
         empty = spark.createDataFrame([], DAILY_PRICES).withColumn(PARTITION, F.lit("").cast("string"))
         empty.write.mode("overwrite").partitionBy(PARTITION).parquet(paths.curated)
-    touched, staging = merge_into_curated(spark, paths.curated, chosen)
-    snapshot = update_snapshot(_state_before(spark, paths.snapshot, batch_id, SNAPSHOT_STATE), touched)
-    snapshot.write.mode("overwrite").parquet(_slot(paths.snapshot, batch_id))
+    touched, staging = merge_into_curated(spark, paths.curated, chosen, any_order=True)
+    snapshot = update_snapshot(state_before(spark, paths.snapshot, batch_id, SNAPSHOT_STATE), touched)
+    snapshot.write.mode("overwrite").parquet(slot(paths.snapshot, batch_id))
     monthly = update_monthly(read_partitioned(spark, paths.curated),
-                             _state_before(spark, paths.monthly, batch_id, MONTHLY_STATE), touched)
-    monthly.write.mode("overwrite").parquet(_slot(paths.monthly, batch_id))
+                             state_before(spark, paths.monthly, batch_id, MONTHLY_STATE), touched)
+    monthly.write.mode("overwrite").parquet(slot(paths.monthly, batch_id))
     remove_own_folder(spark, staging)
 
 
@@ -207,8 +179,8 @@ def curated_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
 
 
 def snapshot_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
-    return _committed_state(spark, paths, paths.snapshot).select(*SNAPSHOT_COLUMNS)
+    return committed_state(spark, paths.checkpoint, paths.snapshot).select(*SNAPSHOT_COLUMNS)
 
 
 def monthly_table(spark: SparkSession, paths: PriceStreamPaths) -> DataFrame:
-    return _committed_state(spark, paths, paths.monthly).select(*MONTHLY_COLUMNS)
+    return committed_state(spark, paths.checkpoint, paths.monthly).select(*MONTHLY_COLUMNS)
