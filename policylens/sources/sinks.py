@@ -45,3 +45,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     restart can reuse them."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition``, replacing only the partitions
+    that it has rows for."""
+    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition).parquet(path))
