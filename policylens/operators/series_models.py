@@ -129,26 +129,31 @@ def fit_conditional_variance(squares: np.ndarray) -> np.ndarray:
     coarse = np.stack([a.ravel() for a in np.meshgrid(*axes, indexing="ij")], axis=1)
     values = np.concatenate([likelihoods(squares, part) for part in np.array_split(coarse, 12)])
     around = np.stack([a.ravel() for a in np.meshgrid(*[[-1.0, 0.0, 1.0]] * 3, indexing="ij")], axis=1)
-    best, best_value = None, -np.inf
     starts: list[np.ndarray] = []
     for k in np.argsort(-values):
-        if all(np.abs((coarse[k] - s) / (high - low)).max() > 0.2 for s in starts):
+        if all(np.abs((coarse[k] - s) / (high - low)).max() > 0.12 for s in starts):
             starts.append(coarse[k])
-        if len(starts) == 4:
+        if len(starts) == 10:
             break
-    for point in starts:
-        reach = np.array([1.0, 0.9, 0.15])
-        while reach[0] > 1e-4:
-            near = np.clip(point + around * reach, low, high)
+
+    def climb(point: np.ndarray, reach: float, until: float) -> tuple[float, np.ndarray]:
+        value = -np.inf
+        while reach > until:
+            near = np.clip(point + around * (reach * np.array([1.0, 0.9, 0.15])), low, high)
             found = likelihoods(squares, near)
             k = int(found.argmax())
-            if found[k] > found[13] + 1e-9:
+            if found[k] > found[13] + 1e-6:
                 point = near[k]
             else:
                 reach = reach / 2
-            if found[k] > best_value:
-                best, best_value = near[k], found[k]
-    return best
+            value = found[k]
+        return value, point
+
+    # Several tops can be almost equally high: each that might be the highest is followed up.
+    tops = sorted((climb(point, 1.0, 0.1) for point in starts), key=lambda found: -found[0])
+    close = [point for k, (value, point) in enumerate(tops) if value > tops[0][0] - 3
+             and all(np.abs((point - other) / (high - low)).max() > 0.02 for _, other in tops[:k])]
+    return max((climb(point, 0.1, 5e-4) for point in close), key=lambda found: found[0])[1]
 
 
 def volatility_forecasts(returns: DataFrame, min_returns: int = 250) -> DataFrame:
@@ -165,7 +170,10 @@ def volatility_forecasts(returns: DataFrame, min_returns: int = 250) -> DataFram
         return {"n": np.array([len(values)]), "last_date": np.array([len(values) - 1]), "omega": omega, "alpha": alpha, "beta": beta,
                 "log_likelihood": likelihoods(squares, point), "next_volatility": np.sqrt(h[-1:])}
 
-    return per_series(returns.where("daily_return IS NOT NULL"), "security_id", "trade_date", ["daily_return"],
+    # Fitting takes far longer than reading: deal the securities out to all tasks, however few bytes they have.
+    known = returns.where("daily_return IS NOT NULL").select("security_id", "trade_date", "daily_return")
+    spread = known.repartition(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), "security_id")
+    return per_series(spread, "security_id", "trade_date", ["daily_return"],
                       "security_id bigint, n bigint, last_date date, omega double, alpha double, beta double, log_likelihood double, next_volatility double", fit)
 
 
