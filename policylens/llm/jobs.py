@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.config import scratch_path
-from policylens.llm import collocations, decontaminate, overlap_join, packing, planes, quality, rules, segmentations, surrogates, toxicity
+from policylens.llm import collocations, decontaminate, overlap_join, packing, pages, planes, quality, rules, segmentations, surrogates, toxicity
 from policylens.llm.labelled import fold
+from policylens.llm.layouts import annotated_pages
 from policylens.llm.tokens import tokenizer_file
 
 END_OF_DOCUMENT = 2
@@ -63,6 +64,12 @@ def rules_for_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rules.quality_rules(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
 
 
+def main_text_of_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``."""
+    found = table(spark, sf_dir, "pages")
+    return pages.extract_main_text(found, annotated_pages(found))
+
+
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with their personal data replaced, and ``n_entities``."""
     return surrogates.with_surrogates(table(spark, sf_dir, "documents"), surrogate_key(spark))

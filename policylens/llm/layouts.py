@@ -1,8 +1,8 @@
-"""Annotated pages for the main-text job.
+"""Annotated pages for training the main-text model.
 
-The table of pages has no labels, so training pages are laid out here: words of a few
-hundred pages are dressed in many kinds of layout, and every part is marked as main text or
-not.  The annotations are therefore made up; the pages that the job then reads are not.
+Pages come without labels, so training pages are laid out here: words of a few hundred of
+them are dressed in many kinds of layout, and every part is marked as main text or not.
+The annotations are therefore made up; the pages that are read afterwards are not.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import html
 import random
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policylens.llm import pages
 
@@ -23,7 +24,10 @@ _REST = ["<nav>", "<header>", "<footer>", "<aside>", '<div class="ad">', '<div c
          '<div class="menu">', '<ul class="nav-list">', '<div class="navigation">', '<div class="breadcrumbs">', '<div class="comments">', '<section id="comments">',
          '<div class="comment">', '<ol class="comment-list">', '<div class="replies">', '<form>', '<form class="login">', '<form class="search">', '<div class="newsletter subscribe">', '<div class="related">',
          '<div class="share social">', '<div class="footer">', '<div id="footer">', '<div class="copyright">', '<div class="header">', '<div id="header">', '<div class="widget">',
-         '<div class="topbar">', '<div class="popup modal">', '<div role="navigation">', '<div role="complementary">', '<section class="comments">', '<aside class="sidebar">']
+         '<div class="topbar">', '<div class="popup modal">', '<div role="navigation">', '<div role="complementary">', '<section class="comments">', '<aside class="sidebar">',
+         '<div class="discussion">', '<div class="responses">', '<section class="reader-feedback">', '<div id="respond">', '<div class="thread">']
+#: Parts that often stand within an article without belonging to its text.
+_ASIDES = ["<aside>", "<aside>", '<aside class="box">', '<div class="related">', '<div class="ad">', '<div class="share">', "<nav>", "<form>", '<div class="newsletter">']
 
 
 def lay_out(page_id: int, source: str) -> str:
@@ -40,8 +44,8 @@ def lay_out(page_id: int, source: str) -> str:
         name = re.match(r"<(\w+)", tag)[1]
         return f'{tag[:-1]} {pages.MARK}="{main}">{inside}</{name}>'
 
-    def rest() -> str:
-        tag = pick.choice(_REST)
+    def rest(tags: list[str] = _REST) -> str:
+        tag = pick.choice(tags)
         kind = pick.random()
         if "comment" in tag or "repl" in tag or kind < 0.4:
             inside = "".join(f"<p>{text(60)}</p>" for _ in range(pick.randint(1, 5)))
@@ -54,10 +58,10 @@ def lay_out(page_id: int, source: str) -> str:
         return wrapped(tag, 0, inside)
 
     body = [pick.choice(["<h1>{}</h1>", "<h2>{}</h2>", "<header><h1>{}</h1></header>", "{}"]).format(text(12))]
-    for _ in range(pick.randint(1, 10)):
-        shape = pick.random()
-        body.append(f"<p>{text(90)}</p>" if shape < 0.7 else f"<p><b>{text(40)}<br>" if shape < 0.75 else f"<h2>{text(8)}</h2>" if shape < 0.82 else
-                    f"<ul><li>{text(20)}</li><li>{text(20)}</li></ul>" if shape < 0.88 else f"<blockquote>{text(40)}</blockquote>" if shape < 0.92 else rest() if shape < 0.97 else f"<div>{text(60)}</div>")
+    shapes = [lambda: f"<p>{text(90)}</p>", lambda: f"<p><b>{text(40)}<br>", lambda: f"<h2>{text(8)}</h2>", lambda: f"<ul><li>{text(20)}</li><li>{text(20)}</li></ul>",
+              lambda: f"<blockquote>{text(40)}</blockquote>", lambda: f"<div>{text(60)}</div>", lambda: rest(_ASIDES)]
+    for shape in pick.choices(shapes, [60, 4, 6, 5, 4, 3, 18], k=pick.randint(1, 10)):
+        body.append(shape())
     main = wrapped(pick.choice(_MAIN), 1, "".join(body))
     around = [rest() for _ in range(pick.randint(1, 7))]
     cut = pick.randint(0, len(around))
@@ -66,15 +70,12 @@ def lay_out(page_id: int, source: str) -> str:
 
 
 def annotated_pages(table: DataFrame) -> DataFrame:
+    """``html`` of marked training pages, made from at most ``SOURCE_PAGES`` rows of a table of
+    pages (``page_id``, ``html``)."""
     def run(frames):
         for frame in frames:
             yield frame.assign(html=[lay_out(k, page) for k, page in zip(frame.page_id, frame.html, strict=True)])[["html"]]
 
-    chosen = table.where("page_id is not null and html is not null").select("page_id", "html").limit(SOURCE_PAGES)
+    # The same pages whatever the layout of the files.
+    chosen = table.where("page_id is not null and html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(SOURCE_PAGES)
     return chosen.mapInPandas(run, "html string")
-
-
-def main_text_of_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``."""
-    table = spark.read.parquet(f"{sf_dir}/pages.parquet")
-    return pages.extract_main_text(table, annotated_pages(table))

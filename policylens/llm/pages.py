@@ -90,6 +90,11 @@ def leaves(page: str) -> list[Leaf]:
         stack.append((tag, (*stack[-1][1], tag, *("." + w for w in named)), int(marked[1]) if marked else stack[-1][2]))
     parts.append(page[done:])
     flush()
+    # Whatever the author calls the rest: where a page names its article, the rest is outside.
+    within = [not {"article", "main"}.isdisjoint(leaf.path) for leaf in out]
+    if any(within):
+        for leaf, inside in zip(out, within, strict=True):
+            leaf.path = (*leaf.path, ".=inside" if inside else ".=outside")
     return out
 
 

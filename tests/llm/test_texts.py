@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from policylens.llm import pages, planes, quality, rollups, rules, segmentations, surrogates, toxicity
+from policylens.llm import layouts, pages, planes, quality, rollups, rules, segmentations, surrogates, toxicity
 from policylens.llm.text import U, blocks, scramble
 from policylens.llm.tokens import tokenizer_file
 
@@ -170,3 +170,20 @@ def test_main_text_of_pages(spark):
     rows = spark.createDataFrame([(1, "u", page, 0), (2, None, None, 0), (None, "u", "", 0)], "page_id long, url string, html string, text int")
     got = {r.page_id: (r.text, r.n_chars) for r in pages.extract_main_text(rows, annotated).collect()}
     assert got == {1: ("A & B\none two three four\nfive.", 30), 2: ("", 0), None: ("", 0)}
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><p>Main one.</p><aside><p>Related stories here</p></aside><p>Main two, which is somewhat longer.</p></article>", "Main one.\nMain two, which is somewhat longer."),
+    ("<body><article><h1>Title</h1><p>All of the story is told here.</p></article><div class='zqx'><p>I liked this one.</p><p>So did I, very much.</p></div></body>",
+     "Title\nAll of the story is told here."),
+    ("<main><div class='vlkj'><p>First part of the text.</p><form><label>Mail</label><button>Send</button></form><p>Last part of the text.</p></div></main><div class='discussion'><p>Not true!</p></div>",
+     "First part of the text.\nLast part of the text."),
+])
+def test_parts_that_do_not_belong_to_an_article(page, text, trained_field):
+    assert pages.main_text(page, trained_field, {}) == text
+
+
+@pytest.fixture(scope="module")
+def trained_field():
+    words = "The rate fell again in spring, and prices followed it down. Nobody was surprised by that. " * 4
+    return pages.fit([layouts.lay_out(k, f"<p>{words}</p>") for k in range(400)])
