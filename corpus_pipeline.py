@@ -25,10 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each near-duplicate class, with the smallest id.  Rows that share an id
     are told apart by their text."""
-    rows = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
     classes = overlap_join.near_duplicates(rows, id_col="key")
     others = classes.where("component_id <> key").select("key").distinct()
-    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select(docs.columns)
+    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    changed = surrogates.with_surrogates(docs, jobs.surrogate_key(spark))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = surrogates.with_surrogates(docs.select(F.struct("*").alias("row"), "text"), jobs.surrogate_key(spark))
+    new = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return changed.select(new.alias("row")).select("row.*").select(docs.columns)
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

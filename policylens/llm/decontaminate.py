@@ -23,12 +23,14 @@ WINDOW_WORDS = 13
 PERCENT_HIT = 5
 #: Benchmark text searched for in one pass over a block; more text takes more passes.
 PASS_BYTES = 8 << 20
+LONGEST = (("longest", "long"), ("longest_item", "string"), ("longest_start", "long"), ("longest_item_start", "long"))
 
 
 @dataclass
 class Suffixes:
     """Benchmark windows: the vocabulary, each distinct window's words (numbered from 1,
-    with 0 after its end), its length, and the items that hold it."""
+    with 0 after its end), its length, and the items that hold it.  ``places`` lists where:
+    item (by its number in ``ids``) and first word, window by window from ``first_place``."""
 
     vocabulary: np.ndarray
     rows: np.ndarray
@@ -36,24 +38,29 @@ class Suffixes:
     items: list[list[str]]
     pairs: np.ndarray
     singles: np.ndarray
+    ids: list[str]
+    places: np.ndarray
+    first_place: np.ndarray
 
     @staticmethod
     def of(ids: list[str], texts: list[str], size: int) -> Suffixes:
-        held: dict[tuple, dict[str, None]] = {}
+        held: dict[tuple, list[tuple[int, int]]] = {}
         for block in blocks(pa.array(texts, pa.string())):
             found = words(block, ALPHANUMERIC)
             for k, (a, b) in enumerate(zip(found.first, found.first[1:], strict=False)):
                 own = found.hashes[a:b].tolist()
                 for i in range(max(1, len(own) - size + 1) if own else 0):
-                    held.setdefault(tuple(own[i:i + size]), {})[ids[block.first + k]] = None
+                    held.setdefault(tuple(own[i:i + size]), []).append((block.first + k, i))
         lengths = np.array([len(w) for w in held], np.int64)
         vocabulary = np.unique(np.array([h for w in held for h in w], U))
         rows = np.zeros((len(held), size), np.int64)
         for k, w in enumerate(held):
             rows[k, :len(w)] = np.searchsorted(vocabulary, np.array(w, U)) + 1
         two = lengths > 1
-        return Suffixes(vocabulary, rows, lengths, [list(v) for v in held.values()], np.unique(rows[two, 0] << 32 | rows[two, 1]) if size > 1 else rows[:0, 0],
-                        np.unique(rows[~two, 0]))
+        places = np.array([p for own in held.values() for p in own], np.int64).reshape(-1, 2)
+        return Suffixes(vocabulary, rows, lengths, [sorted({ids[k] for k, _ in own}) for own in held.values()],
+                        np.unique(rows[two, 0] << 32 | rows[two, 1]) if size > 1 else rows[:0, 0], np.unique(rows[~two, 0]),
+                        ids, places, np.cumsum([0] + [len(own) for own in held.values()]))
 
 
 def _inside(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -104,10 +111,35 @@ def search(found: Words, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray, np.n
     return window, suffixes[place], wanted.lengths[window]
 
 
+def longest_matches(window: np.ndarray, start: np.ndarray, text: np.ndarray, wanted: Suffixes) -> dict[int, tuple[int, str, int, int]]:
+    """The longest verbatim match of every text that has one: its words, the item, and its
+    first word in the block and in the item.
+
+    Windows make up one match where each begins a word after the last, in the text as in the
+    item.  Of equally long matches the first in the text counts, then the smallest item id."""
+    n = np.diff(wanted.first_place)[window]
+    at = np.repeat(wanted.first_place[window] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    item, place = wanted.places[at].T
+    text, start, size = np.repeat(text, n), np.repeat(start, n), np.repeat(wanted.lengths[window], n)
+    order = np.lexsort((start, start - place, item, text))
+    text, start, size, item, place = text[order], start[order], size[order], item[order], place[order]
+    goes_on = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(start) == 1) & (np.diff(place) == 1)
+    first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    last = np.append(first[1:], len(text)) - 1
+    found: dict[int, tuple[int, str, int, int]] = {}
+    for k, words_, i, s, p in zip(text[first].tolist(), (start[last] + size[last] - start[first]).tolist(), item[first].tolist(),
+                                  start[first].tolist(), place[first].tolist(), strict=True):
+        if k not in found or (-words_, s, wanted.ids[i], p) < (-found[k][0], found[k][2], *found[k][1::2]):
+            found[k] = (words_, wanted.ids[i], s, p)
+    return found
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                       window_words: int = WINDOW_WORDS, percent: int = PERCENT_HIT, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Per row of ``docs``: ``n_words``, ``n_hit`` (words inside an occurrence of a
-    benchmark window), ``longest`` (words of the longest verbatim match), ``items``
+    benchmark window), ``longest`` (words of the longest verbatim match), ``longest_item``, ``longest_start``
+    and ``longest_item_start`` (its item, and its first word in the text and in the item,
+    from 0; null without a match), ``items``
     (sorted ids, as text, of the items with an occurring window) and ``contaminated``
     (hit words make up ``percent`` of the text).
 
@@ -119,13 +151,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     The benchmark is broadcast in portions of ``pass_bytes``; a larger one takes as many
     passes over the rows, each adding to the hits of the one before.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"),
+                       *[F.lit(None).cast(kind).alias(name) for name, kind in LONGEST])
     item = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("id"), "text")
 
     def one_pass(rows: DataFrame, portion: list) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(Suffixes.of([r.id for r in portion], [r.text for r in portion], window_words))
 
-        def of_block(block: Block, hits: list, items: list):
+        def of_block(block: Block, hits: list, items: list, *longest: list):
             found, n = words(block, ALPHANUMERIC), len(block.offsets) - 1
             window, start, length = search(found, shared.value)
             marks = np.zeros(len(found.hashes) + 1, np.int64)
@@ -139,27 +172,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                 if hits[k] is not None:
                     a, b = found.first[k], found.first[k + 1]
                     hit[a:b] |= np.unpackbits(np.frombuffer(hits[k], np.uint8), count=b - a).astype(bool)
-            n_hit, longest = totals(hit, found.first), np.zeros(n, np.int64)
+            n_hit = totals(hit, found.first)
             for k in np.flatnonzero(n_hit):
-                own = hit[found.first[k]:found.first[k + 1]]
-                edges = np.flatnonzero(np.diff(own, prepend=False, append=False))
-                longest[k] = (edges[1::2] - edges[::2]).max()
-                hits[k] = np.packbits(own).tobytes()
-            return found.counts, n_hit, longest, hits, [sorted(set(x)) for x in items]
+                hits[k] = np.packbits(hit[found.first[k]:found.first[k + 1]]).tobytes()
+            best = list(zip(*longest, strict=True))
+            if len(start):
+                for k, (length, item, s, p) in longest_matches(window, start, texts, shared.value).items():
+                    now, before = (length, item, s - int(found.first[k]), p), best[k]
+                    if not before[0] or (-now[0], now[2], now[1], now[3]) < (-before[0], before[2], before[1], before[3]):
+                        best[k] = now
+            return found.counts, n_hit, hits, [sorted(set(x)) for x in items], *([b[c] for b in best] for c in range(4))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 done = []
                 for block in blocks(batch.column("text")):
                     n = len(block.offsets) - 1
-                    done.append(of_block(block, batch.column("hit").slice(block.first, n).to_pylist(), batch.column("items").slice(block.first, n).to_pylist()))
+                    carried = ["hit", "items", *(name for name, _ in LONGEST)]
+                    done.append(of_block(block, *(batch.column(name).slice(block.first, n).to_pylist() for name in carried)))
                 if done:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.string()))
+                    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.string()), pa.int64(), pa.string(), pa.int64(), pa.int64())
                     columns = [pa.concat_arrays([pa.array(part[k], kind) for part in done]) for k, kind in enumerate(kinds)]
                     text = [batch.column("text")] if more else []
-                    yield pa.RecordBatch.from_arrays([batch.column("id"), *text, *columns], ["id", *["text"] * more, "n_words", "n_hit", "longest", "hit", "items"])
+                    yield pa.RecordBatch.from_arrays([batch.column("id"), *text, *columns], ["id", *["text"] * more, "n_words", "n_hit", "hit", "items", *(name for name, _ in LONGEST)])
 
-        return rows.mapInArrow(run, with_id(rows, "id", f"{'text string, ' * more}n_words long, n_hit long, longest long, hit binary, items array<string>"))
+        return rows.mapInArrow(run, with_id(rows, "id", f"{'text string, ' * more}n_words long, n_hit long, hit binary, items array<string>, " + ", ".join(map(" ".join, LONGEST))))
 
     portion, held, more = [], 0, True
     for row in item.toLocalIterator():
@@ -169,5 +206,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         held += len(row.text)
     more = False
     rows = one_pass(rows, portion)
-    return rows.select(F.col("id").alias(id_col), "n_words", "n_hit", "longest", "items",
+    return rows.select(F.col("id").alias(id_col), "n_words", "n_hit", F.coalesce("longest", F.lit(0)).alias("longest"), *[name for name, _ in LONGEST[1:]], "items",
                        ((F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))).alias("contaminated"))

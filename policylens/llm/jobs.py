@@ -77,10 +77,11 @@ def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in every document: ``doc_id``, ``n_words``, ``n_hit``, ``n_items``,
-    ``items_sha256`` (of the sorted item ids, joined by commas), ``contaminated``, ``longest``."""
+    ``items_sha256`` (of the sorted item ids, joined by commas), ``contaminated``, and the
+    ``longest`` verbatim match with its places."""
     found = decontaminate.benchmark_matches(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "longest")
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", "longest", "longest_item", "longest_start", "longest_item_start")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

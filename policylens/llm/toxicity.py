@@ -96,7 +96,8 @@ def fit(samples: DataFrame, passes: int = 3) -> SparseModel:
             for label, row in zip(labels, table.column("features"), strict=True):
                 learner.learn(np.frombuffer(row.as_py(), np.int32).astype(np.int64), label)
         got = learner.model()
-        return pa.table({"features": [got.features.tolist()], "weights": [got.weights.tolist()], "intercept": [got.intercept]})
+        columns = {"features": (got.features.tolist(), pa.list_(pa.int64())), "weights": (got.weights.tolist(), pa.list_(pa.float64())), "intercept": (got.intercept, pa.float64())}
+        return pa.table({name: pa.array([value], kind) for name, (value, kind) in columns.items()})
 
     rows = samples.select("text", "label", F.xxhash64("id").alias("place")).mapInArrow(features, "label int, place long, features binary")
     got = rows.groupBy().applyInArrow(learn, "features array<long>, weights array<double>, intercept double").first()

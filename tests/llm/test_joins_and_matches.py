@@ -99,7 +99,34 @@ def test_benchmark_matches_equal_brute_force(spark, pass_bytes):
                 if tuple(w[k:k + len(window)]) == window:
                     hit |= set(range(k, k + len(window)))
                     found |= own
-        want[i] = (len(w), len(hit), sorted(found), len(hit) > 0 and 20 * len(hit) >= len(w))
+        runs = [(0, 0, "", 0)]
+        for j, item in items:
+            v = PLAIN.findall((item or "").encode().lower())
+            for a in range(len(w)):
+                for b in range(len(v)):
+                    n = 0
+                    while a + n < len(w) and b + n < len(v) and w[a + n] == v[b + n]:
+                        n += 1
+                    if n >= min(13, len(v)):
+                        runs.append((-n, a, "null" if j is None else str(j), b))
+        length, *place = min(runs)
+        want[i] = (len(w), len(hit), sorted(found), len(hit) > 0 and 20 * len(hit) >= len(w), -length, *(place if length else [None] * 3))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string"), pass_bytes=pass_bytes)
-    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got.collect()} == want
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated, r.longest, r.longest_start, r.longest_item, r.longest_item_start) for r in got.collect()} == want
+
+
+def test_stages_keep_columns_that_have_their_helpers_names(spark, tmp_path):
+    """Made-up documents whose columns are named like the helper columns of the stages."""
+    clean = "Plain words about the weather in the north and what it did to the harvest of that year"
+    rows = [(1, clean, 5, "k1", "r1", 7, "h1"), (2, clean, 5, "k2", "r2", 8, "h2"), (3, None, None, None, None, None, None), (4, "Write to anna.berg@example.com", 5, "k4", "r4", 9, "h4")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, key string, row string, n_entities int, id string")
+    spark.createDataFrame([(1, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "n_chars", "key", "row", "n_entities", "id"], name
+    found = {r.doc_id: r for r in docs.collect()}
+    assert {k: tuple(r)[3:] for k, r in found.items()} == {r[0]: r[3:] for r in rows if r[0] != 2}
+    assert found[1].text == clean and "anna.berg" not in found[4].text and found[4].n_chars == len(found[4].text)
+    assert {r.doc_id for r in corpus_pipeline.segment(spark, docs, str(tmp_path)).collect()} == set(found)

@@ -91,10 +91,17 @@ def test_token_totals_follow_signed_batches(spark, tmp_path):
         return spark.createDataFrame(rows, "source string, lang string, tokenizer string, sign int, n_tokens long")
 
     path = str(tmp_path / "totals")
+    assert rollups.current_totals(spark, path).collect() == []
     assert rollups.commit_batch(batch(("s", "en", "v1", 1, 10), ("s", "en", "v1", 1, 5), (None, "de", "v1", 1, 7)), path, "a")
     change = batch(("s", "en", "v1", -1, 10), ("s", "en", "v1", 1, 12), (None, "de", "v1", -1, 7))
     assert rollups.commit_batch(change, path, "b") and not rollups.commit_batch(change, path, "b")
     assert [tuple(r) for r in rollups.current_totals(spark, path).collect()] == [("s", "en", "v1", 2, 17)]
+    (tmp_path / "totals" / "committed" / "b").unlink()  # as if it had stopped before the mark
+    assert not rollups.commit_batch(change, path, "b")
+    assert rollups.commit_batch(batch(("s", "en", "v1", -2, None), ("s", "en", "v1", 0, 3), ("s", "en", "v1", -1, 17)), path, "c")
+    assert [tuple(r) for r in rollups.current_totals(spark, path).collect()] == [("s", "en", "v1", -1, 0)]
+    assert rollups.commit_batch(batch(("s", "en", "v1", 1, 0)), path, "d") and rollups.current_totals(spark, path).count() == 0
+    assert not rollups.commit_batch(batch(("s", "en", "v1", 1, 0)), path, "a")
 
 
 def test_segmentations_are_distinct_and_decode(spark):
