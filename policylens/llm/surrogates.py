@@ -29,14 +29,18 @@ _ADDRESS = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|
 ENTITIES = re.compile("|".join((
     r"(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
     r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\s*[=:]\s*[\"']?)(?P<secret>[\w+/.~-]{8,})",
-    rf"(?<![0-9.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![0-9]|\.[0-9])",
+    rf"(?<![0-9.vV])(?<!ersion )(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![0-9]|\.[0-9])",
     r"(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9]))",
     r"(?<![0-9])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
     r"(?<![0-9])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
     rf"\b(?:{_ADDRESS})\b\.?\s(?:(?:{_ADDRESS})\b\.?\s)*+(?P<person>(?:[A-Z]\. ?){{0,2}}[^\W\d_]+{MORE_WORDS})",
 )))
-_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñšžýß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
+_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñšžýß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+            "ąęėįųāēīūőűůěă", "łńśźćżčřďťňľĺŕğşțș", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "іїєґ")
+#: First and last letter of scripts without case: Han, kana, Hangul, Hebrew, Arabic, Devanagari, Thai.
+_CASELESS = ("一龥", "ぁゖ", "ァヺ", "가힣", "את", "ءغ", "في", "कह", "กฮ")
 _CLASSES = {c: s for group in _LETTERS for s in (group, group.upper() if "ß" not in group else group.replace("ß", "").upper()) for c in s}
+_CLASSES |= {c: s for a, b in _CASELESS for s in ["".join(map(chr, range(ord(a), ord(b) + 1)))] for c in s}
 _CLASSES |= dict.fromkeys("0123456789", "0123456789")
 _HEX = dict.fromkeys("abcdef", "abcdef") | dict.fromkeys("ABCDEF", "ABCDEF") | dict.fromkeys("0123456789", "0123456789")
 
@@ -101,6 +105,23 @@ def _check_digit(digits: str) -> int:
     return -doubled % 10
 
 
+#: Networks that are not public, by their first address and the bits of a host.
+_PRIVATE = ((10 << 24, 24), (127 << 24, 24), (172 << 24 | 16 << 16, 20), (192 << 24 | 168 << 16, 16))
+
+
+def _readdressed(key: bytes, address: int) -> int:
+    """An address of the same private network, or a public one for a public one."""
+    def network(value: int) -> tuple[int, int] | None:
+        return next(((base, bits) for base, bits in _PRIVATE if value >> bits == base >> bits), None)
+
+    if own := network(address):
+        return own[0] | permuted(key, f"ip{own[0]}", address - own[0], 1 << own[1])
+    address = permuted(key, "ip", address, 1 << 32)
+    while network(address):  # going on along the cycle keeps different addresses different
+        address = permuted(key, "ip", address, 1 << 32)
+    return address
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity."""
     if kind == "email":
@@ -110,8 +131,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "secret":
         return _restyled(key, kind, text, _HEX if all(c in _HEX for c in text) else _CLASSES)
     if kind == "ip":
-        value = int.from_bytes(bytes(map(int, text.split("."))))
-        return ".".join(map(str, permuted(key, kind, value, 1 << 32).to_bytes(4)))
+        return ".".join(map(str, _readdressed(key, int.from_bytes(bytes(map(int, text.split("."))))).to_bytes(4)))
     # Numbers: the digits decide, however they are grouped; a country code stays.
     keep = len(re.match(r"\+[0-9]{1,3}(?=[ .(-])|\+[0-9]|", text)[0])
     digits = re.sub(r"[^0-9]", "", text[keep:])
@@ -134,6 +154,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
     found, parts, done = [], [], 0
     for start, end, kind in spans:
         new = surrogate(kind, text[start:end], key)
+        if new == text[start:end]:  # particles only, or letters without surrogates
+            continue
         found.append((kind, text[start:end], new))
         parts += [text[done:start], new]
         done = end

@@ -1,7 +1,9 @@
 """Classifiers on held-out rows, token formats by round trip, surrogates and page text."""
 
+import ipaddress
 import math
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -194,3 +196,21 @@ def test_parts_that_do_not_belong_to_an_article(page, text, trained_field):
 def trained_field():
     words = "The rate fell again in spring, and prices followed it down. Nobody was surprised by that. " * 4
     return pages.fit([layouts.lay_out(k, f"<p>{words}</p>") for k in range(400)])
+
+
+@pytest.mark.parametrize("name", ["王小明", "Παπαδόπουλος", "Łęska", "김민준", "Дмитрий", "محمد", "Ng"])
+def test_names_of_every_script_are_replaced_in_it(name):
+    """Invented mentions of common names."""
+    text, found = surrogates.replace_entities(f"Dr. {name} called.", b"k" * 32)
+    (kind, original, new), = found
+    assert (kind, original) == ("person", name) and text == f"Dr. {new} called."
+    script = {unicodedata.name(c).split()[0] for c in name}
+    assert {unicodedata.name(c).split()[0] for c in new} == script and sum(a != b for a, b in zip(name, new, strict=True)) >= len(name) // 2
+
+
+def test_addresses_stay_private_or_public_and_versions_stay():
+    own = {a: surrogates.surrogate("ip", a, b"k" * 32) for a in ("192.168.0.1", "192.168.7.9", "10.1.2.3", "172.20.1.1", "127.0.0.1", "8.8.8.8", "8.8.4.4")}
+    for old, new in own.items():
+        assert old != new and ipaddress.ip_address(old).is_private == ipaddress.ip_address(new).is_private, (old, new)
+    assert own["192.168.0.1"].startswith("192.168.") and len(set(own.values())) == len(own)
+    assert surrogates.replace_entities("version 1.2.3.4 and v1.2.3.5", b"k" * 32) == ("version 1.2.3.4 and v1.2.3.5", [])
