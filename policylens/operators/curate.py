@@ -3,10 +3,8 @@
 Each function returns ``(clean, quarantine)``.  The quarantine table holds the
 rejected raw rows with a ``reason`` column, so that nothing disappears silently.
 
-Plan notes.  Prices: exact repeats collapse in a hash aggregate whose partial
-stage runs map-side, so copies of a row never travel through the shuffle
-however many one key receives; the latest delivery is then chosen by a window
-per security that later per-security windows reuse.  Index levels and rates:
+Plan notes.  Prices: the latest delivery is chosen by a window per security that
+later per-security windows reuse, so curation and returns share one shuffle.  Index levels and rates:
 one aggregation per key takes the smallest and largest row, which are equal
 exactly when the key holds a single distinct row.
 """
