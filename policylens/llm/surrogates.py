@@ -35,6 +35,10 @@ ENTITIES = re.compile("|".join((
     r"(?<![0-9])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
     rf"\b(?:{_ADDRESS})\b\.?\s(?:(?:{_ADDRESS})\b\.?\s)*+(?P<person>(?:[A-Z]\. ?){{0,2}}[^\W\d_]+{MORE_WORDS})",
 )))
+#: How the parts of ``ENTITIES`` begin, in forms that are searched for quickly.
+_NUMBER_STARTS = re.compile(r"[+(]|[0-9]+")
+_ADDRESS_STARTS = re.compile(rf"(?:{_ADDRESS})\b")
+_SECRET_STARTS = re.compile(r"token|secret|passw|api", re.IGNORECASE)
 _LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñšžýß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
             "ąęėįųāēīūőűůěă", "łńśźćżčřďťňľĺŕğşțș", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "іїєґ")
 #: First and last letter of scripts without case: Han, kana, Hangul, Hebrew, Arabic, Devanagari, Thai.
@@ -145,9 +149,37 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return text[:keep] + re.sub(r"[0-9]", lambda _: next(fresh), text[keep:])
 
 
+def _starts(text: str) -> list[tuple[int, int]]:
+    """Where entities can start: the first and the last place of each such stretch."""
+    starts = [(m.start(), m.start()) for m in _NUMBER_STARTS.finditer(text)]
+    starts += [(m.start(), m.start()) for m in _ADDRESS_STARTS.finditer(text)]
+    folded = text.casefold()
+    if any(word in folded for word in ("token", "secret", "passw", "api")):
+        starts += [(m.start(), m.start()) for m in _SECRET_STARTS.finditer(text)]
+    at = text.find("@")
+    while at >= 0:
+        first = at
+        while first and (text[first - 1].isalnum() or text[first - 1] in "_.+-"):
+            first -= 1
+        starts.append((first, at))
+        at = text.find("@", at + 1)
+    return sorted(starts)
+
+
+def entity_spans(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all that ``ENTITIES`` finds from left to right.  The pattern is
+    tried only where one of its parts can start, which is a small share of a text."""
+    spans, done = [], 0
+    for first, last in _starts(text):
+        if last >= done and (match := ENTITIES.match(text, max(first, done))):
+            spans.append((*match.span(match.lastgroup), match.lastgroup))
+            done = match.end()
+    return spans
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and the kind, original and surrogate of every entity."""
-    spans = [(*match.span(match.lastgroup), match.lastgroup) for match in ENTITIES.finditer(text)]
+    spans = entity_spans(text)
     names = name_mentions(text, [text[a:b] for a, b, kind in spans if kind == "person"], [(a, b) for a, b, _ in spans])
     if names:
         spans = sorted([*spans, *((a, b, "person") for a, b in names)])
