@@ -312,17 +312,31 @@ def sample_block(block: Block, keys: np.ndarray, k: int, vocabulary: Vocabulary)
     return out
 
 
-def decode(ids: list[int], path: str) -> str:
-    """The text of a segmentation."""
+def spelled_pieces(path: str) -> dict[int, bytes]:
+    """The bytes that every piece of a vocabulary stands for; marks such as the end of a text have none."""
     from sentencepiece import SentencePieceProcessor
 
-    model = _decoders.setdefault(path, None) or SentencePieceProcessor(model_file=path)
-    _decoders[path] = model
-    raw = b"".join(bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in ids)
-    return raw.decode()[1:]
+    model = SentencePieceProcessor(model_file=path)
+    pieces = {k: model.id_to_piece(k) for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k))}
+    return {k: bytes([int(name[3:5], 16)]) if model.is_byte(k) else name.replace("▁", " ").encode() for k, name in pieces.items()}
 
 
-_decoders: dict = {}
+def decode_segmentations(rows: DataFrame, model: str, id_col: str = "doc_id", ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """Per row of ``rows``: the id and the text that its piece ids in ``ids_col`` spell.
+
+    Segmentations of ``sample_segmentations`` give back their texts exactly.  No ids give an
+    empty text and null gives null.  Null ids, ids beyond the vocabulary and ids of marks
+    spell nothing; bytes that are no text become U+FFFD.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = spelled_pieces(model)
+        for batch in batches:
+            texts = [None if ids.as_py() is None else b"".join(spelled.get(i, b"") for i in ids.values.to_pylist()).removeprefix(b" ").decode(errors="replace")
+                     for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+
+    found = rows.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids")).mapInArrow(run, with_id(rows, id_col, "text string"))
+    return found.select(F.col("id").alias(id_col), F.col("text").alias(text_col))
 
 
 def sample_segmentations(docs: DataFrame, model: str, k: int = 2, seed: int = 0, temperature: float = 2.0,

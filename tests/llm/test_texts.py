@@ -108,10 +108,30 @@ def test_token_totals_follow_signed_batches(spark, tmp_path):
 
 def test_segmentations_are_distinct_and_decode(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    for row in segmentations.sample_segmentations(docs, segmentations.piece_model(), k=3).collect():
-        text = ODD[row.doc_id] or ""
-        assert all(segmentations.decode(s.ids, segmentations.piece_model()) == text for s in row.samples)
-        assert len({tuple(s.ids) for s in row.samples}) == len(row.samples) and bool(row.samples) == bool(text)
+    sampled = segmentations.sample_segmentations(docs, segmentations.piece_model(), k=3)
+    for row in sampled.collect():
+        assert len({tuple(s.ids) for s in row.samples}) == len(row.samples) and bool(row.samples) == bool(ODD[row.doc_id])
+    each = sampled.select("doc_id", F.explode("samples.ids").alias("ids"))
+    texts = segmentations.decode_segmentations(each, segmentations.piece_model()).collect()
+    assert len(texts) > len(ODD) and all(row.text == ODD[row.doc_id] for row in texts)
+
+
+def test_decoding_of_odd_ids(spark):
+    # Made up for the test: no ids, a missing one, marks, ids beyond the vocabulary.
+    rows = spark.createDataFrame([("a", None, 1), ("b", [], 2), ("b", [None, 0, 1, 2, 10**9, -1], 3)], "key string, ids array<int>, text int")
+    got = segmentations.decode_segmentations(rows, segmentations.piece_model(), id_col="key").collect()
+    assert sorted((r.key, r.text) for r in got) == [("a", None), ("b", ""), ("b", "")]
+    assert segmentations.decode_segmentations(rows.where("false"), segmentations.piece_model(), id_col="key").count() == 0
+
+
+def test_entities_are_those_of_the_whole_pattern():
+    # Made up for the test: pieces of personal data in any order.
+    parts = ["Mr", "Mrs. ", "Dr. ", "Anna Bell", "a@b.co", "@", "x.y+z", "@q.org", "+49 ", "(555) ", "123-4567", "555-", "12", "192.168.0.1", "v1.2.3.4", ".",
+             "-", " ", "token=", "Secret: ", "password:", "api_key=", "abcdef12", "4111 1111 1111 1111", "123-45-6789", "é", "Prof", "\n", "ſecret=abcdefgh1"]
+    pick = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 9)))
+        assert surrogates.entity_spans(text) == [(*m.span(m.lastgroup), m.lastgroup) for m in surrogates.ENTITIES.finditer(text)]
 
 
 def test_inclusion_of_long_texts_is_usable():
