@@ -77,6 +77,17 @@ def latest_delivery(valid: DataFrame) -> DataFrame:
     return valid.withColumn("_first", first_of_day).filter(F.col("_first")).select(*PRICE_COLUMNS)
 
 
+def combine_deliveries(valid: DataFrame) -> DataFrame:
+    """The rows of ``latest_delivery``, found by grouping.
+
+    Each task first reduces its own deliveries of a security and day to one, so copies and
+    restatements never gather in one task, however many there are.  Right where the result
+    is stored; jobs that go on by security save a shuffle with ``latest_delivery``."""
+    delivery = F.max(F.struct(*DELIVERY_ORDER)).alias("_latest")
+    return valid.groupBy("security_id", "trade_date").agg(delivery).select(
+        "security_id", "trade_date", "_latest.*").select(*PRICE_COLUMNS)
+
+
 def curate_prices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Curated prices: valid rows, latest delivery per security and trading day."""
     valid, quarantine = validate_prices(raw)

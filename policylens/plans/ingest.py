@@ -22,6 +22,7 @@ from policylens.operators.curate import (
     clean_index_levels,
     clean_policy_rates,
     clean_securities,
+    combine_deliveries,
     curate_prices,
     latest_delivery,
     validate_prices,
@@ -42,11 +43,12 @@ def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     latest delivery per security and trading day.  Invalid rows go to
     ``curated_prices_quarantine`` with a reason.  The curated table is stored
     partitioned by trade month, the layout that ``upsert_prices`` and the
-    streaming ingest update in place."""
-    clean, quarantine = curate_prices(raw_table(spark, data_dir, "daily_prices"))
+    streaming ingest update in place.  Jobs read it instead of the deliveries once the
+    session names it (see ``inputs.curated_prices``)."""
+    valid, quarantine = validate_prices(raw_table(spark, data_dir, "daily_prices"))
     materialize(quarantine, table_path(spark, "curated_prices_quarantine"))
     path = table_path(spark, "curated_prices")
-    write_partitioned_prices(clean, path)
+    write_partitioned_prices(combine_deliveries(valid), path)
     return read_partitioned_prices(spark, path)
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.operators.curate import (
+    PRICE_COLUMNS,
     clean_index_levels,
     clean_policy_rates,
     clean_securities,
     curate_prices,
 )
+from policylens.sources.schemas import RAW_SCHEMAS
 from policylens.sources.tables import raw_table
 
 # The single-series study follows this rate-setter and benchmark index.
@@ -23,8 +25,17 @@ STUDY_AUTHORITY = "ALDR"
 STUDY_INDEX = 900101
 
 
+#: Setting that names a stored table of curated prices, as ``ingest_daily_prices`` writes it.
+STORED_PRICES = "spark.policylens.curatedPrices"
+
+
 def curated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid price rows, latest delivery per security and trading day."""
+    """Valid price rows, latest delivery per security and trading day.
+
+    They are read from the table that the session names in ``spark.policylens.curatedPrices``;
+    without that setting they are chosen from the raw deliveries of ``data_dir``."""
+    if stored := spark.conf.get(STORED_PRICES, None):
+        return spark.read.schema(RAW_SCHEMAS["daily_prices"]).parquet(stored).select(*PRICE_COLUMNS)
     return curate_prices(raw_table(spark, data_dir, "daily_prices"))[0]
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from policylens.config import checkpoint_root, table_path
 from policylens.functions.numeric import format_fixed
+from policylens.operators.curate import combine_deliveries, latest_delivery, validate_prices
 from policylens.operators.timeseries import rank_within
-from policylens.plans import ingest, securities, study
+from policylens.plans import ingest, prices, securities, study
+from policylens.plans.inputs import STORED_PRICES
+from policylens.sources.tables import raw_table
 
 ROW = "security_id long, trade_date date, open double, high double, low double, close double, volume long, mic string, received_at timestamp"
 
@@ -47,3 +50,30 @@ def test_merged_tables_are_stored(spark, small_dir):
     for job, name in ((study.merged_analysis_index, "merged_analysis_index"), (securities.merged_analysis_by_security, "merged_analysis_by_security")):
         got = job(spark, small_dir)
         assert spark.read.parquet(table_path(spark, name)).count() == got.count() > 0
+
+
+def test_deliveries_are_combined_before_the_shuffle(spark, odd_dir):
+    valid, _ = validate_prices(raw_table(spark, odd_dir, "daily_prices"))
+    copies = valid.unionByName(valid).unionByName(valid.withColumn("volume", F.lit(None).cast("long")))
+    got, expected = combine_deliveries(copies), latest_delivery(copies)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+    # From the top of the plan down: final grouping, exchange, grouping within each task.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(security_id", 1)
+    assert "max(" in above and "partial_max(" in below
+
+
+def test_jobs_read_the_stored_prices_that_the_session_names(spark, small_dir):
+    expected = prices.monthly_stats(spark, small_dir)
+    ingest.ingest_daily_prices(spark, small_dir)
+    spark.conf.set(STORED_PRICES, table_path(spark, "curated_prices"))
+    try:
+        got = prices.monthly_stats(spark, "a folder without deliveries")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(security_id") == 1 and "received_at" not in plan
+        compared = [c for c, kind in expected.dtypes if kind != "double"]
+        assert got.count() == expected.count() > 0
+        assert got.select(compared).exceptAll(expected.select(compared)).count() == 0
+    finally:
+        spark.conf.unset(STORED_PRICES)
