@@ -27,6 +27,8 @@ LONGEST = 3
 #: Fingerprints counted together in a task, and text whose fingerprints make up one shard.
 CHUNK_GRAMS = 3_000_000
 SHARD_BYTES = 16 << 20
+#: Ranges of fingerprints in a shard that are added up one after another, so that a task holds only one.
+RANGES = 4
 #: Phrases checked against the text in one pass.
 CHECKED_PHRASES = 200_000
 
@@ -68,7 +70,7 @@ def cut(prints: np.ndarray, bits: int) -> np.ndarray:
 
 def squeeze(arrays: list[np.ndarray]) -> bytes:
     """Arrays of one length as compressed byte planes."""
-    planes = [np.ascontiguousarray(a.astype(t).view(np.uint8).reshape(len(a), -1).T).tobytes() for a, t in zip(arrays, FIELDS, strict=True)]
+    planes = [np.ascontiguousarray(a.astype(t).view(np.uint8).reshape(len(a), np.dtype(t).itemsize).T).tobytes() for a, t in zip(arrays, FIELDS, strict=True)]
     return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
@@ -81,6 +83,54 @@ def unsqueeze(packed: bytes, n: int) -> list[np.ndarray]:
     return arrays
 
 
+def shard_parts(keys: np.ndarray, grams: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    """Counts of one chunk, cut into the shards' parts; ``grams`` is emptied on the way."""
+    # What np.unique does, without its copies.
+    first = np.argsort(grams[0])
+    prints = grams[0][first]
+    new = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
+    n = np.diff(new, append=len(prints))
+    prints, first = prints[new], first[new]
+    many = np.flatnonzero(grams[4] != 1)
+    np.add.at(n, np.searchsorted(prints, grams[0][many]), grams[4][many] - 1)
+    doc, start, size = (g[first] for g in grams[1:4])
+    grams.clear()
+    bounds = np.searchsorted(prints, ((np.arange(shards * RANGES + 1) << 32) // (shards * RANGES)).astype(np.uint64)[:-1] << np.uint64(32))
+    bounds = np.append(bounds, len(prints))
+    rows = []
+    for shard in range(shards):
+        edges = bounds[shard * RANGES:(shard + 1) * RANGES + 1]
+        if edges[0] < edges[-1]:
+            own, place = np.unique(doc[edges[0]:edges[-1]], return_inverse=True)
+            packed = [squeeze([np.diff(prints[a:b], prepend=np.uint64(0)), place[a - edges[0]:b - edges[0]], start[a:b], size[a:b], n[a:b]])
+                      for a, b in zip(edges, edges[1:], strict=False)]
+            rows.append((shard, np.diff(edges).tolist(), keys[own].tobytes(), packed))
+    types = [pa.int32(), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["shard", "n", "keys", "counts"])
+
+
+def add_up_range(table: pa.Table, k: int, min_count: int) -> pa.Table:
+    columns = [[np.zeros(0, t)] for t in (np.uint64, np.int64, np.uint32, np.uint32, np.uint32)]
+    for sizes, keys, counts in zip(*(table.column(c) for c in ("n", "keys", "counts")), strict=True):
+        if entries := sizes[k].as_py():
+            steps, place, *rest = unsqueeze(counts[k].as_buffer(), entries)
+            own = np.frombuffer(keys.as_buffer(), np.int64)
+            for column, values in zip(columns, [np.cumsum(steps, dtype=np.uint64), own[place], *rest], strict=True):
+                column.append(values)
+    prints, key, start, size, n = (np.concatenate(c) for c in columns)
+    order = np.argsort(prints, kind="stable")
+    first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
+    total = np.add.reduceat(n[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    kept = total >= min_count
+    at = order[first[kept]]
+    return pa.table({"key": key[at], "start": start[at].astype(np.int32), "size": size[at].astype(np.int32), "a": total[kept]})
+
+
+def add_up(table: pa.Table, min_count: int) -> pa.Table:
+    """The frequent fingerprints of a shard, each with one occurrence."""
+    return pa.concat_tables([add_up_range(table, k, min_count) for k in range(RANGES)])
+
+
 def _keyed(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     """Texts with their language and a key that copies of a text share."""
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -93,24 +143,17 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
     texts = _keyed(docs, lang_col, text_col)
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
-    def parts(keys: np.ndarray, grams: list[np.ndarray]) -> pa.RecordBatch:
-        """Counts of one chunk, cut into the shards' parts."""
-        prints, first, n = np.unique(grams[0], return_index=True, return_counts=True)
-        doc, start, size = (g[first] for g in grams[1:4])
-        many = np.flatnonzero(grams[4] != 1)
-        np.add.at(n, np.searchsorted(prints, grams[0][many]), grams[4][many] - 1)
-        bounds = np.searchsorted(prints >> np.uint64(32), ((np.arange(shards + 1) << 32) // shards).astype(np.uint64))
-        rows = []
-        for shard, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            if a < b:
-                own, place = np.unique(doc[a:b], return_inverse=True)
-                packed = squeeze([np.diff(prints[a:b], prepend=np.uint64(0)), place, start[a:b], size[a:b], n[a:b]])
-                rows.append((shard, int(b - a), keys[own].tobytes(), packed))
-        types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["shard", "n", "keys", "counts"])
-
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, keys, grams, texts_held = [], [], 0, 0
+        held, keys, grams, texts_held = [[] for _ in FIELDS], [], 0, 0
+
+        def joined() -> list[np.ndarray]:
+            """The columns held so far; each is let go once it is in one piece."""
+            whole = []
+            for column in held:
+                whole.append(np.concatenate(column))
+                column.clear()
+            return whole
+
         for batch in batches:
             key, language = (batch.column(k).to_numpy() for k in (0, 1))
             for block in blocks(batch.column(2)):
@@ -120,35 +163,22 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
                 # The empty phrase: one entry for every text, which counts its words.
                 used = np.flatnonzero(found.n_words)
                 nothing = np.zeros(len(used), np.int64)
-                held.append([np.concatenate([found.prints, cut(scramble(languages[used]), bits)]),
-                             *(np.concatenate(pair).astype(np.uint32) for pair in (
-                                 (found.text + texts_held, used + texts_held), (found.starts - block.offsets[found.text], nothing),
-                                 (found.ends - found.starts, nothing), (np.ones(len(found.prints), np.uint32), found.n_words[used])))])
+                new = [np.concatenate([found.prints, cut(scramble(languages[used]), bits)]),
+                       *(np.concatenate(pair).astype(np.uint32) for pair in (
+                           (found.text + texts_held, used + texts_held), (found.starts - block.offsets[found.text], nothing),
+                           (found.ends - found.starts, nothing), (np.ones(len(found.prints), np.uint32), found.n_words[used])))]
+                for column, values in zip(held, new, strict=True):
+                    column.append(values)
                 keys.append(key[rows])
-                grams, texts_held = grams + len(held[-1][0]), texts_held + len(languages)
+                grams, texts_held = grams + len(new[0]), texts_held + len(languages)
                 if grams >= CHUNK_GRAMS:
-                    yield parts(np.concatenate(keys), [np.concatenate(g) for g in zip(*held, strict=True)])
-                    held, keys, grams, texts_held = [], [], 0, 0
+                    yield shard_parts(np.concatenate(keys), joined(), shards)
+                    keys, grams, texts_held = [], 0, 0
         if grams:
-            yield parts(np.concatenate(keys), [np.concatenate(g) for g in zip(*held, strict=True)])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        """The frequent fingerprints of a shard, each with one occurrence."""
-        columns = [[], [], [], [], []]
-        for row in table.select(["n", "keys", "counts"]).to_pylist():
-            steps, place, *rest = unsqueeze(row["counts"], row["n"])
-            for column, values in zip(columns, [np.cumsum(steps, dtype=np.uint64), np.frombuffer(row["keys"], np.int64)[place], *rest], strict=True):
-                column.append(values)
-        prints, key, start, size, n = (np.concatenate(c) for c in columns)
-        order = np.argsort(prints, kind="stable")
-        first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
-        total = np.add.reduceat(n[order].astype(np.int64), first)
-        kept = total >= min_count
-        at = order[first[kept]]
-        return pa.table({"key": key[at], "start": start[at].astype(np.int32), "size": size[at].astype(np.int32), "a": total[kept]})
-
-    counted = texts.select("key", "language", "text").mapInArrow(count_grams, "shard int, n int, keys binary, counts binary")
-    found = counted.groupBy("shard").applyInArrow(add_up, "key long, start int, size int, a long")
+            yield shard_parts(np.concatenate(keys), joined(), shards)
+
+    counted = texts.select("key", "language", "text").mapInArrow(count_grams, "shard int, n array<int>, keys binary, counts array<binary>")
+    found = counted.groupBy("shard").applyInArrow(lambda table: add_up(table, min_count), "key long, start int, size int, a long")
     by_text = found.groupBy("key").agg(F.collect_list(F.struct("start", "size", "a")).alias("found"))
     # Copies of a text are merged before they are sent anywhere.
     once = texts.groupBy("key").agg(F.first(F.struct("lang", "text")).alias("doc"))

@@ -3,10 +3,13 @@
 import collections
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from policylens.llm.collocations import collocations
+from policylens.llm.collocations import add_up, collocations, shard_parts
 
 
 def brute_force(rows, top, min_count, inside):
@@ -57,3 +60,19 @@ def test_collocations_match_brute_force(spark, top, bits):
 
 def test_no_documents_have_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_shard_is_added_up_in_little_memory():
+    pick = np.random.default_rng(3)
+    keys, size = np.arange(500), 200_000
+    chunks = [[pick.integers(0, 2**63, size).astype(np.uint64) * np.uint64(2), *(pick.integers(0, 500, size).astype(np.uint32) for _ in range(3)), np.ones(size, np.uint32)]
+              for _ in range(4)]
+    chunks[3] = [column.copy() for column in chunks[0]]
+    want = set(chunks[0][0].tolist())
+    shard = pa.Table.from_batches([shard_parts(keys, chunk, 1) for chunk in chunks])
+    tracemalloc.start()
+    found = add_up(shard, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == len(want) and set(found["a"].to_pylist()) == {2}
+    assert peak < 20 * 4 * size  # less than the entries themselves take
