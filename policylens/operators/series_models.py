@@ -93,23 +93,57 @@ def volatility_spells(returns: DataFrame) -> DataFrame:
                       "security_id bigint, segment_no int, first_date date, last_date date, n_returns bigint, volatility double", fit)
 
 
+def recursion(values: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """Running sums down the rows of ``values``, each column fading by its own ``decay`` a row.
+
+    All blocks of rows are added up side by side; then each takes over the sum before it."""
+    n, columns = values.shape
+    size = int(np.sqrt(n)) + 1
+    blocks = -(-n // size)
+    padded = np.zeros((blocks * size, columns), values.dtype)
+    padded[:n] = values
+    # Rows at the same place of their blocks lie side by side in memory.
+    sums = np.ascontiguousarray(padded.reshape(blocks, size, columns).transpose(1, 0, 2))
+    each = np.tile(decay, (blocks, 1))
+    for row in range(1, size):
+        sums[row] += each * sums[row - 1]
+    faded = decay ** np.arange(1, size + 1, dtype=values.dtype)[:, None]
+    for block in range(1, blocks):
+        sums[-1, block] += faded[-1] * sums[-1, block - 1]
+    sums[:-1, 1:] += faded[:-1, None] * sums[-1, :-1]
+    return sums.transpose(1, 0, 2).reshape(-1, columns)[:n]
+
+
 def conditional_variance(squares: np.ndarray, omega: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """Variance of every row and of the row after the last, for many sets of parameters.
+    """Variance of every row and of the row after the last, one column for each set of parameters."""
+    given = np.empty((len(squares) + 1, len(omega)), squares.dtype)
+    given[0] = squares.mean()
+    given[1:] = omega + alpha * squares[:, None]
+    return recursion(given, beta.astype(squares.dtype))
+
 
-    The recursion is linear, so it is added up in steps that double: each takes in twice as
-    many earlier rows as the one before."""
-    h = np.concatenate([np.full((len(omega), 1), squares.mean()), omega[:, None] + alpha[:, None] * squares], axis=1)
-    step, decay = 1, beta.copy()
-    while step < h.shape[1] and decay.max() > 1e-18:
-        h[:, step:] += decay[:, None] * h[:, :-step]
-        step, decay = 2 * step, decay * decay
-    return h
+def log_likelihood(squares: np.ndarray, h: np.ndarray) -> np.ndarray:
+    # One logarithm for every four variances: logarithms take longest.
+    fours = len(h) // 4
+    logs = np.log(h[:fours] * h[fours:2 * fours] * h[2 * fours:3 * fours] * h[3 * fours:4 * fours]).sum(0) + np.log(h[4 * fours:]).sum(0)
+    return -0.5 * (len(squares) * np.log(2 * np.pi) + logs + (squares[:, None] / h).sum(0))
 
 
 def likelihoods(squares: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return log_likelihood(squares, conditional_variance(squares, *parameters(points))[:-1])
+
+
+def slopes(squares: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log likelihood of every point, its gradient, and the expected information."""
     omega, alpha, beta = parameters(points)
-    h = conditional_variance(squares, omega, alpha, beta)[:, :-1]
-    return -0.5 * (len(squares) * np.log(2 * np.pi) + np.log(h).sum(1) + (squares / h).sum(1))
+    h = conditional_variance(squares, omega, alpha, beta)[:-1]
+    given = np.zeros((3, *h.shape))
+    given[0, 1:], given[1, 1:], given[2, 1:] = 1.0, squares[:-1, None], h[:-1]
+    by_omega, by_alpha, by_beta = recursion(given.transpose(1, 0, 2).reshape(len(h), -1), np.tile(beta, 3)).reshape(len(h), 3, -1).transpose(1, 0, 2)
+    rest, share = np.exp(points[:, 1]), points[:, 2]
+    change = np.stack([omega * by_omega, omega * by_omega - rest * (share * by_alpha + (1 - share) * by_beta), (1 - rest) * (by_alpha - by_beta)]) / h
+    gradient = 0.5 * np.einsum("itp,tp->pi", change, squares[:, None] / h - 1)
+    return log_likelihood(squares, h), gradient, 0.5 * np.einsum("itp,jtp->pij", change, change)
 
 
 def parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,15 +154,40 @@ def parameters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.exp(points[:, 0]) * (1 - persistence), alpha, persistence - alpha
 
 
+def ascend(squares: np.ndarray, points: np.ndarray, low: np.ndarray, high: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move all ``points`` uphill within their bounds by damped scoring steps; their values and places."""
+    value, gradient, information = slopes(squares, points)
+    damping = np.full(len(points), 0.01)
+    for _ in range(steps):
+        # A parameter at a bound stays there while the likelihood rises beyond it.
+        free = ~(((points <= low) & (gradient < 0)) | ((points >= high) & (gradient > 0)))
+        system = information * (free[:, :, None] & free[:, None, :])
+        diagonal = np.einsum("pii->pi", system)
+        diagonal += damping[:, None] * diagonal + 1e-6 + ~free
+        step = np.linalg.solve(system, (gradient * free)[:, :, None])[:, :, 0]
+        if ((step * gradient * free).sum(1) < 1e-4).all():
+            break
+        tried = np.clip(points + np.clip(step, -2, 2), low, high)
+        found = slopes(squares, tried)
+        better = found[0] > value
+        damping = np.where(better, damping / 5, damping * 8)
+        points = np.where(better[:, None], tried, points)
+        value, gradient = np.where(better, found[0], value), np.where(better[:, None], found[1], gradient)
+        information = np.where(better[:, None, None], found[2], information)
+    return value, points
+
+
 def fit_conditional_variance(squares: np.ndarray) -> np.ndarray:
-    """The most likely point.  A coarse grid over the whole range gives several starts; a
-    grid around each moves towards the best point, and narrows when its centre is best."""
-    level, least = np.log(squares.mean()), np.log(1 - PERSISTENCE)
-    low, high = np.array([level - 12, least, 0.0]), np.array([level + 7, 0.0, 1.0])
-    axes = [level + np.array([-8, -4, -2, -1, -0.5, 0, 0.5, 1, 2, 4]), np.linspace(least, 0, 9), np.array([0, 0.03, 0.08, 0.15, 0.3, 0.5, 0.75, 1])]
+    """The most likely point.  A coarse grid over the whole range gives several starts, which
+    climb by the slope of the likelihood; a small grid around the best one ends the search."""
+    mean = squares.mean()
+    squares = squares / mean
+    least = np.log(1 - PERSISTENCE)
+    low, high = np.array([-12, least, 0.0]), np.array([7, 0.0, 1.0])
+    axes = [np.array([-8, -4, -2, -1, -0.5, 0, 0.5, 1, 2, 4]), np.linspace(least, 0, 9), np.array([0, 0.03, 0.08, 0.15, 0.3, 0.5, 0.75, 1])]
     coarse = np.stack([a.ravel() for a in np.meshgrid(*axes, indexing="ij")], axis=1)
-    values = np.concatenate([likelihoods(squares, part) for part in np.array_split(coarse, 12)])
-    around = np.stack([a.ravel() for a in np.meshgrid(*[[-1.0, 0.0, 1.0]] * 3, indexing="ij")], axis=1)
+    # Single precision is enough to rank the grid.
+    values = np.concatenate([likelihoods(squares.astype(np.float32), part) for part in np.array_split(coarse.astype(np.float32), 12)])
     starts: list[np.ndarray] = []
     for k in np.argsort(-values):
         if all(np.abs((coarse[k] - s) / (high - low)).max() > 0.12 for s in starts):
@@ -136,24 +195,25 @@ def fit_conditional_variance(squares: np.ndarray) -> np.ndarray:
         if len(starts) == 10:
             break
 
-    def climb(point: np.ndarray, reach: float, until: float) -> tuple[float, np.ndarray]:
-        value = -np.inf
-        while reach > until:
-            near = np.clip(point + around * (reach * np.array([1.0, 0.9, 0.15])), low, high)
-            found = likelihoods(squares, near)
-            k = int(found.argmax())
-            if found[k] > found[13] + 1e-6:
-                point = near[k]
-            else:
-                reach = reach / 2
-            value = found[k]
-        return value, point
-
     # Several tops can be almost equally high: each that might be the highest is followed up.
-    tops = sorted((climb(point, 1.0, 0.1) for point in starts), key=lambda found: -found[0])
-    close = [point for k, (value, point) in enumerate(tops) if value > tops[0][0] - 3
-             and all(np.abs((point - other) / (high - low)).max() > 0.02 for _, other in tops[:k])]
-    return max((climb(point, 0.1, 5e-4) for point in close), key=lambda found: found[0])[1]
+    value, points = ascend(squares, np.array(starts), low, high, 8)
+    order = np.argsort(-value)
+    close = [points[k] for i, k in enumerate(order) if value[k] > value[order[0]] - 3
+             and all(np.abs((points[k] - points[other]) / (high - low)).max() > 0.02 for other in order[:i])]
+    value, points = ascend(squares, np.array(close), low, high, 40)
+    point = points[value.argmax()]
+
+    around = np.stack([a.ravel() for a in np.meshgrid(*[[-1.0, 0.0, 1.0]] * 3, indexing="ij")], axis=1)
+    reach = 0.02
+    while reach > 1e-3:
+        near = np.clip(point + around * (reach * np.array([1.0, 0.9, 0.15])), low, high)
+        found = likelihoods(squares, near)
+        k = int(found.argmax())
+        if found[k] > found[13] + 1e-4:
+            point = near[k]
+        else:
+            reach = reach / 4
+    return point + np.array([np.log(mean), 0, 0])
 
 
 def volatility_forecasts(returns: DataFrame, min_returns: int = 250) -> DataFrame:
@@ -166,7 +226,7 @@ def volatility_forecasts(returns: DataFrame, min_returns: int = 250) -> DataFram
         squares = np.square(values - values.mean())
         point = fit_conditional_variance(squares)[None]
         omega, alpha, beta = parameters(point)
-        h = conditional_variance(squares, omega, alpha, beta)[0]
+        h = conditional_variance(squares, omega, alpha, beta)[:, 0]
         return {"n": np.array([len(values)]), "last_date": np.array([len(values) - 1]), "omega": omega, "alpha": alpha, "beta": beta,
                 "log_likelihood": likelihoods(squares, point), "next_volatility": np.sqrt(h[-1:])}
 

@@ -60,6 +60,13 @@ def test_conditional_variance_is_the_most_likely(alpha, beta):
     assert max(models.likelihoods(squares, tries).max(), models.likelihoods(squares, near).max()) < best + 0.01
 
 
+def test_a_fit_tries_few_parameters(monkeypatch):
+    tried, variance = [], models.conditional_variance
+    monkeypatch.setattr(models, "conditional_variance", lambda squares, omega, *others: tried.append(len(omega)) or variance(squares, omega, *others))
+    models.fit_conditional_variance(np.random.default_rng(5).normal(0, np.repeat([1.0, 2.0, 0.5], 200)) ** 2)
+    assert sum(tried) < 2500
+
+
 def test_forecasts_follow_from_their_parameters(spark, small_dir):
     returns = daily_returns(spark, small_dir).toPandas().dropna(subset=["daily_return"]).sort_values("trade_date")
     rows = {r.security_id: r for r in series.volatility_forecast(spark, small_dir).collect()}
