@@ -24,7 +24,6 @@ from policylens.operators.curate import (
     clean_securities,
     combine_deliveries,
     curate_prices,
-    latest_delivery,
     validate_prices,
 )
 from policylens.plans.inputs import CURATED_PRICES_SQL
@@ -130,16 +129,22 @@ def read_partitioned_prices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_deliveries(target: DataFrame, batch: DataFrame, any_order: bool = False) -> DataFrame:
-    """For each (security_id, trade_date) keep the target row unless the batch's
-    chosen row was received later or the target has none.
+    """For each (security_id, trade_date) keep the target row unless one of the batch's
+    deliveries was received later or the target has none; ``touched`` marks the keys of the batch.
 
     With ``any_order``, rows received at the same time are compared by their values, as
-    within one batch, so that it doesn't matter how rows are split into batches."""
-    tagged = (target.select(*PRICE_COLUMNS, F.lit(0).alias("_src"))
-              .unionByName(batch.select(*PRICE_COLUMNS, F.lit(1).alias("_src"))))
-    order = DELIVERY_ORDER if any_order else DELIVERY_ORDER[:1]
-    w = Window.partitionBy("security_id", "trade_date").orderBy(*[F.col(c).desc_nulls_last() for c in order], F.col("_src").asc())
-    return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*PRICE_COLUMNS)
+    within one batch, so that it doesn't matter how rows are split into batches.
+
+    Rows are dealt out by trade month and security, as the table is stored.  They are grouped
+    and written in that order, so one shuffle serves both."""
+    month = F.date_format("trade_date", "yyyyMM").alias(PARTITION)
+    tagged = (target.select(*PRICE_COLUMNS, F.lit(False).alias("_new"))
+              .unionByName(batch.select(*PRICE_COLUMNS, F.lit(True).alias("_new"))).select("*", month))
+    first, *others = DELIVERY_ORDER
+    order = DELIVERY_ORDER if any_order else [first, (~F.col("_new")).alias("_stored"), *others]
+    latest = tagged.repartitionByRange(PARTITION, "security_id").groupBy(PARTITION, "security_id", "trade_date").agg(
+        F.max(F.struct(*order)).alias("_latest"), F.max("_new").alias("touched"))
+    return latest.select(PARTITION, "security_id", "trade_date", "_latest.*", "touched").select(*PRICE_COLUMNS, "touched", PARTITION)
 
 
 def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, quarantine_path: str) -> DataFrame:
@@ -154,7 +159,7 @@ def upsert_prices(spark: SparkSession, target_path: str, batch_raw: DataFrame, q
     is being read.  Applying the same batch again rewrites identical months."""
     valid, quarantine = validate_prices(batch_raw)
     materialize(quarantine, quarantine_path)
-    _, staging = merge_into_curated(spark, target_path, latest_delivery(valid))
+    _, staging = merge_into_curated(spark, target_path, valid)
     remove_own_folder(spark, staging)
     return read_partitioned_prices(spark, target_path)
 
@@ -185,24 +190,20 @@ def finish_interrupted_merge(spark: SparkSession, target_path: str, schema: T.St
             replace_months(spark, folder.toString(), target_path, schema)
 
 
-def merge_into_curated(spark: SparkSession, target_path: str, chosen: DataFrame, any_order: bool = False) -> tuple[DataFrame, str]:
-    """Merge chosen rows (one per key) into the partitioned curated table.
+def merge_into_curated(spark: SparkSession, target_path: str, batch: DataFrame, any_order: bool = False) -> tuple[DataFrame, str]:
+    """Merge valid deliveries into the partitioned curated table.
 
     Returns the post-merge rows of the keys the batch touched, read from the
     staging folder so they stay readable after the table changes, and that
     folder, which the caller removes when it no longer needs those rows."""
     finish_interrupted_merge(spark, target_path)
-    chosen = chosen.withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
-    months = chosen.select(PARTITION).distinct()
+    months = batch.select(F.date_format("trade_date", "yyyyMM").alias(PARTITION)).distinct()
     current = read_partitioned(spark, target_path).join(F.broadcast(months), on=PARTITION, how="left_semi")
-    merged = merge_deliveries(current, chosen, any_order).withColumn(PARTITION, F.date_format("trade_date", "yyyyMM"))
     staging = f"{merges_folder(target_path)}/{uuid.uuid4().hex}"
-    _by_month_and_security(merged).write.partitionBy(PARTITION).parquet(staging)
-    staged = read_partitioned(spark, staging)
+    merge_deliveries(current, batch, any_order).write.partitionBy(PARTITION).parquet(staging)
     replace_months(spark, staging, target_path)
-    touched = staged.join(chosen.select("security_id", "trade_date"), on=["security_id", "trade_date"],
-                          how="left_semi").select(*PRICE_COLUMNS)
-    return touched, staging
+    staged = read_partitioned(spark, staging, T.StructType([*PARTITIONED_PRICES.fields, T.StructField("touched", T.BooleanType())]))
+    return staged.filter("touched").select(*PRICE_COLUMNS), staging
 
 
 def upsert_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from policylens.config import remove_own_folder
 from policylens.functions.numeric import pct_change
-from policylens.operators.curate import latest_delivery, validate_prices
+from policylens.operators.curate import validate_prices
 from policylens.plans.ingest import PARTITION, merge_into_curated, read_partitioned, read_partitioned_prices
 from policylens.sources.schemas import DAILY_PRICES
 from policylens.streaming.state import committed_state, exists, slot, state_before
@@ -149,11 +149,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: P
     valid, quarantine = validate_prices(batch)
     (quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.quarantine))
-    chosen = latest_delivery(valid)
     if not exists(spark, paths.curated):
         empty = spark.createDataFrame([], DAILY_PRICES).withColumn(PARTITION, F.lit("").cast("string"))
         empty.write.mode("overwrite").partitionBy(PARTITION).parquet(paths.curated)
-    touched, staging = merge_into_curated(spark, paths.curated, chosen, any_order=True)
+    touched, staging = merge_into_curated(spark, paths.curated, valid, any_order=True)
     snapshot = update_snapshot(state_before(spark, paths.snapshot, batch_id, SNAPSHOT_STATE), touched)
     snapshot.write.mode("overwrite").parquet(slot(paths.snapshot, batch_id))
     monthly = update_monthly(read_partitioned(spark, paths.curated),

@@ -3,6 +3,8 @@
 import pytest
 
 from policylens.plans import prices, securities, study, study_stats
+from policylens.plans.ingest import PARTITION, merge_deliveries
+from policylens.sources.tables import raw_table
 
 
 def plan_text(df) -> str:
@@ -65,3 +67,9 @@ def test_impact_by_security_scans_prices_once(spark, small_dir, job):
 def test_day_band_expands_to_months_not_days(spark, small_dir):
     text = study.event_impact_day_band(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "INTERVAL '1' MONTH" in text or "1 months" in text
+
+
+def test_merged_deliveries_are_shuffled_once_into_their_stored_order(spark, small_dir):
+    raw = raw_table(spark, small_dir, "daily_prices")
+    text = plan_text(merge_deliveries(raw, raw, any_order=True))
+    assert text.count("Exchange ") == text.count("Exchange rangepartitioning(trade_month") == 1

@@ -6,9 +6,11 @@ from datetime import date, datetime
 import pytest
 
 from policylens.operators.curate import PRICE_COLUMNS, curate_prices
+from policylens.plans.prices import monthly_stats
 from policylens.sources.schemas import DAILY_PRICES
 from policylens.streaming.late_prices import LatePricePaths, alert_table, process_batch as alert_batch
-from policylens.streaming.prices import PriceStreamPaths, curated_table, process_batch
+from policylens.streaming.prices import MONTHLY_COLUMNS, PriceStreamPaths, curated_table, process_batch
+from policylens.streaming.state import slot
 
 
 def row(security, day, close, received, volume=1):
@@ -45,3 +47,24 @@ def test_alerts_do_not_depend_on_batches_or_replays(spark, tmp_path, seed):
     got = sorted((r.security_id, r.trade_date.day, r.mic, r.arrived_at and r.arrived_at.day, r.hours_late) for r in alert_table(spark, paths).collect())
     # The 4th is no trading day: its only price came at the deadline.
     assert got == [(1, 3, "AAAA", 4, 23.0), (3, 2, "CCCC", 4, 33.0), (3, 3, "CCCC", None, None), (4, 3, "DDDD", None, None)]
+
+
+def test_months_and_latest_rows_equal_those_of_the_whole_feed(spark, tmp_path):
+    pick = random.Random(8)
+    feed = [(s, date(2024, m, d), 1.0, 1.0, 1.0, round(pick.uniform(5, 20), 2), pick.randrange(99), "AAAA", datetime(2024, 9, pick.randrange(1, 28)))
+            for s in range(4) for m in (1, 2, 4, 5, 7) for d in range(1, 29, 3) for _ in range(2) if pick.random() < 0.4]
+    pick.shuffle(feed)
+    paths = PriceStreamPaths(str(tmp_path / "out"))
+    for n in range(4):
+        process_batch(spark, spark.createDataFrame(feed[n::4], DAILY_PRICES), n, paths)
+    spark.createDataFrame(feed, DAILY_PRICES).write.parquet(str(tmp_path / "daily_prices.parquet"))
+
+    def rows(table):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in table.collect())
+
+    assert rows(spark.read.parquet(slot(paths.monthly, 3)).select(MONTHLY_COLUMNS)) == rows(monthly_stats(spark, str(tmp_path)).select(MONTHLY_COLUMNS))
+    latest = {}
+    for r in sorted(curated_table(spark, paths).collect(), key=lambda r: r.trade_date):
+        latest[r.security_id] = [*latest.get(r.security_id, []), (r.trade_date, r.close)][-2:]
+    found = {r.security_id: [(r.prev_date, r.prev_close), (r.latest_date, r.close)] for r in spark.read.parquet(slot(paths.snapshot, 3)).collect()}
+    assert found == latest
