@@ -86,7 +86,12 @@ def price_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 1
 
 def update_snapshot(old: DataFrame, touched: DataFrame) -> DataFrame:
     """New snapshot rows: per security the two latest of its previous two dates
-    and its touched (post-merge) rows, the touched value winning on equal dates."""
+    and its touched (post-merge) rows, the touched value winning on equal dates.
+
+    Only the two latest touched rows of a security can be among them, and tasks leave out
+    the others before anything is shuffled."""
+    newest = Window.partitionBy("security_id").orderBy(F.desc("trade_date"))
+    touched = touched.select("security_id", "trade_date", "close", F.row_number().over(newest).alias("_k")).filter("_k <= 2")
     touched_ids = touched.select("security_id").distinct()
     before = old.join(touched_ids, on="security_id", how="left_semi").select("security_id", F.inline(F.array(
         F.struct(F.col("latest_date").alias("d"), F.col("close").alias("close"), F.lit(1).alias("_p")),

@@ -1,10 +1,13 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from policylens.plans import prices, securities, study, study_stats
 from policylens.plans.ingest import PARTITION, merge_deliveries
 from policylens.sources.tables import raw_table
+from policylens.streaming import prices as price_stream
 
 
 def plan_text(df) -> str:
@@ -73,3 +76,9 @@ def test_merged_deliveries_are_shuffled_once_into_their_stored_order(spark, smal
     raw = raw_table(spark, small_dir, "daily_prices")
     text = plan_text(merge_deliveries(raw, raw, any_order=True))
     assert text.count("Exchange ") == text.count("Exchange rangepartitioning(trade_month") == 1
+
+
+def test_only_the_newest_rows_reach_the_snapshots_shuffles(spark, small_dir):
+    old = spark.createDataFrame([], price_stream.SNAPSHOT_STATE)
+    text = plan_text(price_stream.update_snapshot(old, raw_table(spark, small_dir, "daily_prices")))
+    assert re.search(r"WindowGroupLimit \[security_id#\d+L?\], \[trade_date#\d+ DESC NULLS LAST\], row_number\(\), 2, Partial", text)
