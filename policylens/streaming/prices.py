@@ -118,27 +118,30 @@ def update_monthly(curated: DataFrame, old: DataFrame, touched: DataFrame) -> Da
 
     The state carries each month's last row (``last_date``, ``last_close``) so
     the return of a month's first row can be computed without reading older
-    months."""
+    months.  The months to renew travel to the prices by security, as the window of
+    returns needs them, so prices are shuffled once."""
     touched_months = touched.select("security_id", F.date_format("trade_date", "yyyyMM").alias("year_month"),
                                     F.lit(True).alias("_touched")).distinct()
     w = Window.partitionBy("security_id").orderBy("year_month")
     months = (old.join(touched_months, on=["security_id", "year_month"], how="full")
                  .withColumn("_renew", F.coalesce("_touched", F.lag("_touched").over(w), F.lit(False)))
-                 .withColumn("_next_renews", F.lead("_renew", 1, False).over(w)))
-    renewed = months.filter("_renew").select("security_id", "year_month")
+                 .withColumn("_close_before", F.when(~F.lag("_renew").over(w), F.lag("last_close").over(w))))
+    renewed = months.filter("_renew")
     kept = months.filter("not _renew")
     calendar = renewed.select(F.col("year_month").alias(PARTITION)).distinct()
+    of_security = renewed.groupBy("security_id").agg(F.collect_list(F.struct("year_month", "_close_before")).alias("_months"))
+    own_month = F.filter("_months", lambda m: m["year_month"] == F.col(PARTITION))
     fresh = (curated.join(F.broadcast(calendar), on=PARTITION, how="left_semi")
-                    .withColumn("year_month", F.col(PARTITION))
-                    .join(renewed, on=["security_id", "year_month"], how="left_semi")
-                    .select("security_id", "trade_date", "close", "volume", F.lit(True).alias("_fresh")))
-    row_before = kept.filter("_next_renews").select(
-        "security_id", F.col("last_date").alias("trade_date"), F.col("last_close").alias("close"),
-        F.lit(None).cast("bigint").alias("volume"), F.lit(False).alias("_fresh"))
+                    .select("security_id", PARTITION, "trade_date", "close", "volume")
+                    .join(of_security, on="security_id")
+                    .select("security_id", F.col(PARTITION).alias("year_month"), "trade_date", "close", "volume", F.get(own_month, F.lit(0)).alias("_month"))
+                    .filter("_month IS NOT NULL")
+                    .select("security_id", "year_month", "trade_date", "close", "volume", "_month._close_before"))
     by_date = Window.partitionBy("security_id").orderBy("trade_date")
-    rets = (fresh.unionByName(row_before)
-                 .withColumn("daily_return", pct_change(F.col("close"), F.lag("close").over(by_date))).filter("_fresh"))
-    stats = rets.groupBy("security_id", F.date_format("trade_date", "yyyyMM").alias("year_month")).agg(
+    same_month = F.lag("year_month").over(by_date) == F.col("year_month")
+    close_before = F.when(same_month | F.col("_close_before").isNull(), F.lag("close").over(by_date)).otherwise(F.col("_close_before"))
+    rets = fresh.withColumn("_previous", close_before).withColumn("daily_return", pct_change(F.col("close"), F.col("_previous")))
+    stats = rets.groupBy("security_id", "year_month").agg(
         F.avg("close").alias("avg_close"), F.avg("daily_return").alias("avg_daily_return"),
         F.stddev_samp("daily_return").alias("volatility"), F.min("close").alias("min_close"),
         F.max("close").alias("max_close"), F.sum("volume").alias("total_volume"),

@@ -82,3 +82,10 @@ def test_only_the_newest_rows_reach_the_snapshots_shuffles(spark, small_dir):
     old = spark.createDataFrame([], price_stream.SNAPSHOT_STATE)
     text = plan_text(price_stream.update_snapshot(old, raw_table(spark, small_dir, "daily_prices")))
     assert re.search(r"WindowGroupLimit \[security_id#\d+L?\], \[trade_date#\d+ DESC NULLS LAST\], row_number\(\), 2, Partial", text)
+
+
+def test_renewed_months_are_not_merged_with_other_rows_before_their_returns(spark, small_dir):
+    raw = raw_table(spark, small_dir, "daily_prices")
+    curated = raw.selectExpr("*", f"date_format(trade_date, 'yyyyMM') AS {PARTITION}")
+    old = spark.read.schema(price_stream.MONTHLY_STATE).parquet(f"{small_dir}/daily_prices.parquet")
+    assert plan_text(price_stream.update_monthly(curated, old, raw)).count("Union") == 1
