@@ -19,35 +19,44 @@ def events_of_series(series: DataFrame, events: DataFrame, on: str, time: str =
     return series.join(events.groupBy(on).agg(F.collect_list(F.struct(*values)).alias("events")), on=on)
 
 
-def with_starting(rows: DataFrame, by: str, time: str, events: str = "events", event_time: str = "obs_date") -> DataFrame:
-    """Add ``starting``: those events of the array ``events`` of which the row is day 0."""
+def _starting(time: str, event_time: str) -> Column:
+    """The events dated after the row before, up to this row."""
+    return F.filter("events", lambda e: (e[event_time] <= F.col(time)) & (F.col("_previous").isNull() | (e[event_time] > F.col("_previous"))))
+
+
+def with_starting(rows: DataFrame, series: DataFrame, by: str, time: str, how: str = "inner", event_time: str = "obs_date") -> DataFrame:
+    """``rows`` with the columns of their ``series``, of whose array ``events`` only ``starting``
+    is left: those events of which the row is day 0.
+
+    Rows are looked at in order before they meet the events, and all other events are dropped
+    on the spot: no list of a series' events is ever sorted or held for each of its rows."""
     previous = F.lag(time).over(Window.partitionBy(by).orderBy(time))
-    return rows.withColumn("_previous", previous).withColumn("starting", F.filter(
-        events, lambda e: (e[event_time] <= F.col(time)) & (F.col("_previous").isNull() | (e[event_time] > F.col("_previous")))
-    )).drop("_previous")
+    joined = rows.withColumn("_previous", previous).join(series, on=by, how=how)
+    return joined.select(*[c for c in joined.columns if c not in ("events", "_previous")], _starting(time, event_time).alias("starting"))
 
 
-def rows_around_events(rows: DataFrame, by: str, time: str, first: int, last: int, event_time: str = "obs_date") -> DataFrame:
+def rows_around_events(rows: DataFrame, series: DataFrame, by: str, time: str, first: int, last: int, event_time: str = "obs_date") -> DataFrame:
     """One row per event and row of its series from ``first`` to ``last`` rows after
-    day 0, with the event's fields and that distance as ``offset``.
+    day 0, with the series' columns, the event's fields and that distance as ``offset``.
 
-    ``rows`` has an array ``events`` (see ``events_of_series``).  An event later than
+    ``series`` has an array ``events`` (see ``events_of_series``).  An event later than
     all rows of its series comes once, with the last row and a NULL ``offset``."""
     ordered = Window.partitionBy(by).orderBy(time)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = with_starting(rows, by, time).select(
-        "*", F.row_number().over(ordered).alias("_day"), F.lead(time).over(ordered).isNull().alias("_is_last"))
-    starts = F.transform("starting", lambda e: F.struct(e.alias("event"), F.col("_day").alias("day")))
-    anchored = numbered.withColumn("_starts", starts).withColumn(
-        "_starts", F.flatten(F.collect_list(F.when(F.size("_starts") > 0, F.col("_starts"))).over(whole)))
+    numbered = rows.select("*", F.row_number().over(ordered).alias("_day"), F.lag(time).over(ordered).alias("_previous"),
+                           F.lead(time).over(ordered).isNull().alias("_is_last")).join(series, on=by)
+    kept = [c for c in numbered.columns if c not in ("events", "_day", "_previous", "_is_last")]
+    # As in with_starting: of the series' events a row keeps only those that concern it.
+    never = F.filter("events", lambda e: F.col("_is_last") & (e[event_time] > F.col(time)))
+    anchored = numbered.select(
+        *kept, "_day", F.transform(_starting(time, event_time), lambda e: F.struct(e.alias("event"), F.col("_day").alias("day"))).alias("_starts"),
+        F.transform(never, lambda e: F.struct(e.alias("event"), F.lit(None).cast("int").alias("offset"))).alias("_never"),
+    ).withColumn("_starts", F.flatten(F.collect_list(F.when(F.size("_starts") > 0, F.col("_starts"))).over(whole)))
 
     def distance(start: Column) -> Column:
         return F.col("_day") - start["day"]
 
     near = F.transform(F.filter("_starts", lambda s: distance(s).between(first, last)),
                        lambda s: F.struct(s["event"].alias("event"), distance(s).alias("offset")))
-    never = F.transform(F.filter("events", lambda e: F.col("_is_last") & (e[event_time] > F.col(time))),
-                        lambda e: F.struct(e.alias("event"), F.lit(None).cast("int").alias("offset")))
-    kept = [c for c in rows.columns if c != "events"]
-    return anchored.select(*kept, F.explode(F.concat(near, never)).alias("_near")).select(
+    return anchored.select(*kept, F.explode(F.concat(near, "_never")).alias("_near")).select(
         *kept, "_near.event.*", "_near.offset")

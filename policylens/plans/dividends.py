@@ -31,9 +31,8 @@ def adjusted_prices(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     A dividend counts at the first row on or after its ex-date, if its amount is above
     0 and below the close of the row before; that row must exist."""
     per_security = latest_notices(dividends).filter("amount > 0").groupBy("security_id").agg(
-        F.collect_list(F.struct("ex_date", "amount")).alias("dividends"))
-    rows = with_starting(prices.select("security_id", "trade_date", "close").join(per_security, on="security_id", how="left"),
-                         "security_id", "trade_date", "dividends", "ex_date")
+        F.collect_list(F.struct("ex_date", "amount")).alias("events"))
+    rows = with_starting(prices.select("security_id", "trade_date", "close"), per_security, "security_id", "trade_date", "left", "ex_date")
     forward = Window.partitionBy("security_id").orderBy("trade_date")
     before = F.col("close_before")
     factor = F.aggregate("starting", F.lit(1.0), lambda product, d: product * F.when(

@@ -84,8 +84,8 @@ def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model cumulative abnormal return of every security over trading
     days 0 to 10 after each cut by its rate-setter, with alpha and beta estimated
     on days -120 to -11."""
-    pairs = known_pairs(benchmark_paired_returns(spark, data_dir)).join(cuts_of_securities(spark, data_dir), on="security_id")
-    rows = rows_around_events(pairs, "security_id", "trade_date", ESTIMATION[0], EVENT[1])
+    pairs = known_pairs(benchmark_paired_returns(spark, data_dir))
+    rows = rows_around_events(pairs, cuts_of_securities(spark, data_dir), "security_id", "trade_date", ESTIMATION[0], EVENT[1])
     return market_model_car(rows, ["security_id", "authority", "obs_date", "change_type", "basis_points"]).select(
         "security_id", "authority", "obs_date", "change_type", "basis_points", "n_estimation", "alpha", "beta",
         "n_event", "car")
@@ -96,8 +96,7 @@ def abnormal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     its rate-setter, relative to the median volume of days -120 to -11.  Events without
     a known volume in either window are left out; a median of 0 gives no ratio."""
     prices = curated_prices(spark, data_dir).select("security_id", "trade_date", "volume")
-    rows = rows_around_events(prices.join(cuts_of_securities(spark, data_dir), on="security_id"),
-                              "security_id", "trade_date", ESTIMATION[0], EVENT[1])
+    rows = rows_around_events(prices, cuts_of_securities(spark, data_dir), "security_id", "trade_date", ESTIMATION[0], EVENT[1])
     after = F.when(F.col("offset").between(*EVENT), F.col("volume"))
     before = F.when(F.col("offset").between(*ESTIMATION), F.col("volume"))
     out = rows.groupBy("security_id", "authority", "obs_date").agg(

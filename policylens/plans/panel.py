@@ -50,7 +50,7 @@ def cut_surprise_study(spark: SparkSession, data_dir: str) -> DataFrame:
     surprises = cut_surprises(ingested_rates(spark, data_dir), raw_table(spark, data_dir, "rate_expectations"))
     series = events_of_series(security_master(spark, data_dir).select("security_id", "authority"), surprises, on="authority")
     returns = security_returns(curated_prices(spark, data_dir)).select("security_id", "trade_date", "daily_return")
-    responses = with_starting(returns.join(series, on="security_id"), "security_id", "trade_date").filter(
+    responses = with_starting(returns, series, "security_id", "trade_date").filter(
         "daily_return IS NOT NULL").select("security_id", "authority", "daily_return", F.inline("starting"))
     fit = ols_fit(responses, "daily_return", ["surprise", "expected_change"], by=["security_id", "authority"])
     return fit.select("security_id", "authority", "n", "rank", F.col("b0").alias("intercept"),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from policylens.plans import prices, securities, study, study_stats
+from policylens.plans import market_model, prices, securities, study, study_stats
 from policylens.plans.ingest import PARTITION, merge_deliveries
 from policylens.sources.tables import raw_table
 from policylens.streaming import prices as price_stream
@@ -89,3 +89,15 @@ def test_renewed_months_are_not_merged_with_other_rows_before_their_returns(spar
     curated = raw.selectExpr("*", f"date_format(trade_date, 'yyyyMM') AS {PARTITION}")
     old = spark.read.schema(price_stream.MONTHLY_STATE).parquet(f"{small_dir}/daily_prices.parquet")
     assert plan_text(price_stream.update_monthly(curated, old, raw)).count("Union") == 1
+
+
+def test_prices_are_not_sorted_with_all_events_of_their_series(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        query = market_model.abnormal_volume(spark, small_dir)._jdf.queryExecution()
+        text = spark.sparkContext._jvm.PythonSQLUtils.explainString(query, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sorted_columns = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", text)
+    assert sorted_columns and not any("volume#" in columns and re.search(r"\bevents#", columns) for columns in sorted_columns)
