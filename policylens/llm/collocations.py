@@ -28,7 +28,7 @@ LONGEST = 3
 CHUNK_GRAMS = 3_000_000
 SHARD_BYTES = 16 << 20
 #: Ranges of fingerprints in a shard that are added up one after another, so that a task holds only one.
-RANGES = 4
+RANGES = 8
 #: Phrases checked against the text in one pass.
 CHECKED_PHRASES = 200_000
 
@@ -83,6 +83,15 @@ def unsqueeze(packed: bytes, n: int) -> list[np.ndarray]:
     return arrays
 
 
+def joined(columns: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Every column in one piece; its parts are let go as soon as that is done."""
+    whole = []
+    for column in columns:
+        whole.append(np.concatenate(column))
+        column.clear()
+    return whole
+
+
 def shard_parts(keys: np.ndarray, grams: list[np.ndarray], shards: int) -> pa.RecordBatch:
     """Counts of one chunk, cut into the shards' parts; ``grams`` is emptied on the way."""
     # What np.unique does, without its copies.
@@ -117,10 +126,11 @@ def add_up_range(table: pa.Table, k: int, min_count: int) -> pa.Table:
             own = np.frombuffer(keys.as_buffer(), np.int64)
             for column, values in zip(columns, [np.cumsum(steps, dtype=np.uint64), own[place], *rest], strict=True):
                 column.append(values)
-    prints, key, start, size, n = (np.concatenate(c) for c in columns)
+    prints, key, start, size, n = joined(columns)
     order = np.argsort(prints, kind="stable")
-    first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
-    total = np.add.reduceat(n[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    prints = prints[order]
+    first = np.flatnonzero(np.concatenate([[len(prints) > 0], prints[1:] != prints[:-1]])[:len(prints)])
+    total = np.add.reduceat(n[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
     kept = total >= min_count
     at = order[first[kept]]
     return pa.table({"key": key[at], "start": start[at].astype(np.int32), "size": size[at].astype(np.int32), "a": total[kept]})
@@ -145,15 +155,6 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, keys, grams, texts_held = [[] for _ in FIELDS], [], 0, 0
-
-        def joined() -> list[np.ndarray]:
-            """The columns held so far; each is let go once it is in one piece."""
-            whole = []
-            for column in held:
-                whole.append(np.concatenate(column))
-                column.clear()
-            return whole
-
         for batch in batches:
             key, language = (batch.column(k).to_numpy() for k in (0, 1))
             for block in blocks(batch.column(2)):
@@ -172,10 +173,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, lang_col: str = "lang", te
                 keys.append(key[rows])
                 grams, texts_held = grams + len(new[0]), texts_held + len(languages)
                 if grams >= CHUNK_GRAMS:
-                    yield shard_parts(np.concatenate(keys), joined(), shards)
+                    yield shard_parts(np.concatenate(keys), joined(held), shards)
                     keys, grams, texts_held = [], 0, 0
         if grams:
-            yield shard_parts(np.concatenate(keys), joined(), shards)
+            yield shard_parts(np.concatenate(keys), joined(held), shards)
 
     counted = texts.select("key", "language", "text").mapInArrow(count_grams, "shard int, n array<int>, keys binary, counts array<binary>")
     found = counted.groupBy("shard").applyInArrow(lambda table: add_up(table, min_count), "key long, start int, size int, a long")

@@ -1,8 +1,8 @@
 """Windows of rows around events, without a join of the series with itself.
 
-The events of a series travel with its rows as a short array.  A window over the
-series finds the row at which each event takes effect (day 0: the first row dated
-on or after it), and every row then names the events whose window it lies in.
+The events of a series meet its rows as a short array, of which a row keeps only the
+events that take effect at it (day 0: the first row dated on or after the event).  A
+window over the series then tells every row the events whose window it lies in.
 All steps partition by the series alone, so rows are shuffled at most once.
 """
 
